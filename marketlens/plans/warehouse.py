@@ -81,7 +81,7 @@ def province_gmv(spark: SparkSession, root: str) -> DataFrame:
     return wh.province_gmv(order_info_enriched(spark, root))
 
 
-def buyer_breakdown(spark: SparkSession, root: str, day: str = "2026-03-02", keyword: str = "verix") -> DataFrame:
+def buyer_breakdown(spark: SparkSession, root: str, day: str = "2026-02-26", keyword: str = "2L") -> DataFrame:
     return wh.buyer_breakdown(order_wide(spark, root), day, keyword)
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from marketlens.functions.text import parse_int
 
 
-def parsed_age(col: Column = F.col("age")) -> Column:
-    """Age text trimmed of spaces and read as a whole number, else null."""
-    return parse_int(col)
+def parsed_age(col: Column | None = None) -> Column:
+    """Age text (the ``age`` column by default) trimmed of spaces and read as a whole number, else null."""
+    return parse_int(F.col("age") if col is None else col)
 
 
 def latest_registrations(regs: DataFrame) -> DataFrame:

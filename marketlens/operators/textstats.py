@@ -28,13 +28,15 @@ def term_file_counts(df: DataFrame, text_col: str, file_col: str) -> DataFrame:
 
 
 def inverted_index(counts: DataFrame) -> DataFrame:
-    """For each word its postings ``(file, n)`` sorted by file.
+    """For each word its postings ``(file, n)`` sorted by file (an unnamed file last).
 
     A posting list holds one entry per file, so its length is bounded by the
     number of files, not by the number of occurrences.
     """
+    keyed = F.struct(F.col("file").isNull().alias("k"), F.col("file"), F.col("n"))
     return counts.groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("file"), F.col("n")))).alias("postings"))
+        F.transform(F.sort_array(F.collect_list(keyed)),
+                    lambda p: F.struct(p["file"].alias("file"), p["n"].alias("n"))).alias("postings"))
 
 
 def user_term_frequencies(searches: DataFrame, text_col: str = "key_word", tokenizer=tokens) -> DataFrame:

@@ -111,3 +111,66 @@ def highlight_movie_matches(spark: SparkSession, root: str, terms: list[str] | N
     m = _movies(spark, root)
     hits = m.where(search.any_token_in(F.col("name"), " ".join(terms)))
     return hits.select("mid", search.highlight(F.col("name"), terms).alias("highlighted"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+MOVIE_RATING_COUNTS_SQL = "SELECT mid, count(*) AS count FROM (SELECT DISTINCT * FROM ratings) GROUP BY mid"
+
+MONTHLY_MOVIE_RATING_COUNTS_SQL = """
+SELECT mid, CAST(strftime(make_timestamp(ts * 1000000), '%Y%m') AS INTEGER) AS yearmonth, count(*) AS count
+FROM (SELECT DISTINCT * FROM ratings) GROUP BY ALL
+"""
+
+MOVIE_AVERAGE_RATINGS_SQL = """
+SELECT mid, avg(score) AS avg FROM (SELECT DISTINCT * FROM ratings) WHERE score IS NOT NULL GROUP BY mid
+"""
+
+_GENRES = ("['Action', 'Adventure', 'Animation', 'Comedy', 'Crime', 'Documentary', 'Drama', 'Family', 'Fantasy', "
+           "'Foreign', 'History', 'Horror', 'Music', 'Mystery', 'Romance', 'Science', 'Tv', 'Thriller', 'War', "
+           "'Western']")
+
+MOVIE_GENRE_MATCHES_SQL = f"""
+SELECT g AS genre, mid FROM movies, (SELECT unnest({_GENRES}) AS g)
+WHERE contains(lower(genres), lower(g))
+"""
+
+TOP_MOVIES_PER_GENRE_SQL = f"""
+WITH m AS ({MOVIE_GENRE_MATCHES_SQL}), a AS ({MOVIE_AVERAGE_RATINGS_SQL}),
+     r AS (SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY avg DESC, mid) AS rank, mid, avg
+           FROM m JOIN a USING (mid))
+SELECT * FROM r WHERE rank <= 10
+"""
+
+MOVIE_TFIDF_FEATURES_SQL = """
+WITH t AS (SELECT mid, unnest(regexp_split_to_array(lower(replace(genres, '|', ' ')), '\\s+')) AS term FROM movies),
+     c AS (SELECT mid, term, count(*) AS tf FROM t WHERE term <> '' GROUP BY ALL),
+     d AS (SELECT term, count(*) AS df FROM c GROUP BY term),
+     n AS (SELECT count(*) AS n FROM movies)
+SELECT mid, term, tf * ln((n.n + 1) / (df + 1)) AS weight FROM c JOIN d USING (term), n
+"""
+
+MOVIE_CONTENT_SIMILARITY_SQL = f"""
+WITH w AS ({MOVIE_TFIDF_FEATURES_SQL}),
+     nm AS (SELECT mid, sqrt(sum(weight * weight)) AS norm FROM w GROUP BY mid),
+     d AS (SELECT a.mid, b.mid AS other, sum(a.weight * b.weight) AS dot FROM w a JOIN w b USING (term)
+           WHERE a.mid <> b.mid GROUP BY ALL)
+SELECT d.mid, d.other, least(dot / (x.norm * y.norm), 1.0) AS sim
+FROM d JOIN nm x ON x.mid = d.mid JOIN nm y ON y.mid = d.other
+WHERE dot / (x.norm * y.norm) > 0.6
+"""
+
+TOP_PRAISED_UGC_SQL = """
+WITH p AS (SELECT ugc_id, count(*) AS plays, sum(praise) AS praises FROM (SELECT DISTINCT * FROM ugc_actions)
+           GROUP BY ugc_id HAVING count(*) > 200)
+SELECT row_number() OVER (ORDER BY praises / plays DESC, ugc_id) AS rank, ugc_id, plays, praises,
+       praises / plays AS score
+FROM p ORDER BY rank LIMIT 200
+"""
+
+SEARCH_MOVIES_WILDCARD_SQL = "SELECT mid, name FROM movies WHERE name LIKE 'K%(19__)'"
+
+SEARCH_MOVIES_IN_SQL = """
+SELECT mid, name, directors FROM movies
+WHERE len(list_intersect(string_split(directors, '|'), ['Talzumi Kukutor', 'Opvi Satorvi', 'Saros Wimop'])) > 0
+"""

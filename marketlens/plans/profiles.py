@@ -89,3 +89,105 @@ def brand_switch_deltas(spark: SparkSession, root: str, mode: str = "net") -> Da
 
 def merge_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     return profiles.merge_profiles(_regs(spark, root), user_keywords(spark, root), brand_preferences(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+_AGE = "CASE WHEN regexp_full_match(trim(age, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(age, ' ') AS INTEGER) END"
+_LATEST = ("(SELECT * FROM registrations QUALIFY row_number() OVER "
+           "(PARTITION BY uid ORDER BY created_at DESC, email DESC) = 1)")
+
+ADULT_REGISTRATIONS_SQL = f"""
+SELECT uid, created_at, name, age FROM (SELECT uid, created_at, name, {_AGE} AS age FROM registrations) WHERE age > 21
+"""
+
+BIRTH_DECADE_COHORTS_SQL = f"""
+SELECT uid, birth_year,
+       CASE WHEN birth_year IS NULL OR birth_year < 1940 THEN 'unknown'
+            WHEN birth_year >= 2010 THEN '2010s+'
+            ELSE CAST(birth_year // 10 * 10 AS VARCHAR) || 's' END AS cohort
+FROM (SELECT uid, 2026 - {_AGE} AS birth_year FROM {_LATEST})
+"""
+
+REGISTERED_AGE_STATS_SQL = f"""
+SELECT count(age) AS users, min(age) AS min_age, max(age) AS max_age, avg(age) AS avg_age, sum(age) AS sum_age
+FROM (SELECT {_AGE} AS age FROM {_LATEST}) WHERE age BETWEEN 20 AND 40
+"""
+
+AGE_BUCKETS_SQL = f"""
+SELECT age, count(*) AS users, row_number() OVER (ORDER BY count(*) DESC, age) AS rank
+FROM (SELECT {_AGE} AS age FROM {_LATEST}) WHERE age BETWEEN 20 AND 40 GROUP BY age
+"""
+
+DAILY_REGISTRATION_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS init_date, count(*) AS n FROM registrations GROUP BY 1
+"""
+
+TRUNCATED_AVERAGE_AGE_SQL = f"""
+SELECT CASE WHEN count(age) > 0 THEN CAST(trunc(sum(age) / count(age)) AS DOUBLE) END AS avg_age
+FROM (SELECT {_AGE} AS age FROM registrations)
+"""
+
+AVERAGE_AGE_SQL = f"SELECT avg(age) AS avg_age FROM (SELECT {_AGE} AS age FROM registrations)"
+
+SUM_AGES_WITH_REJECTS_SQL = """
+SELECT coalesce(sum(TRY_CAST(age AS HUGEINT)) FILTER (WHERE regexp_full_match(age, '-?[0-9]+')), 0) AS total,
+       coalesce(list_sort(list(DISTINCT age) FILTER (WHERE NOT regexp_full_match(age, '-?[0-9]+'))), []) AS rejects
+FROM registrations WHERE age IS NOT NULL
+"""
+
+USERS_BY_ID_SQL = f"""
+SELECT uid, name, age, email, created_at FROM {_LATEST}
+WHERE uid IN ('u0000000001', 'u0000000002', 'u0000000003', 'u9999999999')
+"""
+
+SEARCH_USERS_AGE_RANGE_SQL = f"""
+SELECT uid, name, age FROM (SELECT uid, name, {_AGE} AS age FROM {_LATEST}) WHERE age BETWEEN 20 AND 40
+"""
+
+_SEARCHES = "(SELECT DISTINCT * FROM search_log)"
+
+KEYWORD_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS n
+FROM (SELECT unnest(regexp_split_to_array(key_word, '\\s+')) AS word FROM {_SEARCHES} WHERE key_word IS NOT NULL)
+WHERE word <> '' GROUP BY word
+"""
+
+USER_TERM_FREQUENCIES_SQL = f"""
+WITH t AS (SELECT uid, lower(unnest(regexp_extract_all(key_word, '[\\pL\\p{{Nd}}]+'))) AS term
+           FROM {_SEARCHES} WHERE key_word IS NOT NULL),
+     c AS (SELECT uid, term, count(*) AS n FROM t GROUP BY uid, term)
+SELECT uid, term, n, n / sum(n) OVER (PARTITION BY uid) AS tf FROM c
+"""
+
+USER_KEYWORDS_SQL = f"""
+WITH tf AS ({USER_TERM_FREQUENCIES_SQL}),
+     u AS (SELECT count(DISTINCT uid) AS users FROM tf),
+     d AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+     s AS (SELECT tf.uid, tf.term, tf.tf * ln(u.users / (d.df + 1)) AS score FROM tf JOIN d USING (term), u),
+     r AS (SELECT uid, term, row_number() OVER (PARTITION BY uid ORDER BY score DESC, term) AS rk FROM s)
+SELECT uid, string_agg(term, ',' ORDER BY rk) AS keywords FROM r WHERE rk <= 3 GROUP BY uid
+"""
+
+INVERTED_INDEX_SQL = """
+WITH w AS (SELECT source AS file, unnest(regexp_split_to_array(text, '\\s+')) AS word FROM documents
+           WHERE text IS NOT NULL),
+     c AS (SELECT word, file, count(*) AS n FROM w WHERE word <> '' GROUP BY word, file)
+SELECT word, list({'file': file, 'n': n} ORDER BY file) AS postings FROM c GROUP BY word
+"""
+
+BRAND_SWITCH_DELTAS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM brand_views WHERE brand IS NOT NULL),
+     c AS (SELECT *, count(*) OVER (PARTITION BY uid, brand ORDER BY event_time, product_id, brand, use_type
+                                    ROWS UNBOUNDED PRECEDING) AS cnt,
+                  row_number() OVER (PARTITION BY uid ORDER BY event_time, product_id, brand, use_type) AS view_no
+           FROM v),
+     f AS (SELECT *, max({'n': cnt, 'b': brand}) OVER (PARTITION BY uid ORDER BY view_no
+                                                        ROWS UNBOUNDED PRECEDING) AS fav FROM c),
+     p AS (SELECT *, lag(fav) OVER (PARTITION BY uid ORDER BY view_no) AS prev FROM f)
+SELECT uid, view_no, make_timestamp(event_time * 1000) AS ts, fav.b AS brand, 1 AS delta FROM p
+WHERE prev IS NULL OR prev.b <> fav.b
+UNION ALL
+SELECT uid, view_no, make_timestamp(event_time * 1000) AS ts, prev.b AS brand, -1 AS delta FROM p
+WHERE prev IS NOT NULL AND prev.b <> fav.b
+"""

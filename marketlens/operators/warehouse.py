@@ -190,13 +190,14 @@ def detail_rows(routed: DataFrame) -> DataFrame:
 
 
 def first_order_ids(orders: DataFrame) -> DataFrame:
-    """The id of each user's earliest order by (create_time, id).
+    """The id of each user's earliest order by (create_time, id); an unknown time sorts last.
 
     An aggregate rather than a window, so a user with a huge number of orders
     is combined map-side instead of sorted in one task.
     """
     return (orders.groupBy("user_id")
-            .agg(F.min(F.struct(F.col("create_time"), F.col("order_id"))).alias("m"))
+            .agg(F.min(F.struct(F.col("create_time").isNull().alias("_unknown"), F.col("create_time"),
+                                F.col("order_id"))).alias("m"))
             .select(F.col("m.order_id").alias("order_id"), F.lit(True).alias("is_first_order")))
 
 

@@ -91,3 +91,143 @@ def order_lines_as_of_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 def frequent_sku_sets(spark: SparkSession, root: str, min_support: float = 0.001) -> DataFrame:
     return wh.frequent_sku_sets(wh.detail_rows(_routed(spark, root)), min_support)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+_DIMS = "('base_province', 'user_info', 'sku_info', 'base_trademark', 'base_category3', 'spu_info')"
+
+ROUTE_DB_CHANGES_SQL = f"""
+WITH ch AS (SELECT DISTINCT ON (seq) seq, value FROM db_changes WHERE topic = 'maxwell' ORDER BY seq),
+     r AS (SELECT seq, value ->> '$.table' AS tbl, value ->> '$.type' AS op, TRY_CAST(value ->> '$.ts' AS BIGINT) AS ts,
+                  value -> '$.data' AS data
+           FROM ch WHERE json_valid(value) AND json_type(value) = 'OBJECT')
+SELECT seq, 'ods_' || tbl AS out_topic, op, make_timestamp(ts * 1000000) AS change_time, CAST(data AS VARCHAR) AS data
+FROM r
+WHERE json_type(data) = 'OBJECT' AND len(json_keys(data)) > 0
+  AND ((tbl IN ('order_info', 'order_detail') AND op = 'insert') OR tbl IN {_DIMS})
+"""
+
+_ROUTED = ROUTE_DB_CHANGES_SQL.replace("CAST(data AS VARCHAR) AS data", "data")
+
+_CURRENT = f"""
+(SELECT substr(out_topic, 5) AS dim_table,
+        CASE WHEN out_topic = 'ods_base_trademark' THEN data ->> '$.tm_id' ELSE data ->> '$.id' END AS id,
+        seq, op = 'delete' AS deleted, data
+ FROM ({_ROUTED}) WHERE substr(out_topic, 5) IN {_DIMS}
+ QUALIFY row_number() OVER (PARTITION BY dim_table, id ORDER BY seq DESC) = 1)
+"""
+
+_SKU = f"""
+(SELECT TRY_CAST(s.id AS BIGINT) AS sku_id, TRY_CAST(s.data ->> '$.spu_id' AS BIGINT) AS spu_id,
+        TRY_CAST(s.data ->> '$.price' AS DECIMAL(18, 2)) AS price, s.data ->> '$.sku_name' AS sku_name,
+        TRY_CAST(s.data ->> '$.tm_id' AS BIGINT) AS tm_id, TRY_CAST(s.data ->> '$.category3_id' AS BIGINT) AS category3_id
+ FROM {_CURRENT} s WHERE s.dim_table = 'sku_info' AND s.id IS NOT NULL)
+"""
+
+SKU_DIMENSION_SQL = f"""
+WITH cur AS {_CURRENT}, sku AS {_SKU}
+SELECT sku.sku_id, sku.spu_id, spu.data ->> '$.spu_name' AS spu_name, sku.price, sku.sku_name, sku.tm_id,
+       tm.data ->> '$.tm_name' AS tm_name, sku.category3_id, c3.data ->> '$.name' AS category3_name
+FROM sku
+LEFT JOIN cur spu ON spu.dim_table = 'spu_info' AND TRY_CAST(spu.id AS BIGINT) = sku.spu_id
+LEFT JOIN cur tm ON tm.dim_table = 'base_trademark' AND TRY_CAST(tm.id AS BIGINT) = sku.tm_id
+LEFT JOIN cur c3 ON c3.dim_table = 'base_category3' AND TRY_CAST(c3.id AS BIGINT) = sku.category3_id
+"""
+
+_ORDERS = f"""
+(SELECT TRY_CAST(data ->> '$.id' AS BIGINT) AS order_id, TRY_CAST(data ->> '$.user_id' AS BIGINT) AS user_id,
+        TRY_CAST(data ->> '$.province_id' AS BIGINT) AS province_id, data ->> '$.order_status' AS order_status,
+        try_strptime(data ->> '$.create_time', '%Y-%m-%d %H:%M:%S') AS create_time,
+        TRY_CAST(data ->> '$.original_total_amount' AS DECIMAL(18, 2)) AS original_total_amount,
+        TRY_CAST(data ->> '$.benefit_reduce_amount' AS DECIMAL(18, 2)) AS benefit_reduce_amount,
+        TRY_CAST(data ->> '$.feight_fee' AS DECIMAL(18, 2)) AS feight_fee,
+        TRY_CAST(data ->> '$.final_total_amount' AS DECIMAL(18, 2)) AS final_total_amount
+ FROM ({_ROUTED}) WHERE out_topic = 'ods_order_info' AND op = 'insert' AND TRY_CAST(data ->> '$.id' AS BIGINT) IS NOT NULL
+ QUALIFY row_number() OVER (PARTITION BY TRY_CAST(data ->> '$.id' AS BIGINT) ORDER BY seq) = 1)
+"""
+
+_DETAILS = f"""
+(SELECT TRY_CAST(data ->> '$.id' AS BIGINT) AS detail_id, TRY_CAST(data ->> '$.order_id' AS BIGINT) AS order_id,
+        TRY_CAST(data ->> '$.sku_id' AS BIGINT) AS sku_id, data ->> '$.sku_name' AS sku_name,
+        TRY_CAST(data ->> '$.order_price' AS DECIMAL(18, 2)) AS order_price,
+        TRY_CAST(data ->> '$.sku_num' AS BIGINT) AS sku_num
+ FROM ({_ROUTED}) WHERE out_topic = 'ods_order_detail' AND op = 'insert' AND TRY_CAST(data ->> '$.id' AS BIGINT) IS NOT NULL
+ QUALIFY row_number() OVER (PARTITION BY TRY_CAST(data ->> '$.id' AS BIGINT) ORDER BY seq) = 1)
+"""
+
+_USERS = f"""
+(SELECT TRY_CAST(id AS BIGINT) AS user_id, age,
+        CASE WHEN age IS NULL THEN NULL WHEN age < 20 THEN 'under 20' WHEN age <= 30 THEN '20 to 30' ELSE 'over 30' END
+          AS age_group,
+        CASE g WHEN 'M' THEN 'male' WHEN 'F' THEN 'female' END AS gender_name
+ FROM (SELECT id, data ->> '$.gender' AS g,
+              CAST(date_diff('day', CASE WHEN regexp_full_match(data ->> '$.birthday', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   THEN CAST(try_strptime(data ->> '$.birthday', '%Y-%m-%d') AS DATE) END, DATE '2026-04-10') // 365 AS INTEGER)
+                AS age
+       FROM {_CURRENT} WHERE dim_table = 'user_info'))
+"""
+
+ORDER_INFO_ENRICHED_SQL = f"""
+WITH cur AS {_CURRENT}, o AS {_ORDERS}, u AS {_USERS},
+     firsts AS (SELECT order_id FROM o QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY create_time, order_id) = 1)
+SELECT o.order_id, o.user_id, o.province_id, o.order_status, o.create_time, CAST(o.create_time AS DATE) AS create_date,
+       hour(o.create_time) AS create_hour, p.data ->> '$.name' AS province_name,
+       p.data ->> '$.area_code' AS province_area_code, p.data ->> '$.iso_code' AS province_iso_code,
+       u.age_group AS user_age_group, u.gender_name AS user_gender, o.original_total_amount, o.benefit_reduce_amount,
+       o.feight_fee, o.final_total_amount, o.order_id IN (SELECT order_id FROM firsts) AS is_first_order
+FROM o LEFT JOIN cur p ON p.dim_table = 'base_province' AND TRY_CAST(p.id AS BIGINT) = o.province_id
+LEFT JOIN u ON u.user_id = o.user_id
+"""
+
+ORDER_DETAIL_ENRICHED_SQL = f"""
+WITH cur AS {_CURRENT}, d AS {_DETAILS}, s AS ({SKU_DIMENSION_SQL.replace("WITH cur AS " + _CURRENT + ", sku AS", "WITH sku AS")})
+SELECT d.detail_id, d.order_id, d.sku_id, d.sku_name, d.order_price, d.sku_num, s.spu_id, s.spu_name, s.tm_id,
+       s.tm_name, s.category3_id, s.category3_name
+FROM d LEFT JOIN s USING (sku_id)
+"""
+
+_WIDE = f"""
+(SELECT d.detail_id, d.order_id, d.sku_price, d.sku_num, d.sku_id, d.tm_id, d.tm_name, o.original_total_amount,
+        o.final_total_amount
+ FROM (SELECT detail_id, order_id, sku_id, order_price AS sku_price, sku_num, tm_id, tm_name
+       FROM ({ORDER_DETAIL_ENRICHED_SQL})) d
+ JOIN {_ORDERS} o USING (order_id))
+"""
+
+ORDER_PAYMENT_ALLOCATION_SQL = f"""
+WITH w AS {_WIDE},
+     a AS (SELECT *, CAST(sku_price * 100 AS HUGEINT) * sku_num AS amt, CAST(original_total_amount * 100 AS HUGEINT) AS orig,
+                  CAST(final_total_amount * 100 AS HUGEINT) AS fin FROM w),
+     b AS (SELECT *, CASE WHEN orig = 0 THEN NULL
+                          ELSE sign(fin * amt) * sign(orig) * ((2 * abs(fin * amt) + abs(orig)) // (2 * abs(orig))) END AS prop,
+                  sum(amt) OVER (PARTITION BY order_id ORDER BY detail_id ROWS UNBOUNDED PRECEDING) AS running
+           FROM a),
+     c AS (SELECT *, coalesce(sum(prop) OVER (PARTITION BY order_id ORDER BY detail_id
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS given,
+                  min(CASE WHEN running = orig THEN detail_id END) OVER (PARTITION BY order_id) AS hit
+           FROM b)
+SELECT detail_id, order_id, sku_id, tm_id, tm_name, CAST(sku_price * sku_num AS DECIMAL(18, 2)) AS amount,
+       CAST(CASE WHEN detail_id = hit THEN fin - given WHEN detail_id > hit THEN 0 ELSE prop END AS DECIMAL(38, 0)) / 100
+         AS final_detail_amount
+FROM c
+"""
+
+BRAND_REVENUE_SQL = f"""
+SELECT tm_id, tm_name, sum(final_detail_amount) AS amount FROM ({ORDER_PAYMENT_ALLOCATION_SQL}) GROUP BY tm_id, tm_name
+"""
+
+CATEGORY_REVENUE_SQL = f"""
+SELECT category3_name, sum(order_price * sku_num) AS amount FROM ({ORDER_DETAIL_ENRICHED_SQL})
+WHERE sku_id IN (SELECT sku_id FROM ({SKU_DIMENSION_SQL})) GROUP BY category3_name
+"""
+
+DAILY_GMV_SQL = f"""
+SELECT create_date AS dt, count(*) AS gmv_count, sum(final_total_amount) AS gmv_amount
+FROM ({ORDER_INFO_ENRICHED_SQL}) GROUP BY create_date
+"""
+
+PROVINCE_GMV_SQL = f"""
+SELECT province_name, sum(final_total_amount) AS gmv, count(*) AS orders FROM ({ORDER_INFO_ENRICHED_SQL})
+GROUP BY province_name
+"""

@@ -4,10 +4,17 @@ import os
 
 import pytest
 
-from marketlens.plans import movies, profiles
+from marketlens.plans import movies, profiles, warehouse
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (warehouse.sku_dimension, warehouse.SKU_DIMENSION_SQL),
+    (warehouse.order_info_enriched, warehouse.ORDER_INFO_ENRICHED_SQL),
+    (warehouse.order_payment_allocation, warehouse.ORDER_PAYMENT_ALLOCATION_SQL),
+    (warehouse.brand_revenue, warehouse.BRAND_REVENUE_SQL),
+    (warehouse.category_revenue, warehouse.CATEGORY_REVENUE_SQL),
+    (warehouse.daily_gmv, warehouse.DAILY_GMV_SQL),
+    (warehouse.province_gmv, warehouse.PROVINCE_GMV_SQL),
     (profiles.adult_registrations, profiles.ADULT_REGISTRATIONS_SQL),
     (profiles.birth_decade_cohorts, profiles.BIRTH_DECADE_COHORTS_SQL),
     (profiles.registered_age_stats, profiles.REGISTERED_AGE_STATS_SQL),
@@ -42,6 +49,13 @@ def tables(request, data_dir):
     return root, duck(root)
 
 
+def test_routing_matches_reference_sql_apart_from_json_layout(spark, tables):
+    root, con = tables
+    cols = "seq, out_topic, op, change_time"
+    assert_same(warehouse.route_db_changes(spark, root).selectExpr(*cols.split(", ")), con,
+                f"SELECT {cols} FROM ({warehouse.ROUTE_DB_CHANGES_SQL})")
+
+
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_reference_sql(spark, tables, query, sql):
     root, con = tables

@@ -5,17 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import warehouse as wh
+from marketlens.session import checkpoint_root
 from marketlens.sources.tables import read_table
 
 AS_OF = "2026-04-10"
 
 
 def _routed(spark: SparkSession, root: str) -> DataFrame:
-    return wh.route_maxwell(read_table(spark, root, "db_changes"))
+    """Routed changes, parsed once and written to the shared checkpoint folder.
+
+    Every later step reads this one copy instead of re-reading and re-parsing
+    the change log per branch of the plan.
+    """
+    checkpoint_root(spark)
+    return wh.route_maxwell(read_table(spark, root, "db_changes")).checkpoint(eager=True)
+
+
+def _current(routed: DataFrame) -> DataFrame:
+    """The dimension snapshot of this run, written once and shared by every dimension join."""
+    return wh.current_dimensions(routed).checkpoint(eager=True)
 
 
 def route_db_changes(spark: SparkSession, root: str) -> DataFrame:
-    return _routed(spark, root)
+    return wh.route_maxwell(read_table(spark, root, "db_changes"))
 
 
 def route_canal_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -23,7 +35,7 @@ def route_canal_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    return wh.current_dimensions(_routed(spark, root))
+    return wh.current_dimensions(wh.route_maxwell(read_table(spark, root, "db_changes")))
 
 
 def sku_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -36,18 +48,18 @@ def user_dimension(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFr
 
 def order_info_enriched(spark: SparkSession, root: str) -> DataFrame:
     routed = _routed(spark, root)
-    current = wh.current_dimensions(routed)
+    current = _current(routed)
     return wh.enrich_orders(wh.order_rows(routed), current, wh.user_dimension(current, AS_OF))
 
 
 def order_detail_enriched(spark: SparkSession, root: str) -> DataFrame:
     routed = _routed(spark, root)
-    return wh.enrich_order_details(wh.detail_rows(routed), wh.sku_dimension(wh.current_dimensions(routed)))
+    return wh.enrich_order_details(wh.detail_rows(routed), wh.sku_dimension(_current(routed)))
 
 
 def order_wide(spark: SparkSession, root: str) -> DataFrame:
     routed = _routed(spark, root)
-    current = wh.current_dimensions(routed)
+    current = _current(routed)
     orders = wh.enrich_orders(wh.order_rows(routed), current, wh.user_dimension(current, AS_OF))
     details = wh.enrich_order_details(wh.detail_rows(routed), wh.sku_dimension(current))
     return wh.order_wide(orders, details)
@@ -65,7 +77,7 @@ def brand_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     routed = _routed(spark, root)
-    skus = wh.sku_dimension(wh.current_dimensions(routed))
+    skus = wh.sku_dimension(_current(routed))
     return wh.category_revenue(wh.enrich_order_details(wh.detail_rows(routed), skus), skus)
 
 

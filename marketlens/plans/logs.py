@@ -49,3 +49,33 @@ def split_movie_genres(spark: SparkSession, root: str, pattern: str = r"\|") ->
 def lowercase_search_terms(spark: SparkSession, root: str) -> DataFrame:
     s = read_table(spark, root, "search_log").dropDuplicates(["id"])
     return s.select("id", "uid", F.lower("key_word").alias("key_word_lower"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+LOWERCASE_SEARCH_TERMS_SQL = "SELECT id, uid, lower(key_word) AS key_word_lower FROM (SELECT DISTINCT * FROM search_log)"
+
+SPLIT_MOVIE_GENRES_SQL = """
+WITH p AS (SELECT mid, string_split(genres, '|') AS parts FROM movies),
+     t AS (SELECT mid, parts, (SELECT coalesce(max(i), 0) FROM range(1, len(parts) + 1) r(i) WHERE parts[i] <> '') AS keep
+           FROM p)
+SELECT mid, CAST(i - 1 AS INTEGER) AS pos, parts[i] AS piece FROM t, range(1, keep + 1) r(i)
+"""
+
+_GAME = """
+(SELECT kafka_partition, kafka_offset, arrived_at, value ->> '$.common.mid' AS mid, value ->> '$.common.uid' AS uid,
+        value ->> '$.common.game_name' AS game_name, value ->> '$.common.ar' AS ar, value ->> '$.common.ch' AS ch,
+        value ->> '$.common.vc' AS vc, make_timestamp(CAST(value ->> '$.ts' AS BIGINT) * 1000) AS ts
+ FROM (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM game_records)
+ WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.ts') IN ('UBIGINT', 'BIGINT')
+   AND length(value ->> '$.common.mid') > 0 AND length(value ->> '$.common.game_name') > 0)
+"""
+
+GAME_DAILY_ACTIVES_KEYS_SQL = f"""
+SELECT DISTINCT game_name, CAST(ts AS DATE) AS dt, mid FROM {_GAME}
+"""
+
+GAME_RECORDS_IN_RANGE_SQL = f"""
+SELECT kafka_partition, kafka_offset, mid, ts FROM {_GAME}
+WHERE game_name = 'ball_rush' AND CAST(ts AS DATE) BETWEEN DATE '2026-02-01' AND DATE '2026-02-28'
+"""

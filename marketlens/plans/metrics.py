@@ -70,3 +70,38 @@ def hourly_first_visits(spark: SparkSession, root: str, as_of: str = AS_OF) -> D
     return metrics.hourly_first_visits(logs.flatten_game_log(read_table(spark, root, "game_records")), as_of)
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+_ACTIVITY = """
+(SELECT DISTINCT value ->> '$.common.mid' AS mid, CAST(make_timestamp(CAST(value ->> '$.ts' AS BIGINT) * 1000) AS DATE) AS dt
+ FROM game_records
+ WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.ts') IN ('UBIGINT', 'BIGINT')
+   AND length(value ->> '$.common.mid') > 0 AND length(value ->> '$.common.game_name') > 0)
+"""
+
+ACTIVE_DEVICE_COUNTS_SQL = f"""
+WITH a AS {_ACTIVITY},
+     cal AS (SELECT CAST(unnest(range(min(dt), max(dt) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS dt FROM a)
+SELECT cal.dt,
+       (SELECT count(DISTINCT mid) FROM a WHERE a.dt = cal.dt) AS day_count,
+       (SELECT count(DISTINCT mid) FROM a WHERE a.dt BETWEEN date_trunc('week', cal.dt) AND cal.dt) AS wk_count,
+       (SELECT count(DISTINCT mid) FROM a WHERE a.dt BETWEEN date_trunc('month', cal.dt) AND cal.dt) AS mn_count,
+       dayofweek(cal.dt) = 0 AS is_weekend, cal.dt = last_day(cal.dt) AS is_monthend
+FROM cal
+"""
+
+RETENTION_RATES_SQL = f"""
+WITH a AS {_ACTIVITY},
+     f AS (SELECT mid, min(dt) AS create_date FROM a GROUP BY mid),
+     c AS (SELECT create_date, count(*) AS new_mid_count FROM f GROUP BY create_date),
+     g AS (SELECT create_date, new_mid_count, d AS retention_day, create_date + CAST(d AS INTEGER) AS stat_date
+           FROM c, range(1, 7) r(d) WHERE create_date + CAST(d AS INTEGER) <= (SELECT max(dt) FROM a))
+SELECT g.create_date, CAST(g.retention_day AS INTEGER) AS retention_day, CAST(g.stat_date AS DATE) AS stat_date,
+       g.new_mid_count,
+       (SELECT count(*) FROM a JOIN f USING (mid) WHERE f.create_date = g.create_date AND a.dt = g.stat_date) AS retained,
+       (SELECT count(*) FROM a JOIN f USING (mid) WHERE f.create_date = g.create_date AND a.dt = g.stat_date)
+         / g.new_mid_count AS retention_ratio
+FROM g
+"""

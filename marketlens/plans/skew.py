@@ -55,3 +55,36 @@ def bucket_by_key_suffix(spark: SparkSession, root: str, n: int = 5) -> DataFram
     digit = F.substring(F.col("uid"), -1, 1)
     bucket = F.when(digit.rlike("^[0-9]$"), F.pmod(digit.cast("int"), F.lit(n)))
     return s.select("id", "uid", bucket.cast("int").alias("bucket"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+_SEARCHES = "(SELECT DISTINCT * FROM search_log)"
+_NAMES = ("(SELECT uid, name FROM registrations QUALIFY row_number() OVER "
+          "(PARTITION BY uid ORDER BY created_at DESC, email DESC) = 1)")
+
+PARTITION_LOAD_SQL = f"""
+WITH k AS (SELECT TRY_CAST(regexp_extract(uid, '^u([0-9]+)$', 1) AS BIGINT) AS k FROM {_SEARCHES}),
+     g AS (SELECT n, unnest(range(n)) AS bucket FROM (SELECT unnest([12, 17, 5]) AS n)),
+     l AS (SELECT n, ((k % n) + n) % n AS bucket, count(*) AS rows, count(DISTINCT k) AS keys
+           FROM k, (SELECT unnest([12, 17, 5]) AS n) WHERE k IS NOT NULL GROUP BY ALL)
+SELECT g.n, g.bucket, coalesce(l.rows, 0) AS rows, coalesce(l.keys, 0) AS keys FROM g LEFT JOIN l USING (n, bucket)
+"""
+
+SALTED_USER_ACTIVITY_SQL = f"""
+SELECT uid, count(*) AS requests, sum(coalesce(length(key_word), 0)) AS chars FROM {_SEARCHES} GROUP BY uid
+"""
+
+DROP_HOT_KEYS_SQL = f"""
+SELECT id, uid, key_word, time FROM {_SEARCHES}
+WHERE uid NOT IN (SELECT uid FROM {_SEARCHES} GROUP BY uid ORDER BY count(*) DESC, uid LIMIT 1)
+"""
+
+HOT_KEY_SEARCH_JOIN_SQL = f"SELECT s.id, s.uid, s.key_word, n.name FROM {_SEARCHES} s JOIN {_NAMES} n USING (uid)"
+
+SEARCH_WITH_NAMES_SQL = f"SELECT s.id, s.uid, coalesce(n.name, '') AS name FROM {_SEARCHES} s LEFT JOIN {_NAMES} n USING (uid)"
+
+BUCKET_BY_KEY_SUFFIX_SQL = f"""
+SELECT id, uid, CASE WHEN regexp_full_match(right(uid, 1), '[0-9]') THEN CAST(right(uid, 1) AS INTEGER) % 5 END AS bucket
+FROM {_SEARCHES}
+"""

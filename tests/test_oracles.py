@@ -4,10 +4,26 @@ import os
 
 import pytest
 
-from marketlens.plans import movies, profiles, warehouse
+from marketlens.plans import feed, logs, metrics, movies, profiles, skew, warehouse
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (feed.follow_graph, feed.FOLLOW_GRAPH_SQL),
+    (feed.build_inboxes, feed.BUILD_INBOXES_SQL),
+    (feed.read_feed, feed.READ_FEED_SQL),
+    (feed.posts_by_author, feed.POSTS_BY_AUTHOR_SQL),
+    (skew.partition_load, skew.PARTITION_LOAD_SQL),
+    (skew.salted_user_activity, skew.SALTED_USER_ACTIVITY_SQL),
+    (skew.drop_hot_keys, skew.DROP_HOT_KEYS_SQL),
+    (skew.hot_key_search_join, skew.HOT_KEY_SEARCH_JOIN_SQL),
+    (skew.salted_search_join, skew.HOT_KEY_SEARCH_JOIN_SQL),
+    (skew.search_with_names, skew.SEARCH_WITH_NAMES_SQL),
+    (skew.bucket_by_key_suffix, skew.BUCKET_BY_KEY_SUFFIX_SQL),
+    (logs.lowercase_search_terms, logs.LOWERCASE_SEARCH_TERMS_SQL),
+    (logs.split_movie_genres, logs.SPLIT_MOVIE_GENRES_SQL),
+    (logs.game_records_in_range, logs.GAME_RECORDS_IN_RANGE_SQL),
+    (metrics.active_device_counts, metrics.ACTIVE_DEVICE_COUNTS_SQL),
+    (metrics.retention_rates, metrics.RETENTION_RATES_SQL),
     (warehouse.sku_dimension, warehouse.SKU_DIMENSION_SQL),
     (warehouse.order_info_enriched, warehouse.ORDER_INFO_ENRICHED_SQL),
     (warehouse.order_payment_allocation, warehouse.ORDER_PAYMENT_ALLOCATION_SQL),
@@ -56,6 +72,12 @@ def test_routing_matches_reference_sql_apart_from_json_layout(spark, tables):
                 f"SELECT {cols} FROM ({warehouse.ROUTE_DB_CHANGES_SQL})")
 
 
+def test_daily_active_keys_match_reference_sql(spark, tables):
+    root, con = tables
+    assert_same(logs.game_daily_actives(spark, root).select("game_name", "dt", "mid"), con,
+                logs.GAME_DAILY_ACTIVES_KEYS_SQL)
+
+
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_reference_sql(spark, tables, query, sql):
     root, con = tables

@@ -43,16 +43,17 @@ WITH e AS ({FOLLOW_GRAPH_SQL}),
      p AS (SELECT uid AS author, seq AS post_seq, ts,
                   row_number() OVER (PARTITION BY uid ORDER BY ts DESC, seq DESC) AS pos
            FROM feed_actions WHERE action = 'publish')
-SELECT e.follower AS reader, e.author, p.pos, p.post_seq, p.ts FROM e JOIN p USING (author) WHERE p.pos <= 2
+SELECT e.follower AS reader, e.author, CAST(p.pos AS INTEGER) AS pos, p.post_seq, p.ts FROM e JOIN p USING (author) WHERE p.pos <= 2
 """
 
 READ_FEED_SQL = f"""
-SELECT i.reader, row_number() OVER (PARTITION BY i.reader ORDER BY i.author, i.ts DESC, i.post_seq DESC) AS pos,
+SELECT i.reader,
+       CAST(row_number() OVER (PARTITION BY i.reader ORDER BY i.author, i.ts DESC, i.post_seq DESC) AS INTEGER) AS pos,
        i.author, i.post_seq, f.content
 FROM ({BUILD_INBOXES_SQL}) i JOIN feed_actions f ON f.seq = i.post_seq
 """
 
 POSTS_BY_AUTHOR_SQL = """
-SELECT uid AS author, row_number() OVER (PARTITION BY uid ORDER BY ts, seq) AS pos, seq AS post_seq, ts, content
+SELECT uid AS author, CAST(row_number() OVER (PARTITION BY uid ORDER BY ts, seq) AS INTEGER) AS pos, seq AS post_seq, ts, content
 FROM feed_actions WHERE action = 'publish' AND uid IN ('u0000000001', 'u0000000002', 'u0000000021')
 """

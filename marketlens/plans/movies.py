@@ -137,7 +137,7 @@ WHERE contains(lower(genres), lower(g))
 
 TOP_MOVIES_PER_GENRE_SQL = f"""
 WITH m AS ({MOVIE_GENRE_MATCHES_SQL}), a AS ({MOVIE_AVERAGE_RATINGS_SQL}),
-     r AS (SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY avg DESC, mid) AS rank, mid, avg
+     r AS (SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY avg DESC, mid) AS INTEGER) AS rank, mid, avg
            FROM m JOIN a USING (mid))
 SELECT * FROM r WHERE rank <= 10
 """
@@ -161,9 +161,9 @@ WHERE dot / (x.norm * y.norm) > 0.6
 """
 
 TOP_PRAISED_UGC_SQL = """
-WITH p AS (SELECT ugc_id, count(*) AS plays, sum(praise) AS praises FROM (SELECT DISTINCT * FROM ugc_actions)
+WITH p AS (SELECT ugc_id, count(*) AS plays, CAST(sum(praise) AS BIGINT) AS praises FROM (SELECT DISTINCT * FROM ugc_actions)
            GROUP BY ugc_id HAVING count(*) > 200)
-SELECT row_number() OVER (ORDER BY praises / plays DESC, ugc_id) AS rank, ugc_id, plays, praises,
+SELECT CAST(row_number() OVER (ORDER BY praises / plays DESC, ugc_id) AS INTEGER) AS rank, ugc_id, plays, praises,
        praises / plays AS score
 FROM p ORDER BY rank LIMIT 200
 """

@@ -98,7 +98,8 @@ _LATEST = ("(SELECT * FROM registrations QUALIFY row_number() OVER "
            "(PARTITION BY uid ORDER BY created_at DESC, email DESC) = 1)")
 
 ADULT_REGISTRATIONS_SQL = f"""
-SELECT uid, created_at, name, age FROM (SELECT uid, created_at, name, {_AGE} AS age FROM registrations) WHERE age > 21
+SELECT uid, CAST(timezone('UTC', created_at) AS TIMESTAMP) AS created_at, name, age
+FROM (SELECT uid, created_at, name, {_AGE} AS age FROM registrations) WHERE age > 21
 """
 
 BIRTH_DECADE_COHORTS_SQL = f"""
@@ -110,12 +111,12 @@ FROM (SELECT uid, 2026 - {_AGE} AS birth_year FROM {_LATEST})
 """
 
 REGISTERED_AGE_STATS_SQL = f"""
-SELECT count(age) AS users, min(age) AS min_age, max(age) AS max_age, avg(age) AS avg_age, sum(age) AS sum_age
+SELECT count(age) AS users, min(age) AS min_age, max(age) AS max_age, avg(age) AS avg_age, CAST(sum(age) AS BIGINT) AS sum_age
 FROM (SELECT {_AGE} AS age FROM {_LATEST}) WHERE age BETWEEN 20 AND 40
 """
 
 AGE_BUCKETS_SQL = f"""
-SELECT age, count(*) AS users, row_number() OVER (ORDER BY count(*) DESC, age) AS rank
+SELECT age, count(*) AS users, CAST(row_number() OVER (ORDER BY count(*) DESC, age) AS INTEGER) AS rank
 FROM (SELECT {_AGE} AS age FROM {_LATEST}) WHERE age BETWEEN 20 AND 40 GROUP BY age
 """
 
@@ -131,13 +132,13 @@ FROM (SELECT {_AGE} AS age FROM registrations)
 AVERAGE_AGE_SQL = f"SELECT avg(age) AS avg_age FROM (SELECT {_AGE} AS age FROM registrations)"
 
 SUM_AGES_WITH_REJECTS_SQL = """
-SELECT coalesce(sum(TRY_CAST(age AS HUGEINT)) FILTER (WHERE regexp_full_match(age, '-?[0-9]+')), 0) AS total,
+SELECT CAST(coalesce(sum(TRY_CAST(age AS HUGEINT)) FILTER (WHERE regexp_full_match(age, '-?[0-9]+')), 0) AS BIGINT) AS total,
        coalesce(list_sort(list(DISTINCT age) FILTER (WHERE NOT regexp_full_match(age, '-?[0-9]+'))), []) AS rejects
 FROM registrations WHERE age IS NOT NULL
 """
 
 USERS_BY_ID_SQL = f"""
-SELECT uid, name, age, email, created_at FROM {_LATEST}
+SELECT uid, name, age, email, CAST(timezone('UTC', created_at) AS TIMESTAMP) AS created_at FROM {_LATEST}
 WHERE uid IN ('u0000000001', 'u0000000002', 'u0000000003', 'u9999999999')
 """
 

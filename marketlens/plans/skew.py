@@ -68,11 +68,11 @@ WITH k AS (SELECT TRY_CAST(regexp_extract(uid, '^u([0-9]+)$', 1) AS BIGINT) AS k
      g AS (SELECT n, unnest(range(n)) AS bucket FROM (SELECT unnest([12, 17, 5]) AS n)),
      l AS (SELECT n, ((k % n) + n) % n AS bucket, count(*) AS rows, count(DISTINCT k) AS keys
            FROM k, (SELECT unnest([12, 17, 5]) AS n) WHERE k IS NOT NULL GROUP BY ALL)
-SELECT g.n, g.bucket, coalesce(l.rows, 0) AS rows, coalesce(l.keys, 0) AS keys FROM g LEFT JOIN l USING (n, bucket)
+SELECT CAST(g.n AS INTEGER) AS n, CAST(g.bucket AS INTEGER) AS bucket, coalesce(l.rows, 0) AS rows, coalesce(l.keys, 0) AS keys FROM g LEFT JOIN l USING (n, bucket)
 """
 
 SALTED_USER_ACTIVITY_SQL = f"""
-SELECT uid, count(*) AS requests, sum(coalesce(length(key_word), 0)) AS chars FROM {_SEARCHES} GROUP BY uid
+SELECT uid, count(*) AS requests, CAST(sum(coalesce(length(key_word), 0)) AS BIGINT) AS chars FROM {_SEARCHES} GROUP BY uid
 """
 
 DROP_HOT_KEYS_SQL = f"""

@@ -184,7 +184,7 @@ ORDER_INFO_ENRICHED_SQL = f"""
 WITH cur AS {_CURRENT}, o AS {_ORDERS}, u AS {_USERS},
      firsts AS (SELECT order_id FROM o QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY create_time, order_id) = 1)
 SELECT o.order_id, o.user_id, o.province_id, o.order_status, o.create_time, CAST(o.create_time AS DATE) AS create_date,
-       hour(o.create_time) AS create_hour, p.data ->> '$.name' AS province_name,
+       CAST(hour(o.create_time) AS INTEGER) AS create_hour, p.data ->> '$.name' AS province_name,
        p.data ->> '$.area_code' AS province_area_code, p.data ->> '$.iso_code' AS province_iso_code,
        u.age_group AS user_age_group, u.gender_name AS user_gender, o.original_total_amount, o.benefit_reduce_amount,
        o.feight_fee, o.final_total_amount, o.order_id IN (SELECT order_id FROM firsts) AS is_first_order
@@ -220,26 +220,26 @@ WITH w AS {_WIDE},
                   min(CASE WHEN running = orig THEN detail_id END) OVER (PARTITION BY order_id) AS hit
            FROM b)
 SELECT detail_id, order_id, sku_id, tm_id, tm_name, CAST(sku_price * sku_num AS DECIMAL(18, 2)) AS amount,
-       CAST(CASE WHEN detail_id = hit THEN fin - given WHEN detail_id > hit THEN 0 ELSE prop END AS DECIMAL(38, 0)) / 100
-         AS final_detail_amount
+       CAST(CAST(CASE WHEN detail_id = hit THEN fin - given WHEN detail_id > hit THEN 0 ELSE prop END AS DECIMAL(20, 0))
+            * 0.01 AS DECIMAL(18, 2)) AS final_detail_amount
 FROM c
 """
 
 BRAND_REVENUE_SQL = f"""
-SELECT tm_id, tm_name, sum(final_detail_amount) AS amount FROM ({ORDER_PAYMENT_ALLOCATION_SQL}) GROUP BY tm_id, tm_name
+SELECT tm_id, tm_name, CAST(sum(final_detail_amount) AS DECIMAL(18, 2)) AS amount FROM ({ORDER_PAYMENT_ALLOCATION_SQL}) GROUP BY tm_id, tm_name
 """
 
 CATEGORY_REVENUE_SQL = f"""
-SELECT category3_name, sum(order_price * sku_num) AS amount FROM ({ORDER_DETAIL_ENRICHED_SQL})
+SELECT category3_name, CAST(sum(order_price * sku_num) AS DECIMAL(18, 2)) AS amount FROM ({ORDER_DETAIL_ENRICHED_SQL})
 WHERE sku_id IN (SELECT sku_id FROM ({SKU_DIMENSION_SQL})) GROUP BY category3_name
 """
 
 DAILY_GMV_SQL = f"""
-SELECT create_date AS dt, count(*) AS gmv_count, sum(final_total_amount) AS gmv_amount
+SELECT create_date AS dt, count(*) AS gmv_count, CAST(sum(final_total_amount) AS DECIMAL(18, 2)) AS gmv_amount
 FROM ({ORDER_INFO_ENRICHED_SQL}) GROUP BY create_date
 """
 
 PROVINCE_GMV_SQL = f"""
-SELECT province_name, sum(final_total_amount) AS gmv, count(*) AS orders FROM ({ORDER_INFO_ENRICHED_SQL})
+SELECT province_name, CAST(sum(final_total_amount) AS DECIMAL(18, 2)) AS gmv, count(*) AS orders FROM ({ORDER_INFO_ENRICHED_SQL})
 GROUP BY province_name
 """

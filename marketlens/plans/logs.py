@@ -79,3 +79,51 @@ GAME_RECORDS_IN_RANGE_SQL = f"""
 SELECT kafka_partition, kafka_offset, mid, ts FROM {_GAME}
 WHERE game_name = 'ball_rush' AND CAST(ts AS DATE) BETWEEN DATE '2026-02-01' AND DATE '2026-02-28'
 """
+
+_TRIMMED = "regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+INGEST_APP_LOGS_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (line_id) line_id, {_TRIMMED} AS line FROM app_log_lines),
+     p AS (SELECT line_id, line, string_split(regexp_replace(line, '\\|+$', ''), '|') AS parts FROM l),
+     v AS (SELECT line_id, line,
+                  CASE WHEN contains(line, 'start') THEN
+                         CASE WHEN starts_with(line, '{{') AND ends_with(line, '}}') THEN 'topic_start' END
+                       WHEN len(parts) = 2 AND regexp_full_match(parts[1], '[0-9]{{13}}')
+                            AND starts_with(regexp_replace(parts[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '{{')
+                            AND ends_with(regexp_replace(parts[2], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '}}')
+                         THEN 'topic_event' END AS topic
+           FROM p)
+SELECT line_id, line, topic, topic IS NULL AS rejected FROM v
+"""
+
+PARSE_ACCESS_LOG_SQL = """
+WITH t AS (SELECT line_id, regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS l FROM access_log),
+     s AS (SELECT line_id, regexp_extract(l, '^([^ ]+) +([0-9]{13}) +([^ ]+)$', ['ip', 'ms', 'url']) AS m FROM t
+           WHERE regexp_full_match(l, '[^ ]+ +[0-9]{13} +[^ ]+')),
+     g AS (SELECT line_id,
+                  regexp_extract(l, '^([^ ]+) +([^ ]+) +([^ ]+) +([^ ]+) +([0-9]{3}) +"(.*)"$',
+                                 ['ip', 'ts', 'url', 'host', 'status', 'agent']) AS m
+           FROM t WHERE regexp_full_match(l, '[^ ]+ +[^ ]+ +[^ ]+ +[^ ]+ +[0-9]{3} +".*"'))
+SELECT line_id, m.ip, make_timestamp(CAST(m.ms AS BIGINT) * 1000) AS ts, m.url, NULL AS host, NULL AS status,
+       NULL AS agent FROM s
+UNION ALL
+SELECT line_id, m.ip, CAST(timezone('UTC', try_strptime(m.ts, '%Y-%m-%dT%H:%M:%S%z')) AS TIMESTAMP) AS ts, m.url,
+       m.host, CAST(m.status AS INTEGER), m.agent
+FROM g WHERE regexp_full_match(m.ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}')
+  AND try_strptime(m.ts, '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL
+"""
+
+GAME_PURCHASES_SQL = """
+WITH g AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM game_records),
+     p AS (SELECT kafka_partition, kafka_offset, value ->> '$.common.mid' AS mid, value ->> '$.common.uid' AS uid,
+                  value ->> '$.common.game_name' AS game_name, value ->> '$.events[0].kv.buyKind' AS buy_kind,
+                  TRY_CAST(value ->> '$.ts' AS BIGINT) AS ts
+           FROM g WHERE json_valid(value) AND value ->> '$.events[0].en' = 'diamondShop')
+SELECT kafka_partition, kafka_offset, mid, uid, game_name, buy_kind,
+       CASE WHEN buy_kind IN ('0', '2', '12', '16') THEN 3 WHEN buy_kind IN ('1', '25') THEN 1 WHEN buy_kind = '3' THEN 5
+            WHEN buy_kind IN ('4', '8', '13', '15', '17', '21', '26') THEN 10 WHEN buy_kind IN ('5', '14', '19') THEN 30
+            WHEN buy_kind IN ('6', '9', '23', '27') THEN 50 WHEN buy_kind IN ('7', '11', '24') THEN 100
+            WHEN buy_kind = '10' THEN 8 WHEN buy_kind IN ('18', '20', '22') THEN 20 ELSE 0 END AS price,
+       make_timestamp(ts * 1000) AS ts, CAST(make_timestamp(ts * 1000) AS DATE) AS dt
+FROM p
+"""

@@ -105,3 +105,33 @@ SELECT g.create_date, CAST(g.retention_day AS INTEGER) AS retention_day, CAST(g.
          / g.new_mid_count AS retention_ratio
 FROM g
 """
+
+DAILY_ACTIVE_TREND_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY dt DESC) AS INTEGER) AS pos, dt, day_count FROM ({ACTIVE_DEVICE_COUNTS_SQL})
+WHERE dt BETWEEN DATE '2026-04-10' - 9 AND DATE '2026-04-10'
+"""
+
+WEEKLY_ACTIVE_TREND_SQL = f"""
+WITH l AS (SELECT * FROM ({ACTIVE_DEVICE_COUNTS_SQL}) WHERE dt <= DATE '2026-04-10' ORDER BY dt DESC LIMIT 63),
+     k AS (SELECT * FROM l WHERE is_weekend OR dt = (SELECT max(dt) FROM l))
+SELECT CAST(row_number() OVER (ORDER BY dt DESC) AS INTEGER) AS pos, dt, wk_count FROM k
+"""
+
+MONTHLY_ACTIVE_TREND_SQL = f"""
+WITH l AS (SELECT * FROM ({ACTIVE_DEVICE_COUNTS_SQL}) WHERE dt <= DATE '2026-04-10' ORDER BY dt DESC LIMIT 270),
+     k AS (SELECT * FROM l WHERE is_monthend OR dt = (SELECT max(dt) FROM l))
+SELECT CAST(row_number() OVER (ORDER BY dt DESC) AS INTEGER) AS pos, dt, mn_count FROM k
+"""
+
+HOURLY_FIRST_VISITS_SQL = """
+WITH g AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM game_records),
+     r AS (SELECT value ->> '$.common.game_name' AS game_name, value ->> '$.common.mid' AS mid,
+                  make_timestamp(CAST(value ->> '$.ts' AS BIGINT) * 1000) AS ts
+           FROM g WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.ts') IN ('UBIGINT', 'BIGINT')
+             AND length(value ->> '$.common.mid') > 0 AND length(value ->> '$.common.game_name') > 0),
+     k AS (SELECT game_name, CAST(ts AS DATE) AS dt, mid, min(ts) AS ts FROM r GROUP BY 1, 2, 3)
+SELECT CAST(h AS INTEGER) AS hr,
+       (SELECT count(*) FROM k WHERE dt = DATE '2026-04-10' AND hour(ts) = h) AS today,
+       (SELECT count(*) FROM k WHERE dt = DATE '2026-04-09' AND hour(ts) = h) AS yesterday
+FROM range(24) t(h)
+"""

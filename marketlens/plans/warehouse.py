@@ -243,3 +243,54 @@ PROVINCE_GMV_SQL = f"""
 SELECT province_name, CAST(sum(final_total_amount) AS DECIMAL(18, 2)) AS gmv, count(*) AS orders FROM ({ORDER_INFO_ENRICHED_SQL})
 GROUP BY province_name
 """
+
+CURRENT_DIMENSIONS_SQL = f"SELECT dim_table, id, seq, deleted FROM {_CURRENT}"
+
+USER_DIMENSION_SQL = f"""
+WITH u AS (SELECT TRY_CAST(id AS BIGINT) AS user_id, data ->> '$.user_level' AS user_level,
+                  CASE WHEN regexp_full_match(data ->> '$.birthday', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                       THEN CAST(try_strptime(data ->> '$.birthday', '%Y-%m-%d') AS DATE) END AS birthday,
+                  data ->> '$.gender' AS g
+           FROM {_CURRENT} WHERE dim_table = 'user_info'),
+     a AS (SELECT *, CAST(date_diff('day', birthday, DATE '2026-04-10') // 365 AS INTEGER) AS age FROM u)
+SELECT user_id, user_level, birthday, age,
+       CASE WHEN age IS NULL THEN NULL WHEN age < 20 THEN 'under 20' WHEN age <= 30 THEN '20 to 30' ELSE 'over 30' END
+         AS age_group,
+       CASE g WHEN 'M' THEN 'male' WHEN 'F' THEN 'female' END AS gender_name
+FROM a
+"""
+
+ROUTE_CANAL_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) seq, value FROM db_changes WHERE topic = 'canal' ORDER BY seq),
+     r AS (SELECT seq, value ->> '$.table' AS tbl, CAST(value -> '$.data' AS JSON[]) AS rows FROM c
+           WHERE json_valid(value) AND value ->> '$.type' = 'INSERT' AND json_type(value, '$.data') = 'ARRAY')
+SELECT seq, CAST(pos - 1 AS INTEGER) AS pos, 'ods_' || tbl AS out_topic FROM r, range(1, len(rows) + 1) t(pos)
+"""
+
+QUARTERLY_GMV_SQL = f"""
+SELECT CAST(year(dt) AS VARCHAR) || 'Q' || CAST(quarter(dt) AS VARCHAR) AS quarter, CAST(sum(gmv_count) AS BIGINT) AS gmv_count,
+       CAST(sum(gmv_amount) AS DECIMAL(18, 2)) AS gmv_amount
+FROM ({DAILY_GMV_SQL}) GROUP BY 1
+"""
+
+ORDER_LINES_AS_OF_DIMENSIONS_SQL = f"""
+WITH r AS ({_ROUTED}),
+     lines AS (SELECT seq, TRY_CAST(data ->> '$.id' AS BIGINT) AS detail_id, TRY_CAST(data ->> '$.sku_id' AS BIGINT) AS sku_id
+               FROM r WHERE out_topic = 'ods_order_detail' AND op = 'insert' AND TRY_CAST(data ->> '$.id' AS BIGINT) IS NOT NULL
+               QUALIFY row_number() OVER (PARTITION BY TRY_CAST(data ->> '$.id' AS BIGINT) ORDER BY seq) = 1),
+     sku AS (SELECT TRY_CAST(data ->> '$.id' AS BIGINT) AS k, seq, data ->> '$.sku_name' AS sku_name,
+                    TRY_CAST(data ->> '$.price' AS DECIMAL(18, 2)) AS price, TRY_CAST(data ->> '$.tm_id' AS BIGINT) AS tm_id,
+                    TRY_CAST(data ->> '$.category3_id' AS BIGINT) AS category3_id
+             FROM r WHERE out_topic = 'ods_sku_info' AND data ->> '$.id' IS NOT NULL),
+     tm AS (SELECT TRY_CAST(data ->> '$.tm_id' AS BIGINT) AS k, seq, data ->> '$.tm_name' AS tm_name
+            FROM r WHERE out_topic = 'ods_base_trademark' AND data ->> '$.tm_id' IS NOT NULL),
+     c3 AS (SELECT TRY_CAST(data ->> '$.id' AS BIGINT) AS k, seq, data ->> '$.name' AS name
+            FROM r WHERE out_topic = 'ods_base_category3' AND data ->> '$.id' IS NOT NULL),
+     a AS (SELECT l.seq, l.detail_id, l.sku_id, s.sku_name, s.price, s.tm_id, s.category3_id
+           FROM lines l ASOF LEFT JOIN sku s ON s.k = l.sku_id AND s.seq < l.seq),
+     b AS (SELECT a.*, t.tm_name FROM a ASOF LEFT JOIN tm t ON t.k = a.tm_id AND t.seq < a.seq),
+     c AS (SELECT b.*, x.name AS category3_name FROM b ASOF LEFT JOIN c3 x ON x.k = b.category3_id AND x.seq < b.seq)
+SELECT detail_id, sku_id, sku_name AS sku_name_then, price AS price_then, tm_id, tm_name AS tm_name_then, category3_id,
+       category3_name AS category3_name_then
+FROM c
+"""

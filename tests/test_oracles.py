@@ -8,6 +8,14 @@ from marketlens.plans import feed, logs, metrics, movies, profiles, skew, wareho
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (logs.parse_access_log, logs.PARSE_ACCESS_LOG_SQL),
+    (warehouse.user_dimension, warehouse.USER_DIMENSION_SQL),
+    (warehouse.quarterly_gmv, warehouse.QUARTERLY_GMV_SQL),
+    (warehouse.order_lines_as_of_dimensions, warehouse.ORDER_LINES_AS_OF_DIMENSIONS_SQL),
+    (metrics.daily_active_trend, metrics.DAILY_ACTIVE_TREND_SQL),
+    (metrics.weekly_active_trend, metrics.WEEKLY_ACTIVE_TREND_SQL),
+    (metrics.monthly_active_trend, metrics.MONTHLY_ACTIVE_TREND_SQL),
+    (metrics.hourly_first_visits, metrics.HOURLY_FIRST_VISITS_SQL),
     (feed.follow_graph, feed.FOLLOW_GRAPH_SQL),
     (feed.build_inboxes, feed.BUILD_INBOXES_SQL),
     (feed.read_feed, feed.READ_FEED_SQL),
@@ -72,6 +80,15 @@ def test_routing_matches_reference_sql_apart_from_json_layout(spark, tables):
                 f"SELECT {cols} FROM ({warehouse.ROUTE_DB_CHANGES_SQL})")
 
 
+def test_projections_match_reference_sql(spark, tables):
+    root, con = tables
+    tagged = logs.ingest_app_logs(spark, root).selectExpr("line_id", "line", "topic", "topic IS NULL AS rejected")
+    assert_same(tagged, con, logs.INGEST_APP_LOGS_SQL)
+    assert_same(warehouse.current_dimensions(spark, root).drop("data"), con, warehouse.CURRENT_DIMENSIONS_SQL)
+    assert_same(warehouse.route_canal_changes(spark, root).drop("data"), con, warehouse.ROUTE_CANAL_CHANGES_SQL)
+    assert_same(logs.game_purchases(spark, root).drop("label"), con, logs.GAME_PURCHASES_SQL)
+
+
 def test_daily_active_keys_match_reference_sql(spark, tables):
     root, con = tables
     assert_same(logs.game_daily_actives(spark, root).select("game_name", "dt", "mid"), con,

@@ -127,3 +127,27 @@ SELECT kafka_partition, kafka_offset, mid, uid, game_name, buy_kind,
        make_timestamp(ts * 1000) AS ts, CAST(make_timestamp(ts * 1000) AS DATE) AS dt
 FROM p
 """
+
+APP_START_TABLE_SQL = f"""
+WITH s AS (SELECT line_id, line FROM ({INGEST_APP_LOGS_SQL}) WHERE topic = 'topic_start' AND json_valid(line)
+           AND json_type(line) = 'OBJECT')
+SELECT line_id, line ->> '$.mid' AS mid, line ->> '$.uid' AS uid, line ->> '$.os' AS os, line ->> '$.ar' AS ar,
+       line ->> '$.vn' AS vn, line ->> '$.nw' AS nw, line ->> '$.entry' AS entry, line ->> '$.open_ad_type' AS open_ad_type,
+       line ->> '$.action' AS action,
+       CASE WHEN regexp_full_match(line ->> '$.loading_time', '[+-]?[0-9]+') THEN TRY_CAST(line ->> '$.loading_time' AS INTEGER) END
+         AS loading_time,
+       line ->> '$.detail' AS detail,
+       CASE WHEN regexp_full_match(line ->> '$.t', '[0-9]+') THEN make_timestamp(TRY_CAST(line ->> '$.t' AS BIGINT) * 1000) END
+         AS client_time
+FROM s
+"""
+
+APP_EVENT_KEYS_SQL = f"""
+WITH e AS (SELECT line_id, substr(line, 15) AS body, make_timestamp(CAST(substr(line, 1, 13) AS BIGINT) * 1000) AS server_time
+           FROM ({INGEST_APP_LOGS_SQL}) WHERE topic = 'topic_event'),
+     j AS (SELECT line_id, server_time, CAST(body -> '$.et' AS JSON[]) AS et FROM e
+           WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.et') = 'ARRAY')
+SELECT line_id, CAST(i - 1 AS INTEGER) AS event_index, server_time, et[i] ->> '$.en' AS event_name
+FROM j, range(1, len(et) + 1) r(i)
+WHERE json_type(et[i]) = 'OBJECT' AND json_type(et[i], '$.en') = 'VARCHAR' AND length(et[i] ->> '$.en') > 0
+"""

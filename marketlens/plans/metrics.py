@@ -135,3 +135,18 @@ SELECT CAST(h AS INTEGER) AS hr,
        (SELECT count(*) FROM k WHERE dt = DATE '2026-04-09' AND hour(ts) = h) AS yesterday
 FROM range(24) t(h)
 """
+
+CONVERSION_FUNNEL_SQL = """
+WITH visits AS (SELECT CAST(server_time AS DATE) AS dt, count(DISTINCT mid) AS visitors FROM app_events GROUP BY 1),
+     ords AS (SELECT create_date AS dt, count(DISTINCT user_id) AS order_users FROM orders_enriched GROUP BY 1),
+     pays AS (SELECT CAST(try_strptime(value ->> '$.data.operate_time', '%Y-%m-%d %H:%M:%S') AS DATE) AS dt,
+                     count(DISTINCT TRY_CAST(value ->> '$.data.user_id' AS BIGINT)) AS pay_users
+              FROM (SELECT DISTINCT ON (seq) * FROM db_changes WHERE topic = 'maxwell')
+              WHERE json_valid(value) AND value ->> '$.table' = 'order_info' AND value ->> '$.type' = 'update'
+                AND value ->> '$.data.order_status' = '1002' GROUP BY 1),
+     d AS (SELECT dt FROM visits UNION SELECT dt FROM ords UNION SELECT dt FROM pays)
+SELECT d.dt, coalesce(visitors, 0) AS visitors, coalesce(order_users, 0) AS order_users, coalesce(pay_users, 0) AS pay_users,
+       CASE WHEN coalesce(visitors, 0) = 0 THEN NULL ELSE coalesce(order_users, 0) / visitors END AS visit_to_order,
+       CASE WHEN coalesce(order_users, 0) = 0 THEN NULL ELSE coalesce(pay_users, 0) / order_users END AS order_to_pay
+FROM d LEFT JOIN visits USING (dt) LEFT JOIN ords USING (dt) LEFT JOIN pays USING (dt) WHERE d.dt IS NOT NULL
+"""

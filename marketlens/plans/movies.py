@@ -174,3 +174,66 @@ SEARCH_MOVIES_IN_SQL = """
 SELECT mid, name, directors FROM movies
 WHERE len(list_intersect(string_split(directors, '|'), ['Talzumi Kukutor', 'Opvi Satorvi', 'Saros Wimop'])) > 0
 """
+
+_TRIM = "regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+_LIST = ("list_filter(list_transform(string_split({c}, '|'), lambda p: regexp_replace(p, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')),"
+         " lambda p: p <> '')")
+
+LOAD_MOVIE_CATALOGUE_SQL = ("SELECT mid, " + ", ".join(_TRIM.format(c=c) + f" AS {c}" for c in
+                                                       ("name", "descri", "timelong", "issue", "shoot"))
+                            + ", " + ", ".join(_LIST.format(c=c) + f" AS {c}" for c in
+                                               ("language", "genres", "actors", "directors")) + " FROM movies")
+
+_TOKENS = "list_transform(regexp_extract_all({c}, '[\\pL\\p{{Nd}}]+'), lambda t: lower(t))"
+
+SEARCH_MOVIES_ALL_SQL = f"""
+SELECT mid, name, language FROM movies
+WHERE contains(' ' || array_to_string({_TOKENS.format(c='name')}, ' ') || ' ', ' norgor ')
+  AND list_contains(string_split(language, '|'), 'English')
+"""
+
+SEARCH_MOVIES_ANY_SQL = f"""
+WITH m AS (SELECT mid, name, TRY_CAST(regexp_extract(timelong, '^\\s*([0-9]+)', 1) AS INTEGER) AS minutes FROM movies
+           WHERE contains(' ' || array_to_string({_TOKENS.format(c='descri')}, ' ') || ' ', ' ixvi zujo ')
+              OR list_contains(string_split(genres, '|'), 'Drama'))
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY minutes DESC NULLS LAST, mid) AS INTEGER) AS rank, mid, name, minutes
+               FROM m) WHERE rank <= 10
+"""
+
+SEARCH_MOVIE_PAGE_SQL = f"""
+WITH m AS (SELECT mid, name FROM movies
+           WHERE len(list_intersect({_TOKENS.format(c='name')}, ['kukutor', 'lamix', 'norgor'])) > 0
+             AND list_contains(string_split(actors, '|'), 'Ulku Karen')),
+     a AS ({MOVIE_AVERAGE_RATINGS_SQL})
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY a.avg DESC NULLS LAST, m.mid) AS INTEGER) AS rank, m.mid, m.name,
+                      a.avg AS avg_score
+               FROM m LEFT JOIN a USING (mid)) WHERE rank <= 20
+"""
+
+HIGHLIGHT_MATCH_IDS_SQL = f"""
+SELECT mid FROM movies WHERE len(list_intersect({_TOKENS.format(c='name')}, ['norgor', 'lamix', 'kukutor'])) > 0
+"""
+
+UGC_CONTENT_SIMILARITY_SQL = """
+WITH t AS (SELECT id, unnest(regexp_split_to_array(lower(content), '\\s+')) AS term FROM ugc_content),
+     c AS (SELECT id, term, count(*) AS tf FROM t WHERE term <> '' GROUP BY ALL),
+     d AS (SELECT term, count(*) AS df FROM c GROUP BY term),
+     n AS (SELECT count(*) AS n FROM ugc_content),
+     w AS (SELECT id, term, tf * ln((n.n + 1) / (df + 1)) AS weight FROM c JOIN d USING (term), n),
+     nm AS (SELECT id, sqrt(sum(weight * weight)) AS norm FROM w GROUP BY id),
+     p AS (SELECT a.id, b.id AS other, sum(a.weight * b.weight) AS dot FROM w a JOIN w b USING (term)
+           WHERE a.id <> b.id GROUP BY ALL),
+     s AS (SELECT p.id, p.other, least(dot / (x.norm * y.norm), 1.0) AS sim FROM p JOIN nm x ON x.id = p.id
+           JOIN nm y ON y.id = p.other WHERE x.norm > 0 AND y.norm > 0 AND dot / (x.norm * y.norm) > 0.9)
+SELECT * FROM (SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY sim DESC, other) AS INTEGER) AS rank, other, sim
+               FROM s) WHERE rank <= 30
+"""
+
+TOP_PRAISED_UGC_MONTHLY_SQL = """
+WITH p AS (SELECT strftime(timezone('UTC', create_time), '%Y-%m') AS month, ugc_id, count(*) AS plays,
+                  CAST(sum(praise) AS BIGINT) AS praises
+           FROM (SELECT DISTINCT * FROM ugc_actions) GROUP BY 1, 2 HAVING count(*) > 200)
+SELECT CAST(row_number() OVER (ORDER BY month DESC, praises / plays DESC, ugc_id) AS INTEGER) AS rank, month, ugc_id,
+       plays, praises, praises / plays AS score
+FROM p ORDER BY rank LIMIT 200
+"""

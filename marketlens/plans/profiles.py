@@ -192,3 +192,25 @@ UNION ALL
 SELECT uid, view_no, make_timestamp(event_time * 1000) AS ts, prev.b AS brand, -1 AS delta FROM p
 WHERE prev IS NOT NULL AND prev.b <> fav.b
 """
+
+BRAND_PREFERENCES_SQL = """
+WITH c AS (SELECT uid, brand, count(*) AS n FROM (SELECT DISTINCT * FROM brand_views) WHERE brand IS NOT NULL GROUP BY ALL)
+SELECT uid, list_sort(list([brand, CAST(n AS VARCHAR)])) AS counts, arg_max(brand, (n, brand)) AS favourite,
+       sum(n) AS views
+FROM c GROUP BY uid
+"""
+
+MERGE_USER_PROFILES_SQL = f"""
+WITH r AS (SELECT uid, created_at, name, {_AGE} AS age, phone, email, address FROM registrations),
+     reg AS (SELECT uid, arg_max(name, created_at) FILTER (WHERE name IS NOT NULL) AS name,
+                    arg_max(age, created_at) FILTER (WHERE age IS NOT NULL) AS age,
+                    arg_max(phone, created_at) FILTER (WHERE phone IS NOT NULL) AS phone,
+                    arg_max(email, created_at) FILTER (WHERE email IS NOT NULL) AS email,
+                    arg_max(address, created_at) FILTER (WHERE address IS NOT NULL) AS address
+             FROM r GROUP BY uid),
+     kw AS ({USER_KEYWORDS_SQL}),
+     br AS (SELECT uid, favourite AS favourite_brand FROM ({BRAND_PREFERENCES_SQL})),
+     ids AS (SELECT uid FROM reg UNION SELECT uid FROM kw UNION SELECT uid FROM br)
+SELECT ids.uid, reg.name, reg.age, reg.phone, reg.email, reg.address, kw.keywords, br.favourite_brand
+FROM ids LEFT JOIN reg USING (uid) LEFT JOIN kw USING (uid) LEFT JOIN br USING (uid) WHERE ids.uid IS NOT NULL
+"""

@@ -294,3 +294,13 @@ SELECT detail_id, sku_id, sku_name AS sku_name_then, price AS price_then, tm_id,
        category3_name AS category3_name_then
 FROM c
 """
+
+SKU_PAIRS_SQL = f"""
+WITH b AS (SELECT DISTINCT order_id, sku_id FROM {_DETAILS} WHERE sku_id IS NOT NULL),
+     n AS (SELECT count(DISTINCT order_id) AS n FROM b),
+     s1 AS (SELECT [sku_id] AS items, 1 AS size, count(*) AS freq FROM b GROUP BY sku_id),
+     s2 AS (SELECT [x.sku_id, y.sku_id] AS items, 2 AS size, count(*) AS freq FROM b x JOIN b y
+            ON x.order_id = y.order_id AND x.sku_id < y.sku_id GROUP BY x.sku_id, y.sku_id)
+SELECT items, size, freq FROM (SELECT * FROM s1 UNION ALL SELECT * FROM s2), n
+WHERE freq >= greatest(1, ceil(0.001 * n.n))
+"""

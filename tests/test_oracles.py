@@ -8,6 +8,14 @@ from marketlens.plans import feed, logs, metrics, movies, profiles, skew, wareho
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (logs.app_start_table, logs.APP_START_TABLE_SQL),
+    (profiles.merge_user_profiles, profiles.MERGE_USER_PROFILES_SQL),
+    (movies.load_movie_catalogue, movies.LOAD_MOVIE_CATALOGUE_SQL),
+    (movies.search_movies_all, movies.SEARCH_MOVIES_ALL_SQL),
+    (movies.search_movies_any, movies.SEARCH_MOVIES_ANY_SQL),
+    (movies.search_movie_page, movies.SEARCH_MOVIE_PAGE_SQL),
+    (movies.ugc_content_similarity, movies.UGC_CONTENT_SIMILARITY_SQL),
+    (movies.top_praised_ugc_monthly, movies.TOP_PRAISED_UGC_MONTHLY_SQL),
     (logs.parse_access_log, logs.PARSE_ACCESS_LOG_SQL),
     (warehouse.user_dimension, warehouse.USER_DIMENSION_SQL),
     (warehouse.quarterly_gmv, warehouse.QUARTERLY_GMV_SQL),
@@ -89,6 +97,24 @@ def test_projections_match_reference_sql(spark, tables):
     assert_same(logs.game_purchases(spark, root).drop("label"), con, logs.GAME_PURCHASES_SQL)
 
 
+def test_derived_queries_match_reference_sql(spark, tables):
+    from pyspark.sql import functions as F
+    root, con = tables
+    events = logs.app_event_rows(spark, root)
+    assert_same(events.select("line_id", "event_index", "server_time", "event_name"), con, logs.APP_EVENT_KEYS_SQL)
+    con.register("app_events", events.select("server_time", "mid").toPandas())
+    con.register("orders_enriched", warehouse.order_info_enriched(spark, root).select("create_date", "user_id").toPandas())
+    assert_same(metrics.conversion_funnel(spark, root), con, metrics.CONVERSION_FUNNEL_SQL)
+    prefs = profiles.brand_preferences(spark, root).select(
+        "uid", F.sort_array(F.transform(F.map_entries("counts"), lambda e: F.array(e["key"], e["value"].cast("string")))),
+        "favourite", "views")
+    assert_same(prefs, con, profiles.BRAND_PREFERENCES_SQL)
+    hl = movies.highlight_movie_matches(spark, root)
+    assert_same(hl.select("mid"), con, movies.HIGHLIGHT_MATCH_IDS_SQL)
+    sets = warehouse.frequent_sku_sets(spark, root).where("size <= 2")
+    assert_same(sets, con, warehouse.SKU_PAIRS_SQL)
+
+
 def test_daily_active_keys_match_reference_sql(spark, tables):
     root, con = tables
     assert_same(logs.game_daily_actives(spark, root).select("game_name", "dt", "mid"), con,

@@ -20,7 +20,7 @@ def brand_preferences(views: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("views"))
 
 
-def brand_switch_deltas(views: DataFrame, mode: str = "net") -> DataFrame:
+def brand_switch_deltas(views: DataFrame, mode: str = "net", bucket_ms: int = 3_600_000) -> DataFrame:
     """How each view changes the user's favourite brand.
 
     Counts only grow, so the favourite after a view is the running maximum of
@@ -28,15 +28,35 @@ def brand_switch_deltas(views: DataFrame, mode: str = "net") -> DataFrame:
     emits +1 for the first favourite and -1/+1 on a change. ``literal``
     emits -1 for the old favourite on a change (an empty name before the first
     view) and +1 for the favourite on every other view.
+
+    A user's views are cut into event-time buckets of ``bucket_ms`` so that a
+    very active user is spread over many tasks. Per (user, bucket, brand)
+    counts are aggregated first; their running sums over earlier buckets give
+    each bucket its starting brand counts, favourite and view number. The
+    per-view windows then run inside one (user, bucket) at a time.
     """
     order = ["event_time", "product_id", "brand", "use_type"]
-    v = counted_views(views)
-    per_brand = Window.partitionBy("uid", "brand").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    per_user = Window.partitionBy("uid").orderBy(*order)
-    x = (v.withColumn("_cnt", F.count("*").over(per_brand))
-         .withColumn("view_no", F.row_number().over(per_user).cast("bigint"))
-         .withColumn("_fav", F.max(F.struct("_cnt", "brand")).over(per_user.rowsBetween(Window.unboundedPreceding, 0)))
-         .withColumn("_prev", F.lag("_fav").over(per_user)))
+    v = counted_views(views).withColumn("bucket", F.floor(F.col("event_time") / bucket_ms).cast("bigint"))
+    per = v.groupBy("uid", "bucket", "brand").agg(F.count("*").alias("n"))
+    earlier_same_brand = Window.partitionBy("uid", "brand").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per = (per.withColumn("before", F.coalesce(F.sum("n").over(earlier_same_brand), F.lit(0)))
+           .withColumn("through", F.col("before") + F.col("n")))
+    buckets = per.groupBy("uid", "bucket").agg(
+        F.map_from_entries(F.collect_list(F.struct("brand", "before"))).alias("base"),
+        F.sum("n").alias("views_in"),
+        F.max(F.struct(F.col("through").alias("_cnt"), F.col("brand"))).alias("fav_end"))
+    earlier = Window.partitionBy("uid").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (buckets.withColumn("fav_start", F.max("fav_end").over(earlier))
+               .withColumn("views_before", F.coalesce(F.sum("views_in").over(earlier), F.lit(0)))
+               .select("uid", "bucket", "base", "fav_start", "views_before"))
+    per_brand = Window.partitionBy("uid", "bucket", "brand").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    per_user = Window.partitionBy("uid", "bucket").orderBy(*order)
+    x = (v.join(buckets, ["uid", "bucket"])
+         .withColumn("_cnt", F.coalesce(F.col("base")[F.col("brand")], F.lit(0)) + F.count("*").over(per_brand))
+         .withColumn("view_no", (F.col("views_before") + F.row_number().over(per_user)).cast("bigint"))
+         .withColumn("_run", F.max(F.struct("_cnt", "brand")).over(per_user.rowsBetween(Window.unboundedPreceding, 0)))
+         .withColumn("_fav", F.greatest(F.col("fav_start"), F.col("_run")))
+         .withColumn("_prev", F.coalesce(F.lag("_fav").over(per_user), F.col("fav_start"))))
     after, before = F.col("_fav")["brand"], F.col("_prev")["brand"]
     changed = before.isNotNull() & (before != after)
     if mode == "net":

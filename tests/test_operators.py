@@ -154,3 +154,10 @@ def test_dense_cosine_equals_brute_force(spark):
     want = {(i, j) for i in range(30) for j in range(30)
             if i != j and n[i] > 0 and n[j] > 0 and m[i] @ m[j] / (n[i] * n[j]) > 0.3}
     assert got == want
+
+
+def test_brand_switches_do_not_depend_on_the_bucket_size(spark, small):
+    from marketlens.sources.tables import read_table
+    views = read_table(spark, small, "brand_views")
+    results = [sorted(brands.brand_switch_deltas(views, bucket_ms=b).collect()) for b in (1, 3_600_000, 1 << 50)]
+    assert results[0] == results[1] == results[2] and len(results[0]) > 0

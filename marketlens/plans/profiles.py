@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import brands, profiles, textstats
+from marketlens.session import checkpoint_root
 from marketlens.sources.tables import read_table
 
 AS_OF = "2026-04-10"
@@ -71,7 +72,9 @@ def user_term_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_keywords(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
-    return textstats.user_keywords(user_term_frequencies(spark, root), n)
+    """Keyword labels; the term table feeds three steps, so it is tokenised once and written to the checkpoint folder."""
+    checkpoint_root(spark)
+    return textstats.user_keywords(user_term_frequencies(spark, root).checkpoint(eager=True), n)
 
 
 def inverted_index(spark: SparkSession, root: str) -> DataFrame:

@@ -174,8 +174,12 @@ def cosine_pairs_dense(vectors: DataFrame, id_col: str, vec_col: str, threshold:
 
 
 def ranked_lists(pairs: DataFrame, key: str, item: str, score: str, n: int | None = None) -> DataFrame:
-    """For each key, its items ranked by score descending, ties by item ascending."""
-    w = Window.partitionBy(key).orderBy(F.col(score).desc(), F.col(item).asc())
+    """For each key, its items ranked by score descending, ties by item ascending.
+
+    Scores are compared rounded to 9 decimals, so equal scores reached by sums
+    in a different order still tie.
+    """
+    w = Window.partitionBy(key).orderBy(F.round(F.col(score), 9).desc(), F.col(item).asc())
     ranked = pairs.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked if n is None else ranked.where(F.col("rank") <= n)
 
@@ -232,7 +236,7 @@ def unseen_candidates(triggers: DataFrame, sims: DataFrame, ratings: DataFrame,
             .join(sims.select(F.col("mid").alias("trigger"), F.col("other").alias("mid"), "sim"), "trigger"))
     rated = ratings.select("uid", "mid").distinct()
     unseen = cand.join(rated, ["uid", "mid"], "left_anti")
-    w = Window.partitionBy("uid").orderBy(F.col("sim").desc(), F.col("mid").asc())
+    w = Window.partitionBy("uid").orderBy(F.round(F.col("sim"), 9).desc(), F.col("mid").asc())
     return (unseen.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
             .select("uid", "rank", "mid", "sim"))
 

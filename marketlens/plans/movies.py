@@ -225,7 +225,8 @@ WITH t AS (SELECT id, unnest(regexp_split_to_array(lower(content), '\\s+')) AS t
            WHERE a.id <> b.id GROUP BY ALL),
      s AS (SELECT p.id, p.other, least(dot / (x.norm * y.norm), 1.0) AS sim FROM p JOIN nm x ON x.id = p.id
            JOIN nm y ON y.id = p.other WHERE x.norm > 0 AND y.norm > 0 AND dot / (x.norm * y.norm) > 0.9)
-SELECT * FROM (SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY sim DESC, other) AS INTEGER) AS rank, other, sim
+SELECT * FROM (SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY round(sim, 9) DESC, other) AS INTEGER) AS rank,
+                      other, sim
                FROM s) WHERE rank <= 30
 """
 

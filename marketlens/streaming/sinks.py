@@ -24,6 +24,15 @@ def write_batch(df: DataFrame, batch_id: int, sink: str) -> None:
     df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
 
+def publish_batch(df: DataFrame, batch_id: int, topic: str) -> None:
+    """Append one micro-batch to a file-backed topic as a single file under its batch id.
+
+    One file per batch keeps the topic's order: a downstream stream reading one
+    file per trigger sees the batches in the order they were published.
+    """
+    df.coalesce(1).write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
+
+
 def read_batches(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.option("basePath", sink).parquet(f"{sink}/batch_id=*")
 

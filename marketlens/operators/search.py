@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import TOKEN_PATTERN, phrase_in, tokens, wildcard_to_like
+from marketlens.functions.text import phrase_in, tokens, wildcard_to_like
 
 
 def _phrase_tokens(phrase: str) -> Column:
@@ -74,6 +74,3 @@ def highlight(col: Column, terms: list[str]) -> Column:
     pat = r"(?iu)(?<![\p{L}\p{Nd}])(" + alts + r")(?![\p{L}\p{Nd}])"
     return F.regexp_replace(col, pat, "<em>$1</em>")
 
-
-__all__ = ["TOKEN_PATTERN", "search_all", "search_any", "search_wildcard", "search_in", "search_range",
-           "any_token_in", "highlight", "page", "leading_number", "piece_equals"]

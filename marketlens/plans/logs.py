@@ -151,3 +151,19 @@ SELECT line_id, CAST(i - 1 AS INTEGER) AS event_index, server_time, et[i] ->> '$
 FROM j, range(1, len(et) + 1) r(i)
 WHERE json_type(et[i]) = 'OBJECT' AND json_type(et[i], '$.en') = 'VARCHAR' AND length(et[i] ->> '$.en') > 0
 """
+
+NORMALIZE_EVENT_TIMES_SQL = f"""
+WITH g AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, value FROM game_records),
+     v AS (SELECT 'game_ts' AS source, CAST(kafka_partition AS VARCHAR) || ':' || CAST(kafka_offset AS VARCHAR) AS id,
+                  CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.ts') IN ('UBIGINT', 'BIGINT')
+                       THEN make_timestamp(CAST(value ->> '$.ts' AS BIGINT) * 1000) END AS instant FROM g
+           UNION ALL
+           SELECT 'game_client_time', CAST(kafka_partition AS VARCHAR) || ':' || CAST(kafka_offset AS VARCHAR),
+                  CASE WHEN json_valid(value) AND regexp_full_match(value ->> '$.events[0].kv.clientTime', '[0-9]+')
+                       THEN make_timestamp(CAST(value ->> '$.events[0].kv.clientTime' AS BIGINT) * 1000) END FROM g
+           UNION ALL
+           SELECT 'access_log', CAST(line_id AS VARCHAR), ts FROM ({PARSE_ACCESS_LOG_SQL}))
+SELECT source, id, instant, epoch_ms(instant) AS epoch_ms, CAST(floor(epoch_ms(instant) / 1000) AS BIGINT) AS epoch_s,
+       strftime(instant, '%Y-%m-%d %H:%M:%S') AS text, CAST(hour(instant) AS INTEGER) AS hr
+FROM v
+"""

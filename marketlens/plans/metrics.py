@@ -150,3 +150,21 @@ SELECT d.dt, coalesce(visitors, 0) AS visitors, coalesce(order_users, 0) AS orde
        CASE WHEN coalesce(order_users, 0) = 0 THEN NULL ELSE coalesce(pay_users, 0) / order_users END AS order_to_pay
 FROM d LEFT JOIN visits USING (dt) LEFT JOIN ords USING (dt) LEFT JOIN pays USING (dt) WHERE d.dt IS NOT NULL
 """
+
+ACTIVE_TOTALS_SQL = f"""
+WITH r AS (SELECT * FROM ({ACTIVE_DEVICE_COUNTS_SQL}) WHERE dt = DATE '2026-04-10')
+SELECT 'day' AS period, day_count AS total, is_weekend, is_monthend FROM r
+UNION ALL SELECT 'week', wk_count, is_weekend, is_monthend FROM r
+UNION ALL SELECT 'month', mn_count, is_weekend, is_monthend FROM r
+"""
+
+RETENTION_MATRIX_SQL = f"""
+SELECT create_date, max(new_mid_count) AS new_mid_count,
+       coalesce(max(retention_ratio) FILTER (WHERE retention_day = 1), 0) AS d1,
+       coalesce(max(retention_ratio) FILTER (WHERE retention_day = 2), 0) AS d2,
+       coalesce(max(retention_ratio) FILTER (WHERE retention_day = 3), 0) AS d3,
+       coalesce(max(retention_ratio) FILTER (WHERE retention_day = 4), 0) AS d4,
+       coalesce(max(retention_ratio) FILTER (WHERE retention_day = 5), 0) AS d5,
+       coalesce(max(retention_ratio) FILTER (WHERE retention_day = 6), 0) AS d6
+FROM ({RETENTION_RATES_SQL}) GROUP BY create_date
+"""

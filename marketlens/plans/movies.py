@@ -238,3 +238,10 @@ SELECT CAST(row_number() OVER (ORDER BY month DESC, praises / plays DESC, ugc_id
        plays, praises, praises / plays AS score
 FROM p ORDER BY rank LIMIT 200
 """
+
+UGC_RECOMMENDATION_DETAILS_SQL = f"""
+WITH s AS ({UGC_CONTENT_SIMILARITY_SQL})
+SELECT s.id, CAST(row_number() OVER (PARTITION BY s.id ORDER BY c.play DESC, s.other) AS INTEGER) AS pos, s.other,
+       c.author, c.name, c.play, c.praise
+FROM s JOIN ugc_content c ON c.id = s.other WHERE c.ugc_type = 3
+"""

@@ -304,3 +304,22 @@ WITH b AS (SELECT DISTINCT order_id, sku_id FROM {_DETAILS} WHERE sku_id IS NOT
 SELECT items, size, freq FROM (SELECT * FROM s1 UNION ALL SELECT * FROM s2), n
 WHERE freq >= greatest(1, ceil(0.001 * n.n))
 """
+
+ORDER_WIDE_KEYS_SQL = f"""
+SELECT d.detail_id, d.order_id, o.user_id, d.sku_price, d.sku_num, o.create_time, CAST(o.create_time AS DATE) AS dt,
+       CAST(hour(o.create_time) AS INTEGER) AS hr, d.tm_id, d.tm_name
+FROM (SELECT detail_id, order_id, order_price AS sku_price, sku_num, tm_id, tm_name FROM ({ORDER_DETAIL_ENRICHED_SQL})) d
+JOIN {_ORDERS} o USING (order_id)
+"""
+
+BUYER_BREAKDOWN_SQL = f"""
+WITH w AS (SELECT o.user_age_group, o.user_gender, d.order_price * d.sku_num AS amount
+           FROM ({ORDER_DETAIL_ENRICHED_SQL}) d JOIN ({ORDER_INFO_ENRICHED_SQL}) o USING (order_id)
+           WHERE o.create_date = DATE '2026-02-26' AND contains(lower(d.sku_name), '2l')),
+     f AS (SELECT 'age_group' AS facet, user_age_group AS value, sum(amount) AS amount FROM w GROUP BY 2
+           UNION ALL SELECT 'gender', user_gender, sum(amount) FROM w GROUP BY 2)
+SELECT facet, value, CAST(amount AS DECIMAL(18, 2)) AS amount,
+       CASE WHEN sum(amount) OVER (PARTITION BY facet) = 0 THEN NULL
+            ELSE CAST(100 * amount / sum(amount) OVER (PARTITION BY facet) AS DOUBLE) END AS percent
+FROM f
+"""

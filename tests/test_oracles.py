@@ -8,6 +8,11 @@ from marketlens.plans import feed, logs, metrics, movies, profiles, skew, wareho
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (warehouse.buyer_breakdown, warehouse.BUYER_BREAKDOWN_SQL),
+    (metrics.active_totals, metrics.ACTIVE_TOTALS_SQL),
+    (metrics.retention_matrix, metrics.RETENTION_MATRIX_SQL),
+    (logs.normalize_event_times, logs.NORMALIZE_EVENT_TIMES_SQL),
+    (movies.ugc_recommendation_details, movies.UGC_RECOMMENDATION_DETAILS_SQL),
     (logs.app_start_table, logs.APP_START_TABLE_SQL),
     (profiles.merge_user_profiles, profiles.MERGE_USER_PROFILES_SQL),
     (movies.load_movie_catalogue, movies.LOAD_MOVIE_CATALOGUE_SQL),
@@ -115,6 +120,33 @@ def test_derived_queries_match_reference_sql(spark, tables):
     assert_same(sets, con, warehouse.SKU_PAIRS_SQL)
 
 
+def test_wide_rows_and_candidates_match_reference_sql(spark, tables):
+    from marketlens.plans import models
+    root, con = tables
+    wide = warehouse.order_wide(spark, root).select("detail_id", "order_id", "user_id", "sku_price", "sku_num",
+                                                    "create_time", "dt", "hr", "tm_id", "tm_name")
+    assert_same(wide, con, warehouse.ORDER_WIDE_KEYS_SQL)
+    sims = movies.movie_content_similarity(spark, root)
+    cands = models.unseen_candidates(spark, root, sims)
+    con.register("sims", sims.toPandas())
+    assert_same(cands, con, """
+        WITH r AS (SELECT * FROM ratings), t AS (SELECT uid, mid FROM r QUALIFY row_number() OVER
+                   (PARTITION BY uid ORDER BY ts DESC, mid DESC) = 1),
+             c AS (SELECT t.uid, s.other AS mid, s.sim FROM t JOIN sims s ON s.mid = t.mid
+                   WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.uid = t.uid AND r.mid = s.other))
+        SELECT * FROM (SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY round(sim, 9) DESC, mid) AS INTEGER)
+                       AS rank, mid, sim FROM c) WHERE rank <= 20""")
+    scored = models.score_candidates(spark, root, sims)
+    con.register("cands", cands.toPandas())
+    assert_same(scored, con, """
+        WITH rec AS (SELECT uid, mid AS r_mid, score FROM (SELECT * FROM ratings QUALIFY row_number() OVER
+                     (PARTITION BY uid ORDER BY ts DESC, mid DESC) <= 20) WHERE score IS NOT NULL),
+             p AS (SELECT c.uid, c.mid, s.sim, rec.score FROM cands c JOIN rec USING (uid)
+                   JOIN sims s ON s.mid = c.mid AND s.other = rec.r_mid WHERE s.sim > 0.7)
+        SELECT uid, mid, avg(sim * score) + log10(greatest(1, count(*) FILTER (WHERE score > 3)))
+               - log10(greatest(1, count(*) FILTER (WHERE score <= 3))) AS value FROM p GROUP BY uid, mid""")
+
+
 def test_daily_active_keys_match_reference_sql(spark, tables):
     root, con = tables
     assert_same(logs.game_daily_actives(spark, root).select("game_name", "dt", "mid"), con,

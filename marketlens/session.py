@@ -50,15 +50,18 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="marketlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = "/" + root[len("file:"):].lstrip("/")
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
+    if ":" not in path.split("/", 1)[0]:
         os.makedirs(path, exist_ok=True)
     return path

@@ -102,8 +102,8 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
-    """Rows as delimited text part files, no quoting, nulls as empty fields."""
-    df.write.mode("overwrite").option("sep", sep).option("quote", "").option("escape", "").option(
+    """Rows as delimited text part files, no quoting, nulls as empty fields; an existing output is left alone."""
+    df.write.mode("errorifexists").option("sep", sep).option("quote", "").option("escape", "").option(
         "header", "false").csv(path)
 
 
@@ -111,7 +111,7 @@ def write_by_key_suffix(df: DataFrame, path: str, key: str, n: int = 5, bucket_c
     """Each row in output partition ``last digit of key mod n`` (a ``bucket=`` folder per value)."""
     digit = F.substring(F.col(key), -1, 1)
     out = df.withColumn(bucket_col, F.when(digit.rlike("^[0-9]$"), F.pmod(digit.cast("int"), F.lit(n))))
-    out.write.mode("overwrite").partitionBy(bucket_col).parquet(path)
+    out.write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
 
 
 def write_topics(df: DataFrame, path: str, topic_col: str, key_col: str | None = None) -> None:

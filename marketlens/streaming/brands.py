@@ -58,8 +58,7 @@ def start_brand_deltas(views_stream: DataFrame, topic: str, checkpoint: str):
          .where(F.col("brand").isNotNull()).select("uid", "brand", "event_time", "file_pos"))
     deltas = v.groupBy("uid").applyInPandasWithState(_deltas, DELTA_OUT, DELTA_STATE, "append",
                                                     GroupStateTimeout.NoTimeout)
-    writer = deltas.writeStream.outputMode("append").foreachBatch(lambda b, i: sinks.publish_batch(b, i, topic))
-    return sinks.run_available(writer, checkpoint)
+    return sinks.publish_stream(deltas, topic, checkpoint)
 
 
 def start_brand_trend(deltas_stream: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",

@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import warehouse as wh
-from marketlens.sources.files import _list_dirs
 from marketlens.streaming import sinks
 
 
 def _previous_snapshot(spark: SparkSession, snapshots: str, batch_id: int) -> DataFrame | None:
     done = []
-    for p in _list_dirs(spark, snapshots):
-        name = p.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id:
-            done.append((int(name.split("=", 1)[1]), p))
+    for path in sinks.committed_attempts(spark, snapshots):
+        b = int(path.rsplit("/batch_id=", 1)[1].split("/", 1)[0])
+        if b < batch_id:
+            done.append((b, path))
     if not done:
         return None
     return spark.read.parquet(max(done)[1])
@@ -40,8 +39,7 @@ def start_dimension_enrichment(changes_stream: DataFrame, base: str, checkpoint:
                 "seq", F.concat(F.lit("ods_"), F.col("dim_table")).alias("out_topic"),
                 F.when(F.col("deleted"), "delete").otherwise("update").alias("op"), "data"))
         snapshot = wh.current_dimensions(changes)
-        sinks.write_batch(snapshot, batch_id, snapshots)
-        current = spark.read.parquet(f"{snapshots}/batch_id={batch_id}")
+        current = spark.read.parquet(sinks.write_batch(snapshot, batch_id, snapshots))
         skus = wh.sku_dimension(current)
         lines = wh.detail_rows(routed).join(
             skus.select("sku_id", F.col("sku_name").alias("sku_name_then"), F.col("price").alias("price_then"),

@@ -1,13 +1,18 @@
 """File-backed topics and idempotent micro-batch sinks.
 
 A topic is a folder of Parquet files read with ``readStream`` (a Kafka topic
-where one is deployed). Micro-batch outputs are written under
-``<sink>/batch_id=<n>``: a retried batch overwrites its own folder, so a retry
-adds nothing, and readers fold the batches into the current state.
+where one is deployed), written by Spark's exactly-once file sink. Micro-batch
+outputs of ``foreachBatch`` steps are written under
+``<sink>/batch_id=<n>/attempt=<id>``; nothing is ever deleted, a retried batch
+adds a new attempt, and readers take the latest committed attempt of each
+batch, so a retry adds nothing, and fold the batches into the current state.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,22 +24,56 @@ def read_topic(spark: SparkSession, path: str, schema: StructType | str, files_p
             .option("latestFirst", "false").parquet(path))
 
 
-def write_batch(df: DataFrame, batch_id: int, sink: str) -> None:
-    """Store one micro-batch's rows under its batch id, replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
+def write_batch(df: DataFrame, batch_id: int, sink: str) -> str:
+    """Store one micro-batch's rows under its batch id, in a folder of its own for this attempt.
 
-def publish_batch(df: DataFrame, batch_id: int, topic: str) -> None:
-    """Append one micro-batch to a file-backed topic as a single file under its batch id.
-
-    One file per batch keeps the topic's order: a downstream stream reading one
-    file per trigger sees the batches in the order they were published.
+    Nothing is deleted: a retried batch writes a new attempt folder and
+    readers take, per batch, the latest attempt whose commit finished.
     """
-    df.coalesce(1).write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{sink}/batch_id={batch_id}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def committed_attempts(spark: SparkSession, sink: str) -> list[str]:
+    """For each batch id under ``sink``, the folder of its latest committed attempt."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(sink)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen = []
+    if not fs.exists(root):
+        return chosen
+    for b in fs.listStatus(root):
+        if not (b.isDirectory() and b.getPath().getName().startswith("batch_id=")):
+            continue
+        done = sorted(a.getPath().toString() for a in fs.listStatus(b.getPath())
+                      if a.isDirectory() and a.getPath().getName().startswith("attempt=")
+                      and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if done:
+            chosen.append(done[-1])
+    return chosen
 
 
 def read_batches(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.option("basePath", sink).parquet(f"{sink}/batch_id=*")
+    """The rows of every micro-batch (latest committed attempt each), with ``batch_id``."""
+    paths = committed_attempts(spark, sink)
+    if not paths:
+        raise FileNotFoundError(f"no committed micro-batch under {sink}")
+    return spark.read.option("basePath", sink).parquet(*paths).drop("attempt")
+
+
+def publish_stream(df: DataFrame, topic: str, checkpoint: str, partition_by: list[str] | None = None):
+    """Publish a stream to a file-backed topic with Spark's exactly-once file sink.
+
+    Each micro-batch becomes one file (per partition value), committed in the
+    topic's log, so a downstream stream reading one file per trigger sees the
+    batches in order and a retried batch is never read twice.
+    """
+    w = df.repartition(1).writeStream.outputMode("append").format("parquet").option("path", topic)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    return run_available(w, checkpoint)
 
 
 def fold_latest(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

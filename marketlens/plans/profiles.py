@@ -78,8 +78,10 @@ def user_keywords(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, root: str) -> DataFrame:
+    """Postings per word; the per-file term counts are written once as an intermediate table."""
+    checkpoint_root(spark)
     docs = read_table(spark, root, "documents")
-    return textstats.inverted_index(textstats.term_file_counts(docs, "text", "source"))
+    return textstats.inverted_index(textstats.term_file_counts(docs, "text", "source").checkpoint(eager=True))
 
 
 def brand_preferences(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.session import checkpoint_root
+
 CORRUPT = "_corrupt_record"
 
 
@@ -174,3 +176,66 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+# ---------------------------------------------------------------- keyed and partitioned outputs
+
+def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> DataFrame:
+    """Append only rows whose key is not stored at ``path`` yet, so a rerun over the same rows adds none.
+
+    Returns the rows appended. The stored keys are read with a left anti-join,
+    a shuffle on the key rather than a lookup per row.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    fresh = df.dropDuplicates(keys)
+    if _exists(spark, path):
+        fresh = fresh.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
+    fresh = fresh.checkpoint(eager=True)
+    w = fresh.write.mode("append")
+    (w.partitionBy(*partition_by) if partition_by else w).parquet(path)
+    return fresh
+
+
+def write_ingested_logs(tagged: DataFrame, valid_root: str, quarantine: str) -> None:
+    """Valid log lines into one folder per topic; rejected lines with their reason into a quarantine folder.
+
+    Both are keyed by ``line_id``, so rerunning over the same lines adds nothing.
+    """
+    append_new(tagged.where(F.col("topic").isNotNull()).select("line_id", "line", "topic"), valid_root,
+               ["line_id"], ["topic"])
+    append_new(tagged.where(F.col("topic").isNull()).select("line_id", "line", "reject_reason"), quarantine,
+               ["line_id"])
+
+
+def write_event_tables(events: DataFrame, root: str) -> None:
+    """One table per event name, partitioned by the UTC date of the server time."""
+    out = events.withColumn("dt", F.to_date("server_time"))
+    append_new(out, root, ["line_id", "event_index"], ["event_name", "dt"])
+
+
+def index_by_day(docs: DataFrame, root: str, id_col: str, day_col: str, version_col: str) -> None:
+    """Index documents by id into one partition per day; a later version of an id supersedes it.
+
+    Versions are appended, never rewritten; ``read_day_index`` folds them.
+    """
+    docs.write.mode("append").partitionBy(day_col).parquet(root)
+
+
+def read_day_index(spark: SparkSession, root: str, id_col: str, day_col: str, version_col: str) -> DataFrame:
+    """The latest version of each (day, id) document."""
+    docs = spark.read.parquet(root)
+    cols = [c for c in docs.columns if c not in (id_col, day_col)]
+    latest = docs.groupBy(day_col, id_col).agg(F.max_by(F.struct(*cols), F.col(version_col)).alias("d"))
+    return latest.select(day_col, id_col, "d.*")
+
+
+def load_ratings_collection(ratings: DataFrame, movies: DataFrame, root: str) -> tuple[str, str]:
+    """Ratings of known movies with a score into a new collection version; the rest set aside with a reason."""
+    known = movies.select("mid").distinct()
+    tagged = ratings.join(known.withColumn("_known", F.lit(True)), "mid", "left")
+    reason = F.when(F.col("score").isNull(), "score is null").when(F.col("_known").isNull(), "unknown movie")
+    tagged = tagged.withColumn("reason", reason).drop("_known")
+    good = replace_collection(tagged.where(F.col("reason").isNull()).drop("reason"), root, "ratings")
+    bad = replace_collection(tagged.where(F.col("reason").isNotNull()), root, "ratings_rejected")
+    return good, bad

@@ -102,3 +102,30 @@ def test_per_batch_word_counts_add_up(spark, tmp_path):
     assert b.select("batch_id").distinct().count() == 3
     assert {r.word: r.n for r in b.groupBy("word").agg(F.sum("n").alias("n")).collect()} == {"a": 2, "b": 2, "c": 1}
     assert os.path.isdir(sink)
+
+
+def test_reruns_add_nothing_and_day_index_keeps_latest(spark, tmp_path):
+    from marketlens.operators import logs
+    lines = spark.createDataFrame([(1, '{"en":"start"}'), (2, "bad line"), (3, "1767230551319|{}")],
+                                  "line_id long, line string")
+    tagged = logs.ingest_app_logs(lines)
+    valid, quarantine = str(tmp_path / "valid"), str(tmp_path / "quarantine")
+    files.write_ingested_logs(tagged, valid, quarantine)
+    files.write_ingested_logs(tagged, valid, quarantine)
+    assert spark.read.parquet(valid).count() == 2 and spark.read.parquet(quarantine).count() == 1
+    assert {r.topic for r in spark.read.parquet(valid).collect()} == {"topic_start", "topic_event"}
+    docs = spark.createDataFrame([(1, dt.date(2026, 1, 1), 1, "a"), (1, dt.date(2026, 1, 1), 2, "b"),
+                                  (2, dt.date(2026, 1, 2), 1, "c")], "id long, day date, v long, body string")
+    root = str(tmp_path / "index")
+    files.index_by_day(docs, root, "id", "day", "v")
+    got = sorted((r.id, r.body) for r in files.read_day_index(spark, root, "id", "day", "v").collect())
+    assert got == [(1, "b"), (2, "c")]
+
+
+def test_ratings_collection_sets_aside_bad_rows(spark, tmp_path):
+    ratings = spark.createDataFrame([(1, 10, 4.0, 1), (1, 11, None, 2), (2, 99, 3.0, 3)],
+                                    "uid long, mid long, score double, ts long")
+    movies = spark.createDataFrame([(10,), (11,)], "mid long")
+    good, bad = files.load_ratings_collection(ratings, movies, str(tmp_path))
+    assert spark.read.parquet(good).count() == 1
+    assert sorted(r.reason for r in spark.read.parquet(bad).collect()) == ["score is null", "unknown movie"]

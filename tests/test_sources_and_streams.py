@@ -129,3 +129,20 @@ def test_ratings_collection_sets_aside_bad_rows(spark, tmp_path):
     good, bad = files.load_ratings_collection(ratings, movies, str(tmp_path))
     assert spark.read.parquet(good).count() == 1
     assert sorted(r.reason for r in spark.read.parquet(bad).collect()) == ["score is null", "unknown movie"]
+
+
+def test_predicate_reaches_the_scan(spark, small):
+    df = files.scan_with_predicate(spark, os.path.join(small, "registrations.parquet"), ["uid", "name"],
+                                   F.col("uid") == "u0000000001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(uid), EqualTo(uid,u0000000001)]" in plan
+    assert "ReadSchema: struct<uid:string,name:string>" in plan
+
+
+def test_event_table_has_payload_columns(spark):
+    from marketlens.operators import logs
+    # a made-up event line
+    line = '1767230551319|{"cm":{"mid":"m1"},"et":[{"ett":"1","en":"display","kv":{"goodsid":"8","place":"2"}}]}'
+    tagged = logs.ingest_app_logs(spark.createDataFrame([(1, line)], "line_id long, line string"))
+    t = logs.event_table(logs.app_event_rows(tagged), "display", ["goodsid", "place", "category"]).first()
+    assert (t.goodsid, t.place, t.category) == ("8", "2", None)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.ranking import group_positions
+
 
 def follow_graph(actions: DataFrame) -> DataFrame:
     """Current edges: for each (follower, author) pair the latest follow/unfollow decides."""
@@ -50,7 +52,11 @@ def read_feed(inboxes: DataFrame, actions: DataFrame, readers: DataFrame | None
 
 
 def posts_by_author(actions: DataFrame, authors: DataFrame) -> DataFrame:
-    """All posts of the listed authors (matched by equality), oldest first."""
+    """All posts of the listed authors (matched by equality), oldest first.
+
+    Positions are computed with ``group_positions``, so a prolific author's
+    posts are numbered across many tasks instead of sorted in one.
+    """
     p = posts(actions).join(authors.select("author").distinct(), "author", "left_semi")
-    w = Window.partitionBy("author").orderBy(F.col("ts").asc(), F.col("post_seq").asc())
-    return p.select("author", F.row_number().over(w).cast("int").alias("pos"), "post_seq", "ts", "content")
+    numbered = group_positions(p, ["author"], [F.col("ts").asc(), F.col("post_seq").asc()])
+    return numbered.select("author", "pos", "post_seq", "ts", "content")

@@ -1,0 +1,51 @@
+"""Row numbers within groups that may be very large.
+
+``row_number()`` over a window sorts each group in one task. Here the rows
+are range-partitioned on the full sort key instead, so a group holding a
+large share of the rows spans many partitions; each partition numbers its
+rows per group locally (one pass over an already sorted partition), and the
+counts of earlier partitions are added as offsets. Only one small table (a
+count per partition and group) is aggregated.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def _local_numbers(group_cols: list[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: dict = {}
+        for pdf in batches:
+            keys = list(zip(*[pdf[c] for c in group_cols])) if pdf.size else []
+            local = []
+            for k in keys:
+                seen[k] = seen.get(k, 0) + 1
+                local.append(seen[k])
+            yield pdf.assign(_local=pd.Series(local, index=pdf.index, dtype="int64"))
+    return run
+
+
+def group_positions(df: DataFrame, group_cols: list[str], order: list[Column], partitions: int | None = None,
+                    name: str = "pos") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its group under ``order``.
+
+    ``order`` must make rows unique within a group. Equal to
+    ``row_number().over(Window.partitionBy(group_cols).orderBy(order))``.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order)
+              .sortWithinPartitions(*[F.col(c) for c in group_cols], *order)
+              .withColumn("_pid", F.spark_partition_id()))
+    schema = StructType(list(ranged.schema.fields) + [StructField("_local", LongType())])
+    numbered = ranged.mapInPandas(_local_numbers(group_cols), schema)
+    counts = numbered.groupBy("_pid", *group_cols).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    out = numbered.join(offsets, ["_pid", *group_cols])
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One raw table. Days and hours are defined in UTC, so the session time zone is pinned to UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

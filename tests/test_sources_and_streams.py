@@ -146,3 +146,25 @@ def test_event_table_has_payload_columns(spark):
     tagged = logs.ingest_app_logs(spark.createDataFrame([(1, line)], "line_id long, line string"))
     t = logs.event_table(logs.app_event_rows(tagged), "display", ["goodsid", "place", "category"]).first()
     assert (t.goodsid, t.place, t.category) == ("8", "2", None)
+
+
+def test_running_word_count_resumes_after_a_stop(spark, tmp_path):
+    from marketlens.operators import textstats
+    first = spark.createDataFrame([(1, "a b"), (2, "b c")], "id long, key_word string")
+    second = spark.createDataFrame([(3, "a"), (2, "b c"), (4, None)], "id long, key_word string")  # id 2 repeated
+    src, sink, cp = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "cp")
+    _files_one_row_each(spark, first, src)
+    windows.start_running_word_count(sinks.read_topic(spark, src, first.schema), sink, cp)
+    _files_one_row_each(spark, second, src)
+    windows.start_running_word_count(sinks.read_topic(spark, src, first.schema), sink, cp)
+    got = {r.word: r.n for r in windows.read_running_word_count(spark, sink).collect()}
+    want = {r.word: r.n for r in textstats.word_count(first.unionByName(second).dropDuplicates(["id"]), "key_word").collect()}
+    assert got == want == {"a": 2, "b": 2, "c": 1}
+
+
+def test_a_retried_batch_replaces_its_rows(spark, tmp_path):
+    sink = str(tmp_path / "totals")
+    sinks.write_batch(spark.createDataFrame([(1, 5)], "k long, v long"), 0, sink)
+    sinks.write_batch(spark.createDataFrame([(1, 7)], "k long, v long"), 1, sink)
+    sinks.write_batch(spark.createDataFrame([(1, 7)], "k long, v long"), 1, sink)  # the retry of batch 1
+    assert sorted((r.batch_id, r.v) for r in sinks.read_batches(spark, sink).collect()) == [(0, 5), (1, 7)]

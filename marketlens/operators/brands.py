@@ -70,4 +70,5 @@ def brand_switch_deltas(views: DataFrame, mode: str = "net", bucket_ms: int = 3_
     else:
         raise ValueError(f"unknown mode {mode!r}")
     out = x.select("uid", "view_no", F.timestamp_millis("event_time").alias("ts"), F.explode(em).alias("e"))
-    return out.select("uid", "view_no", "ts", F.col("e.brand").alias("brand"), F.col("e.delta").cast("int").alias("delta"))
+    return out.select("uid", "view_no", "ts", F.col("e.brand").alias("brand"),
+                      F.col("e.delta").cast("int").alias("delta"))

@@ -34,9 +34,11 @@ def active_device_counts(activity: DataFrame) -> DataFrame:
     day = activity.groupBy("dt").agg(F.count("*").alias("day_count"))
     wk = _first_in_period(activity, F.date_trunc("week", F.col("dt")).cast("date")).withColumnRenamed("n", "wk_new")
     mn = _first_in_period(activity, F.trunc(F.col("dt"), "month")).withColumnRenamed("n", "mn_new")
-    x = cal.join(day, "dt", "left").join(wk, "dt", "left").join(mn, "dt", "left").fillna(0, ["day_count", "wk_new", "mn_new"])
-    week_w = Window.partitionBy(F.date_trunc("week", F.col("dt"))).orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
-    month_w = Window.partitionBy(F.trunc(F.col("dt"), "month")).orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
+    x = (cal.join(day, "dt", "left").join(wk, "dt", "left").join(mn, "dt", "left")
+         .fillna(0, ["day_count", "wk_new", "mn_new"]))
+    to_date = (Window.unboundedPreceding, 0)
+    week_w = Window.partitionBy(F.date_trunc("week", F.col("dt"))).orderBy("dt").rowsBetween(*to_date)
+    month_w = Window.partitionBy(F.trunc(F.col("dt"), "month")).orderBy("dt").rowsBetween(*to_date)
     return x.select(
         "dt",
         F.col("day_count").cast("bigint").alias("day_count"),

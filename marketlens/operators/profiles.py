@@ -84,7 +84,8 @@ def sum_with_rejects(df: DataFrame, col: str) -> DataFrame:
     """
     x = df.where(F.col(col).isNotNull()).select(F.col(col).alias("t"))
     good = F.col("t").rlike(r"^-?[0-9]+$")
-    total = x.where(good).agg(F.coalesce(F.sum(F.col("t").cast("decimal(38,0)")), F.lit(0)).cast("bigint").alias("total"))
+    summed = F.coalesce(F.sum(F.col("t").cast("decimal(38,0)")), F.lit(0))
+    total = x.where(good).agg(summed.cast("bigint").alias("total"))
     rejects = (x.where(~good).groupBy("t").agg(F.lit(1).alias("_"))
                .agg(F.sort_array(F.collect_list("t")).alias("rejects")))
     both = total.unionByName(rejects, allowMissingColumns=True)

@@ -18,13 +18,15 @@ def partition_load(df: DataFrame, key: Column, counts: list[int] = (12, 17, 5))
     grouped pre-aggregation on (n, bucket, key), not a per-bucket set.
     """
     ns = F.array(*[F.lit(int(n)) for n in counts])
-    x = df.select(key.alias("k"), F.explode(ns).alias("n")).withColumn("bucket", F.pmod(F.col("k"), F.col("n")).cast("int"))
+    x = (df.select(key.alias("k"), F.explode(ns).alias("n"))
+         .withColumn("bucket", F.pmod(F.col("k"), F.col("n")).cast("int")))
     per_key = x.groupBy("n", "bucket", "k").agg(F.count("*").alias("rows"))
     load = per_key.groupBy("n", "bucket").agg(F.sum("rows").alias("rows"), F.count("k").alias("keys"))
     spark = df.sparkSession
     grid = spark.createDataFrame([(int(n), b) for n in counts for b in range(int(n))], "n int, bucket int")
     return (grid.join(load, ["n", "bucket"], "left").fillna(0, ["rows", "keys"])
-            .select("n", "bucket", F.col("rows").cast("bigint").alias("rows"), F.col("keys").cast("bigint").alias("keys")))
+            .select("n", "bucket", F.col("rows").cast("bigint").alias("rows"),
+                    F.col("keys").cast("bigint").alias("keys")))
 
 
 def salt_of(id_col: Column, salts: int) -> Column:
@@ -55,7 +57,8 @@ def drop_hot_keys(df: DataFrame, key: str, n: int = 1) -> DataFrame:
     return df.join(F.broadcast(heaviest_keys(df, key, n)), key, "left_anti")
 
 
-def hot_key_join(left: DataFrame, right: DataFrame, on: str, id_col: str, hot: DataFrame, copies: int = 10) -> DataFrame:
+def hot_key_join(left: DataFrame, right: DataFrame, on: str, id_col: str, hot: DataFrame,
+                 copies: int = 10) -> DataFrame:
     """Inner join where the hot keys are spread over ``copies`` salts and the rest join plainly.
 
     ``hot`` holds the hot keys (a bounded list, broadcast). The right side must

@@ -143,7 +143,8 @@ def user_dimension(current: DataFrame, as_of: str = "2026-04-10") -> DataFrame:
 ORDER_FIELDS = ("id string, user_id string, province_id string, order_status string, create_time string, "
                 "operate_time string, final_total_amount string, benefit_reduce_amount string, "
                 "original_total_amount string, feight_fee string")
-DETAIL_FIELDS = "id string, order_id string, sku_id string, sku_name string, order_price string, sku_num string, create_time string"
+DETAIL_FIELDS = ("id string, order_id string, sku_id string, sku_name string, order_price string, sku_num string, "
+                 "create_time string")
 
 
 def _first_insert(routed: DataFrame, topic: str, fields: str) -> DataFrame:
@@ -153,7 +154,8 @@ def _first_insert(routed: DataFrame, topic: str, fields: str) -> DataFrame:
             .withColumn("_id", F.col("d.id").try_cast("bigint"))
             .where(F.col("_id").isNotNull()))
     first = rows.groupBy("_id").agg(F.min_by(F.struct("seq", "change_time", "d"), "seq").alias("v"))
-    return first.select(F.col("v.seq").alias("seq"), F.col("v.change_time").alias("change_time"), F.col("v.d").alias("d"))
+    return first.select(F.col("v.seq").alias("seq"), F.col("v.change_time").alias("change_time"),
+                        F.col("v.d").alias("d"))
 
 
 def order_rows(routed: DataFrame) -> DataFrame:

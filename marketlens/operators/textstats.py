@@ -10,20 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import tokens, words
+from marketlens.functions.text import TOKEN_PATTERN
 
 
 def word_count(df: DataFrame, col: str, split: Column | None = None) -> DataFrame:
-    """Occurrences of each word; words are white-space separated and case-sensitive."""
-    w = split if split is not None else words(F.col(col))
-    return df.where(F.col(col).isNotNull()).select(F.explode(w).alias("word")).groupBy("word").agg(
-        F.count("*").alias("n"))
+    """Occurrences of each word; words are white-space separated and case-sensitive.
+
+    Empty pieces are dropped after the explode, as a plain predicate that stays
+    in generated code.
+    """
+    w = split if split is not None else F.split(F.col(col), r"\s+")
+    return (df.where(F.col(col).isNotNull()).select(F.explode(w).alias("word")).where(F.col("word") != "")
+            .groupBy("word").agg(F.count("*").alias("n")))
 
 
 def term_file_counts(df: DataFrame, text_col: str, file_col: str) -> DataFrame:
     """Occurrences of each word in each file."""
     return (df.where(F.col(text_col).isNotNull())
-            .select(F.col(file_col).alias("file"), F.explode(words(F.col(text_col))).alias("word"))
+            .select(F.col(file_col).alias("file"), F.explode(F.split(F.col(text_col), r"\s+")).alias("word"))
+            .where(F.col("word") != "")
             .groupBy("word", "file").agg(F.count("*").alias("n")))
 
 
@@ -39,13 +44,16 @@ def inverted_index(counts: DataFrame) -> DataFrame:
                     lambda p: F.struct(p["file"].alias("file"), p["n"].alias("n"))).alias("postings"))
 
 
-def user_term_frequencies(searches: DataFrame, text_col: str = "key_word", tokenizer=tokens) -> DataFrame:
+def user_term_frequencies(searches: DataFrame, text_col: str = "key_word", tokenizer=None) -> DataFrame:
     """Each user's term counts and each term's share of the user's tokens.
 
-    ``tokenizer`` maps a text column to an array of terms.
+    ``tokenizer`` maps a text column to an array of terms; by default terms are
+    runs of Unicode letters and digits, lower-cased after the explode.
     """
-    toks = (searches.where(F.col(text_col).isNotNull())
-            .select("uid", F.explode(tokenizer(F.col(text_col))).alias("term")))
+    split = tokenizer(F.col(text_col)) if tokenizer is not None else F.regexp_extract_all(
+        F.col(text_col), F.lit(TOKEN_PATTERN), 0)
+    raw = searches.where(F.col(text_col).isNotNull()).select("uid", F.explode(split).alias("term"))
+    toks = raw if tokenizer is not None else raw.select("uid", F.lower("term").alias("term"))
     counts = toks.groupBy("uid", "term").agg(F.count("*").alias("n"))
     totals = counts.groupBy("uid").agg(F.sum("n").alias("_total"))
     return counts.join(totals, "uid").select("uid", "term", "n", (F.col("n") / F.col("_total")).alias("tf"))

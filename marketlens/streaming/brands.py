@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.streaming import sinks
 
-DELTA_OUT = "uid string, brand string, delta int, event_time long"
+DELTA_OUT = "uid string, brand string, delta int, event_time long, file_pos long"
 DELTA_STATE = "counts string"
 
 
@@ -36,13 +36,13 @@ def _deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         counts[r.brand] = counts.get(r.brand, 0) + 1
         new = _favourite(counts)
         if fav is None:
-            out.append((r.uid, new, 1, int(r.event_time)))
+            out.append((r.uid, new, 1, int(r.event_time), int(r.file_pos)))
         elif new != fav:
-            out.append((r.uid, fav, -1, int(r.event_time)))
-            out.append((r.uid, new, 1, int(r.event_time)))
+            out.append((r.uid, fav, -1, int(r.event_time), int(r.file_pos)))
+            out.append((r.uid, new, 1, int(r.event_time), int(r.file_pos)))
         fav = new
     state.update((json.dumps(counts),))
-    yield pd.DataFrame(out, columns=["uid", "brand", "delta", "event_time"])
+    yield pd.DataFrame(out, columns=["uid", "brand", "delta", "event_time", "file_pos"])
 
 
 def start_brand_deltas(views_stream: DataFrame, topic: str, checkpoint: str):
@@ -58,12 +58,14 @@ def start_brand_deltas(views_stream: DataFrame, topic: str, checkpoint: str):
          .where(F.col("brand").isNotNull()).select("uid", "brand", "event_time", "file_pos"))
     deltas = v.groupBy("uid").applyInPandasWithState(_deltas, DELTA_OUT, DELTA_STATE, "append",
                                                     GroupStateTimeout.NoTimeout)
-    return sinks.publish_stream(deltas, topic, checkpoint)
+    writer = deltas.writeStream.outputMode("append").foreachBatch(lambda b, i: sinks.publish_batch(b, i, topic))
+    return sinks.run_available(writer, checkpoint)
 
 
 def start_brand_trend(deltas_stream: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
                       slide: str = "1 minute"):
     trend = (deltas_stream.withColumn("ts", F.timestamp_millis("event_time")).withWatermark("ts", "5 seconds")
+             .dropDuplicatesWithinWatermark(["uid", "file_pos", "brand", "delta"])
              .groupBy(F.window("ts", size, slide).alias("w"), "brand").agg(F.sum("delta").alias("delta_sum"))
              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "brand",
                      F.col("delta_sum").cast("bigint").alias("delta_sum")))

@@ -63,6 +63,19 @@ def read_batches(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.option("basePath", sink).parquet(*paths).drop("attempt")
 
 
+def publish_batch(df: DataFrame, batch_id: int, topic: str) -> str:
+    """Publish one micro-batch from ``foreachBatch`` to a file-backed topic as a single file.
+
+    One file per batch keeps the topic's order for a reader taking one file per
+    trigger. Nothing is deleted: a retried batch adds a second attempt file,
+    so consumers drop repeated rows by the rows' own key.
+    """
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{topic}/batch_id={batch_id}/attempt={attempt}"
+    df.coalesce(1).write.mode("errorifexists").parquet(path)
+    return path
+
+
 def publish_stream(df: DataFrame, topic: str, checkpoint: str, partition_by: list[str] | None = None):
     """Publish a stream to a file-backed topic with Spark's exactly-once file sink.
 

@@ -16,7 +16,8 @@ def test_app_log_validation_and_routing(spark):
     rows = [
         (1, '  {"en":"start","mid":"m1"}\t'),          # start log, trimmed
         (2, "1767230551319|" + body),                  # valid event
-        (3, "1767230551319|" + body.replace("m1", "start")),  # contains 'start', so it is treated as a start log, which is not braced
+        # contains 'start', so it is treated as a start log, which is not braced
+        (3, "1767230551319|" + body.replace("m1", "start")),
         (4, "176723055131|" + body),                   # 12 digits
         (5, "1767230551319|{\"a\":\"x|y\"}"),          # '|' inside the JSON: three parts
         (6, "1767230551319|" + body + "||"),           # trailing empty parts are dropped

@@ -176,3 +176,12 @@ def test_group_positions_equal_row_numbers(spark):
     got = sorted(group_positions(df, ["g"], order, partitions=7).select("g", "id", "pos").collect())
     want = sorted(df.select("g", "id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("pos")).collect())
     assert got == want
+
+
+def test_feed_for_chosen_readers_only(spark):
+    schema = "seq long, uid string, action string, target string, content string, ts long"
+    a = spark.createDataFrame([(1, "A", "publish", None, "a1", 1), (2, "R", "follow", "A", None, 2),
+                               (3, "S", "follow", "A", None, 3), (4, "S", "follow", "A", None, 4)], schema)
+    readers = spark.createDataFrame([("S",)], "reader string")
+    got = [(r.reader, r.pos, r.content) for r in feed.read_feed(feed.build_inboxes(a), a, readers).collect()]
+    assert got == [("S", 1, "a1")]

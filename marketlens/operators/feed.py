@@ -43,12 +43,16 @@ def build_inboxes(actions: DataFrame, keep: int = 2) -> DataFrame:
 
 
 def read_feed(inboxes: DataFrame, actions: DataFrame, readers: DataFrame | None = None) -> DataFrame:
-    """Inbox entries resolved to content, by author ascending then newest first."""
+    """Inbox entries resolved to content, by author ascending then newest first.
+
+    Positions are numbered across partitions, so a reader following a very
+    large number of authors is not sorted in one task.
+    """
     ib = inboxes if readers is None else inboxes.join(readers.select("reader").distinct(), "reader", "left_semi")
     content = posts(actions).select("post_seq", "content")
-    w = Window.partitionBy("reader").orderBy(F.col("author").asc(), F.col("ts").desc(), F.col("post_seq").desc())
-    return ib.join(content, "post_seq").select(
-        "reader", F.row_number().over(w).cast("int").alias("pos"), "author", "post_seq", "content")
+    entries = ib.join(content, "post_seq")
+    order = [F.col("author").asc(), F.col("ts").desc(), F.col("post_seq").desc()]
+    return group_positions(entries, ["reader"], order).select("reader", "pos", "author", "post_seq", "content")
 
 
 def posts_by_author(actions: DataFrame, authors: DataFrame) -> DataFrame:

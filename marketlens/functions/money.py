@@ -26,8 +26,11 @@ def share_cents(total_c: Column, part_c: Column, whole_c: Column) -> Column:
     """round(total * part / whole) to a whole cent, half away from zero.
 
     Null when ``whole`` is zero. The product is formed in decimal(38,0), which
-    holds cents times cents without overflow.
+    holds cents times cents without overflow. The remainder of the whole-number
+    division decides on rounding up, so no quotient is rounded twice.
     """
-    num = total_c.cast("decimal(38,0)") * part_c.cast("decimal(38,0)")
-    q = F.try_divide(num.cast("decimal(38,0)"), whole_c.cast("decimal(38,0)"))
-    return F.round(q, 0).cast(CENTS)
+    whole = F.nullif(whole_c.cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    num = (total_c.cast("decimal(38,0)") * part_c.cast("decimal(38,0)")).cast("decimal(38,0)")
+    rest = num % whole
+    up = F.when(2 * F.abs(rest) >= F.abs(whole), F.signum(num) * F.signum(whole)).otherwise(0)
+    return ((num - rest) / whole).cast(CENTS) + up.cast(CENTS)

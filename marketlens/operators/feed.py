@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import group_positions
 
 
 def follow_graph(actions: DataFrame) -> DataFrame:
@@ -45,22 +44,27 @@ def build_inboxes(actions: DataFrame, keep: int = 2) -> DataFrame:
 def read_feed(inboxes: DataFrame, actions: DataFrame, readers: DataFrame | None = None) -> DataFrame:
     """Inbox entries resolved to content, by author ascending then newest first.
 
-    Positions are numbered across partitions, so a reader following a very
-    large number of authors is not sorted in one task.
+    An inbox holds a few posts of each followed author, so one reader's
+    entries fit a window.
     """
     ib = inboxes if readers is None else inboxes.join(readers.select("reader").distinct(), "reader", "left_semi")
     content = posts(actions).select("post_seq", "content")
     entries = ib.join(content, "post_seq")
-    order = [F.col("author").asc(), F.col("ts").desc(), F.col("post_seq").desc()]
-    return group_positions(entries, ["reader"], order).select("reader", "pos", "author", "post_seq", "content")
+    w = Window.partitionBy("reader").orderBy("author", F.col("ts").desc(), F.col("post_seq").desc())
+    return entries.select("reader", F.row_number().over(w).alias("pos"), "author", "post_seq", "content")
 
 
-def posts_by_author(actions: DataFrame, authors: DataFrame) -> DataFrame:
+def posts_by_author(actions: DataFrame, authors: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
     """All posts of the listed authors (matched by equality), oldest first.
 
-    Positions are computed with ``group_positions``, so a prolific author's
-    posts are numbered across many tasks instead of sorted in one.
+    Posts are numbered within time buckets, and the counts of an author's
+    earlier buckets are added, so a prolific author is spread over many tasks.
     """
     p = posts(actions).join(authors.select("author").distinct(), "author", "left_semi")
-    numbered = group_positions(p, ["author"], [F.col("ts").asc(), F.col("post_seq").asc()])
-    return numbered.select("author", "pos", "post_seq", "ts", "content")
+    p = p.withColumn("bucket", F.floor(F.col("ts") / bucket_ms))
+    earlier = Window.partitionBy("author").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = p.groupBy("author", "bucket").agg(F.count("*").alias("n")).select(
+        "author", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("author", "bucket").orderBy("ts", "post_seq")
+    numbered = p.withColumn("at", F.row_number().over(within)).join(before, ["author", "bucket"])
+    return numbered.select("author", (F.col("before") + F.col("at")).cast("int").alias("pos"), "post_seq", "ts", "content")

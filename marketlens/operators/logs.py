@@ -194,21 +194,6 @@ BUY_KIND_PRICES = {
     "19": 30, "20": 20, "21": 10, "22": 20, "23": 50, "24": 100, "25": 1, "26": 10, "27": 50,
 }
 
-# Product name of each buy kind; 106 is the free diamonds for watching an ad.
-BUY_KIND_LABELS = {
-    "0": "remove ads $2.99", "1": "100 diamonds $0.99", "2": "300 diamonds $2.99", "3": "580 diamonds $4.99",
-    "4": "1250 diamonds $9.99", "5": "3900 diamonds $29.99", "6": "6750 diamonds $49.99",
-    "7": "15500 diamonds $99.99", "8": "first-purchase pack $9.99", "9": "extraordinary pack $49.99",
-    "10": "limited-time pack $7.99", "11": "legend pack $99.99", "12": "starter pack $2.99",
-    "13": "remove-ads bundle $9.99", "14": "super pack $29.99", "15": "daily pack $9.99",
-    "16": "piggy bank level 1 $2.99", "17": "piggy bank level 2 $9.99", "18": "piggy bank level 3 $19.99",
-    "19": "piggy bank level 4 $29.99", "20": "supreme pack $19.99", "21": "surprise pack $9.99",
-    "22": "value pack $19.99", "23": "mega deal pack $49.99", "24": "champion pack $99.99",
-    "25": "reindeer pack $0.99", "26": "christmas tree pack $9.99", "27": "christmas pack $49.99",
-    "106": "diamonds for watching an ad",
-}
-
-
 def _lookup(key: Column, table: dict, default) -> Column:
     m = F.create_map(*[x for k, v in table.items() for x in (F.lit(k), F.lit(v))])
     return F.coalesce(m[key], F.lit(default))
@@ -223,14 +208,15 @@ def game_purchases(records: DataFrame) -> DataFrame:
     p = parse_game_records(records)
     first = F.get(F.col("r.events"), 0)
     kind = first["kv"]["buyKind"]
+    price = _lookup(kind, BUY_KIND_PRICES, 0).cast("int")
     ts = F.timestamp_millis(F.col("r.ts"))
     return p.where(first["en"] == "diamondShop").select(
         "kafka_partition", "kafka_offset",
         F.col("r.common.mid").alias("mid"), F.col("r.common.uid").alias("uid"),
         F.col("r.common.game_name").alias("game_name"),
         kind.alias("buy_kind"),
-        _lookup(kind, BUY_KIND_PRICES, 0).cast("int").alias("price"),
-        _lookup(kind, BUY_KIND_LABELS, "").alias("label"),
+        price.alias("price"),
+        F.when(price > 0, F.format_string("diamond shop item %s for $%d", kind, price)).otherwise("not for sale").alias("label"),
         ts.alias("ts"), F.to_date(ts).alias("dt"))
 
 

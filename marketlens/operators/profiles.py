@@ -99,9 +99,9 @@ def merge_profiles(regs: DataFrame, keywords: DataFrame, brands: DataFrame) -> D
     The three sources are stacked (union by name) and folded with one grouped
     aggregate, so there is one shuffle by uid and no outer joins. Each
     registration column takes the value of the latest registration where it is
-    not null.
+    not null; an age is converted only then, so an unreadable one gives null.
     """
-    reg = regs.select("uid", "created_at", "name", parsed_age().alias("age"), "phone", "email", "address")
+    reg = regs.select("uid", "created_at", "name", "age", "phone", "email", "address")
     parts = reg.unionByName(keywords.select("uid", "keywords"), allowMissingColumns=True).unionByName(
         brands.select("uid", F.col("favourite").alias("favourite_brand")), allowMissingColumns=True)
 
@@ -109,7 +109,7 @@ def merge_profiles(regs: DataFrame, keywords: DataFrame, brands: DataFrame) -> D
         return F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("created_at"), F.col(c).alias("v"))))["v"]
 
     return parts.where(F.col("uid").isNotNull()).groupBy("uid").agg(
-        latest("name").alias("name"), latest("age").alias("age"), latest("phone").alias("phone"),
+        latest("name").alias("name"), parsed_age(latest("age")).alias("age"), latest("phone").alias("phone"),
         latest("email").alias("email"), latest("address").alias("address"),
         F.max("keywords").alias("keywords"), F.max("favourite_brand").alias("favourite_brand"))
 

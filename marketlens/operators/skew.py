@@ -81,17 +81,13 @@ def salted_join(left: DataFrame, right: DataFrame, on: str, id_col: str, salts:
     return l2.join(r2, [on, "_salt"]).drop("_salt")
 
 
-def lookup_join(big: DataFrame, small: DataFrame, on: str, default: dict[str, object] | None = None,
-                max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def lookup_join(big: DataFrame, small: DataFrame, on: str, default: dict[str, object] | None = None) -> DataFrame:
     """Left join to a lookup with one row per key; misses take ``default`` values.
 
-    The lookup is broadcast only after counting it under ``max_broadcast_rows``;
-    above that it is a shuffled join (and adaptive execution may still split
-    a skewed key).
+    Spark broadcasts the lookup if its size in bytes allows, and otherwise
+    shuffles both sides and splits skewed keys.
     """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_broadcast_rows else small
-    out = big.join(side, on, "left")
+    out = big.join(small, on, "left")
     for c, v in (default or {}).items():
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
     return out

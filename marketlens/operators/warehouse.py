@@ -55,6 +55,11 @@ def route_maxwell(changes: DataFrame, facts: list[str] | None = None, dims: list
     )
 
 
+def store_topics(routed: DataFrame, path: str) -> None:
+    """Write routed changes with one folder for each topic, so that a reader of one topic skips the others."""
+    routed.write.partitionBy("out_topic").parquet(path)
+
+
 def route_canal(changes: DataFrame) -> DataFrame:
     """Inserted rows of statement-level change records, one per array element."""
     rec = (changes.where(F.col("topic") == "canal")
@@ -252,6 +257,13 @@ def order_wide(orders_enriched: DataFrame, details_enriched: DataFrame) -> DataF
 
 # ---------------------------------------------------------------- payment allocation
 
+def payable_lines(orders: DataFrame, details: DataFrame, skus: DataFrame) -> DataFrame:
+    """Order lines with their order's totals and their SKU's brand: what allocation needs of the wide rows."""
+    totals = orders.select("order_id", "original_total_amount", "final_total_amount")
+    return (details.select("detail_id", "order_id", "sku_id", F.col("order_price").alias("sku_price"), "sku_num")
+            .join(totals, "order_id").join(skus.select("sku_id", "tm_id", "tm_name"), "sku_id", "left"))
+
+
 def allocate_payment(wide: DataFrame) -> DataFrame:
     """Split each order's paid total over its lines to the cent.
 

@@ -58,7 +58,7 @@ def payments(spark: SparkSession, root: str) -> DataFrame:
 
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     events = logs.app_event_rows(logs.ingest_app_logs(read_table(spark, root, "app_log_lines")))
-    orders = warehouse_plans.order_info_enriched(spark, root)
+    orders = warehouse_plans.dated_orders(spark, root)
     return metrics.conversion_funnel(events, orders, payments(spark, root))
 
 

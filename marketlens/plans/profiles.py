@@ -206,13 +206,13 @@ FROM c GROUP BY uid
 """
 
 MERGE_USER_PROFILES_SQL = f"""
-WITH r AS (SELECT uid, created_at, name, {_AGE} AS age, phone, email, address FROM registrations),
-     reg AS (SELECT uid, arg_max(name, created_at) FILTER (WHERE name IS NOT NULL) AS name,
+WITH r AS (SELECT uid, arg_max(name, created_at) FILTER (WHERE name IS NOT NULL) AS name,
                     arg_max(age, created_at) FILTER (WHERE age IS NOT NULL) AS age,
                     arg_max(phone, created_at) FILTER (WHERE phone IS NOT NULL) AS phone,
                     arg_max(email, created_at) FILTER (WHERE email IS NOT NULL) AS email,
                     arg_max(address, created_at) FILTER (WHERE address IS NOT NULL) AS address
-             FROM r GROUP BY uid),
+             FROM registrations GROUP BY uid),
+     reg AS (SELECT uid, name, {_AGE} AS age, phone, email, address FROM r),
      kw AS ({USER_KEYWORDS_SQL}),
      br AS (SELECT uid, favourite AS favourite_brand FROM ({BRAND_PREFERENCES_SQL})),
      ids AS (SELECT uid FROM reg UNION SELECT uid FROM kw UNION SELECT uid FROM br)

@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import warehouse as wh
-from marketlens.session import checkpoint_root
+from marketlens.session import checkpoint_root, work_dir
 from marketlens.sources.tables import read_table
 
 AS_OF = "2026-04-10"
 
 
 def _routed(spark: SparkSession, root: str) -> DataFrame:
-    """Routed changes, parsed once and written to the shared checkpoint folder.
+    """Routed changes, parsed once and stored in the shared folder with one folder for each topic.
 
-    Every later step reads this one copy instead of re-reading and re-parsing
-    the change log per branch of the plan.
+    Every later step reads the folders of its own topics only.
     """
-    checkpoint_root(spark)
-    return wh.route_maxwell(read_table(spark, root, "db_changes")).checkpoint(eager=True)
+    path = f"{work_dir(spark, 'routed')}/changes"
+    routed = wh.route_maxwell(read_table(spark, root, "db_changes"))
+    wh.store_topics(routed, path)
+    return spark.read.schema(routed.schema).parquet(path).select(routed.columns)
 
 
 def _current(routed: DataFrame) -> DataFrame:
     """The dimension snapshot of this run, written once and shared by every dimension join."""
+    checkpoint_root(routed.sparkSession)
     return wh.current_dimensions(routed).checkpoint(eager=True)
 
 
@@ -52,6 +55,11 @@ def order_info_enriched(spark: SparkSession, root: str) -> DataFrame:
     return wh.enrich_orders(wh.order_rows(routed), current, wh.user_dimension(current, AS_OF))
 
 
+def dated_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Plain order rows with their UTC date, for results that need no dimension."""
+    return wh.order_rows(_routed(spark, root)).withColumn("create_date", F.to_date("create_time"))
+
+
 def order_detail_enriched(spark: SparkSession, root: str) -> DataFrame:
     routed = _routed(spark, root)
     return wh.enrich_order_details(wh.detail_rows(routed), wh.sku_dimension(_current(routed)))
@@ -66,7 +74,9 @@ def order_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_payment_allocation(spark: SparkSession, root: str) -> DataFrame:
-    return wh.allocate_payment(order_wide(spark, root)).select(
+    routed = _routed(spark, root)
+    lines = wh.payable_lines(wh.order_rows(routed), wh.detail_rows(routed), wh.sku_dimension(_current(routed)))
+    return wh.allocate_payment(lines).select(
         "detail_id", "order_id", "sku_id", "tm_id", "tm_name", "amount", "final_detail_amount")
 
 
@@ -82,7 +92,7 @@ def category_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_gmv(spark: SparkSession, root: str) -> DataFrame:
-    return wh.daily_gmv(order_info_enriched(spark, root))
+    return wh.daily_gmv(dated_orders(spark, root))
 
 
 def quarterly_gmv(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ overwrite the folder being read.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,7 +132,7 @@ def replace_collection(df: DataFrame, root: str, name: str) -> str:
     The version being read is never overwritten: each write goes to its own
     folder, and a version counts once Spark's commit has written ``_SUCCESS``.
     """
-    path = os.path.join(root, name, f"v={uuid.uuid1().int >> 64:020d}")
+    path = os.path.join(root, name, f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
     df.write.mode("errorifexists").parquet(path)
     return path
 

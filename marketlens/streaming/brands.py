@@ -64,8 +64,13 @@ def start_brand_deltas(views_stream: DataFrame, topic: str, checkpoint: str):
 
 def start_brand_trend(deltas_stream: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
                       slide: str = "1 minute"):
-    trend = (deltas_stream.withColumn("ts", F.timestamp_millis("event_time")).withWatermark("ts", "5 seconds")
-             .dropDuplicatesWithinWatermark(["uid", "file_pos", "brand", "delta"])
+    """Sum deltas by brand in sliding windows.
+
+    Deltas that a retried batch published twice are dropped before the watermark is set, so a late delta still counts
+    in the windows that are open.
+    """
+    trend = (deltas_stream.dropDuplicates(["uid", "file_pos", "brand", "delta"])
+             .withColumn("ts", F.timestamp_millis("event_time")).withWatermark("ts", "5 seconds")
              .groupBy(F.window("ts", size, slide).alias("w"), "brand").agg(F.sum("delta").alias("delta_sum"))
              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "brand",
                      F.col("delta_sum").cast("bigint").alias("delta_sum")))

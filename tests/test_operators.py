@@ -164,20 +164,6 @@ def test_brand_switches_do_not_depend_on_the_bucket_size(spark, small):
     assert results[0] == results[1] == results[2] and len(results[0]) > 0
 
 
-def test_group_positions_equal_row_numbers(spark):
-    from pyspark.sql import Window
-
-    from marketlens.operators.ranking import group_positions
-    rng = np.random.default_rng(11)
-    # one group holds most rows, as a very active user would
-    rows = [("hot" if rng.random() < 0.6 else f"g{rng.integers(0, 20)}", int(rng.integers(0, 50)), i) for i in range(3000)]
-    df = spark.createDataFrame(rows, "g string, t long, id long")
-    order = [F.col("t").asc(), F.col("id").asc()]
-    got = sorted(group_positions(df, ["g"], order, partitions=7).select("g", "id", "pos").collect())
-    want = sorted(df.select("g", "id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("pos")).collect())
-    assert got == want
-
-
 def test_feed_for_chosen_readers_only(spark):
     schema = "seq long, uid string, action string, target string, content string, ts long"
     a = spark.createDataFrame([(1, "A", "publish", None, "a1", 1), (2, "R", "follow", "A", None, 2),

@@ -18,16 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
+from marketlens.llm.batches import slices
 from marketlens.llm.storage import stored
 
 #: Words whose ids a worker remembers. Frequent ones come early and stay.
-REMEMBERED = 700_000
+REMEMBERED = 600_000
 
 
 class WordIds(dict):
     """Maps a word without white space, in UTF-8, to its packed ids.
 
-    For tokenizers that drop white space, a text's ids are those of its words in a row.
+    For tokenizers that drop white space and case, a text's ids are those of its words in a row.
     """
 
     def __init__(self, definition: str):
@@ -37,13 +38,18 @@ class WordIds(dict):
         self.tokenizer.no_padding()
 
     def __missing__(self, word: bytes) -> bytes:
-        packed = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        stem = word.rstrip(b".,;:!?")
+        if len(word) > len(stem) and stem[-1:].isalnum():  # punctuation after a letter is always a token of its own
+            packed = self[stem] + self[word[len(stem):]]
+        else:
+            packed = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         if len(self) < REMEMBERED and len(word) < 100:
             self[word] = packed
         return packed
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        """The packed ids of a UTF-8 text. Letters become lower case first, as they do in the tokenizer."""
+        return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
 
 @functools.lru_cache(2)
@@ -61,7 +67,7 @@ def tokenised(df: DataFrame, id_col: str, text_col: str, definition: str, end_id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, before = _in_worker(shared.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in slices(batches):
             ids, starts = [], []
             for text in batch.column(1).cast(pa.binary()).to_pylist():
                 ids.append(words.encode(text or b"") + end)
@@ -82,7 +88,7 @@ def pack(df: DataFrame, id_col: str, text_col: str, definition: str, length: int
     Returns ``id_col``, ``start`` (the document's tokens before the piece), ``length``, ``ids`` (little-endian
     unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Every token lies in exactly one
     piece. Null and empty texts are the end token alone. Repeated rows are packed as often as they occur, and an
-    empty table gives no pieces. ``definition`` is the JSON text of a tokenizer that drops white space.
+    empty table gives no pieces. ``definition`` is the JSON text of a tokenizer that drops white space and case.
     """
     tokens = tokenised(df, id_col, text_col, definition, end_id).withColumn("n", F.expr("length(ids) div 4"))
     totals = tokens.groupBy("part").agg(F.max(F.col("before") + F.col("n")).alias("total"))

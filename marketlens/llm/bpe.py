@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 from tokenizers import pre_tokenizers
 
+from marketlens.llm.batches import slices
+
 NEVER = 1 << 40
 #: Entries that a worker remembers, each of words, spaced pieces and token pairs. Frequent ones come early and stay.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: A single space between words: the tokenizer always starts a new word there.
 BETWEEN_WORDS = re.compile(r" (?=\S)(?<=\S )")
 #: The split pattern of byte-level vocabularies. Characters from FIRST_NEWER on may be of another class in another
@@ -178,7 +180,7 @@ def encode(spark: SparkSession, text: Column, definition: str) -> Column:
     @F.arrow_udf(BinaryType())
     def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _in_worker(PrefixEncoder, shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array([encoder.encode(t or "") for t in batch.to_pylist()], pa.binary())
 
     return each(text)
@@ -191,7 +193,7 @@ def decode(spark: SparkSession, ids: Column, definition: str) -> Column:
     @F.arrow_udf(StringType())
     def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _in_worker(Decoder, shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array([decoder.decode(p or b"") for p in batch.to_pylist()], pa.string())
 
     return each(ids)

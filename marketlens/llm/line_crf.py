@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from marketlens.llm.batches import slices
+
 UPPER = bytes(range(65, 91))
 LETTERS = UPPER + bytes(range(97, 123)) + bytes(range(128, 256))
 DIGITS = bytes(range(48, 58))
@@ -137,9 +139,8 @@ def quality(text: Column, model: LineField) -> Column:
 
     @F.arrow_udf(DoubleType())
     def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [t or b"" for t in batch.cast(pa.binary()).to_pylist()]
-            parts = [model.scores(texts[i:i + 500]) for i in range(0, len(texts), 500)]
-            yield pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
+            yield pa.array(model.scores(texts), pa.float64())
 
     return each(text)

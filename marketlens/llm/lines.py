@@ -76,6 +76,7 @@ def without_common_lines(df: DataFrame, text_col: str, keys: DataFrame, common:
     """
     at = keys.select("t1", "t2", F.posexplode("keys").alias("at", "line")).where("line IS NOT NULL")
     gone = at.join(common, "line", "left_semi").groupBy("t1", "t2").agg(F.collect_set("at").alias("gone"))
+    gone = stored(gone, "common-lines")  # the join below can then be split where a text has very many copies
     text = F.coalesce(F.col("row")[text_col], F.lit(""))
     rows = df.select(F.struct("*").alias("row")).select("row", *text_key(text)).join(gone, ["t1", "t2"], "left")
     lines = rows.select("row", F.split(text, "\n").alias("lines"), F.coalesce("gone", F.array().cast("array<int>")).alias("gone"))

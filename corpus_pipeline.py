@@ -34,11 +34,14 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, once if its row is repeated."""
+    """The document with the smallest id of each group of near-duplicates, once if its row is repeated.
+
+    Documents without an id cannot be told apart by their group; of those, equal texts are kept once.
+    """
     groups = simhash.near_duplicates(docs, "doc_id", "text", 3, 2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(first.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    first = groups.where("doc_id = component_id").select("doc_id")
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])  # both by doc_id: texts move once
+    return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL").dropDuplicates(["text"]))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -124,13 +124,17 @@ class LineField:
 def train(labelled: DataFrame, text_col: str, label_col: str, max_documents: int = 3000, max_chars: int = 20_000) -> LineField:
     """Fit to labelled documents; rows without a label are left out.
 
-    At most ``max_documents`` are used, chosen by a hash of their text, and of each at most ``max_chars`` characters:
-    this bounds what the driver reads. Scoring has no such bounds.
+    At most ``max_documents`` different texts are used, those with the smallest hashes, and of each at most
+    ``max_chars`` characters: this bounds what the driver reads. Scoring has no such bounds.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.xxhash64(text).alias("draw"), F.substring(text, 1, max_chars).alias("text"), F.col(label_col).cast("int").alias("good"))
-    sample = rows.orderBy("draw", "good", "text").limit(max_documents).collect()
+    last = rows.select("draw").distinct().orderBy("draw").limit(max_documents).agg(F.max("draw")).first()[0]
+    if last is None:
+        return LineField()
+    sample = (rows.where(F.col("draw") <= last).groupBy("draw").agg(F.first("text").alias("text"), F.max("good").alias("good"))
+              .orderBy("draw").collect())
     return LineField().fit([r["text"].encode() for r in sample], [r["good"] for r in sample])
 
 

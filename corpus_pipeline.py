@@ -46,11 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    found = personal_data.find(docs, "doc_id", "text").where(F.size("spans") > 0)
-    found = found.select(F.col("doc_id").alias("found_id"), "spans")
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(personal_data.masked(F.col("text"), F.col("spans")))
-    return _with_text(joined, text, docs.columns)
+    return _with_text(personal_data.mask_all(docs, "text"), F.col("text"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -71,7 +71,7 @@ def certain_spans(text: str) -> list[Span]:
             free = max(free, at + 1)
         at = text.find("@", max(free, at + 1))
     found += [("ip", *m.span()) for m in ADDRESS.finditer(text)
-              if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split("."))]
+              if all(len(part.lstrip("0")) < 4 and int(part.lstrip("0") or 0) < 256 for part in m[0].split("."))]
     for m in DIGITS.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and luhn(digits):
@@ -122,27 +122,29 @@ SPANS = ArrayType(StructType([
     StructField("certain", BooleanType()), StructField("votes", StringType())]))
 
 
+def voted_spans(text: str) -> list[dict]:
+    """All certain and possible spans of a text, with the labelers' votes."""
+    sure = certain_spans(text)
+    maybe = possible_spans(text, sure)
+    starts = np.sort(np.array([start for _, start, _ in sure], dtype=np.int64))
+    out = []
+    for strict, spans in ((True, sure), (False, maybe)):
+        for span in spans:
+            around = np.searchsorted(starts, span[2] + AROUND) - np.searchsorted(starts, span[1] - AROUND)
+            out.append(dict(zip(("kind", "start", "end", "certain", "votes"),
+                                (*span, strict, votes(text, span, strict, around > strict)))))
+    return out
+
+
 def candidates(text: Column) -> Column:
-    """Array of all certain and possible spans of a text, with the labelers' votes."""
-
-    def one(text: str) -> list[dict]:
-        sure = certain_spans(text)
-        maybe = possible_spans(text, sure)
-        starts = np.sort(np.array([start for _, start, _ in sure], dtype=np.int64))
-        out = []
-        for strict, spans in ((True, sure), (False, maybe)):
-            for span in spans:
-                around = np.searchsorted(starts, span[2] + AROUND) - np.searchsorted(starts, span[1] - AROUND)
-                out.append(dict(zip(("kind", "start", "end", "certain", "votes"),
-                                    (*span, strict, votes(text, span, strict, around > strict)))))
-        return out
+    """Column of ``voted_spans``; a null text has none."""
 
     @F.arrow_udf(SPANS)
     def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                                    ("certain", pa.bool_()), ("votes", pa.string())]))
         for batch in slices(batches):
-            yield pa.array([one(t or "") for t in batch.to_pylist()], kind)
+            yield pa.array([voted_spans(t or "") for t in batch.to_pylist()], kind)
 
     return each(text)
 
@@ -185,20 +187,28 @@ def fit_classifier(kinds: list[str], patterns: list[str], counts: np.ndarray) ->
     return 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
 
 
+def accepted_votes(found: DataFrame) -> list[str]:
+    """Kinds, each with a pattern of votes, that the trained classifier takes for personal data.
+
+    It is fitted to how often each pattern occurs in column ``spans``, over all rows; there are at most a few hundred
+    patterns however large the table is.
+    """
+    seen = (found.select(F.explode("spans").alias("s")).groupBy("s.kind", "s.votes").agg(F.count("*").alias("n"))
+            .orderBy("kind", "votes").collect())
+    if not seen:
+        return []
+    chances = fit_classifier([r["kind"] for r in seen], [r["votes"] for r in seen], np.array([r["n"] for r in seen], float))
+    return [r["kind"] + r["votes"] for r, chance in zip(seen, chances) if chance >= 0.5]
+
+
 def find(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id_col`` and ``spans`` of each row: kind, start, end (in characters, end exclusive) and whether it is certain.
 
     Spans are listed by kind, in the order of ``KINDS``, then by start. Certain spans always stay; the trained
-    classifier decides on the others. Null and empty texts have none. The classifier is fitted to counts of vote
-    patterns over all rows; there are at most a few hundred patterns however large the table is.
+    classifier decides on the others. Null and empty texts have none.
     """
     found = stored(df.select(F.col(id_col).alias("id"), candidates(F.col(text_col)).alias("spans")), "personal-data")
-    seen = (found.select(F.explode("spans").alias("s")).groupBy("s.kind", "s.votes").agg(F.count("*").alias("n"))
-            .orderBy("kind", "votes").collect())
-    accepted = []
-    if seen:
-        chances = fit_classifier([r["kind"] for r in seen], [r["votes"] for r in seen], np.array([r["n"] for r in seen], float))
-        accepted = [r["kind"] + r["votes"] for r, chance in zip(seen, chances) if chance >= 0.5]
+    accepted = accepted_votes(found)
     order = F.array(*map(F.lit, KINDS))
     kept = F.filter("spans", lambda s: s["certain"] | F.concat(s["kind"], s["votes"]).isin(accepted))
     ranked = F.sort_array(F.transform(kept, lambda s: F.struct(
@@ -227,3 +237,21 @@ def masked(text: Column, spans: Column) -> Column:
             yield pa.array([mask(t or "", s or []) for t, s in zip(texts.to_pylist(), found.to_pylist())], pa.string())
 
     return each(text, spans)
+
+
+def mask_all(df: DataFrame, text_col: str) -> DataFrame:
+    """``df`` with the personal data in ``text_col`` replaced by its kind. Null texts stay null.
+
+    The texts are read twice, to fit the classifier and to mask, but never shuffled or stored.
+    """
+    accepted = frozenset(accepted_votes(df.select(candidates(F.col(text_col)).alias("spans"))))
+
+    def clean(text: str) -> str:
+        return mask(text, [s for s in voted_spans(text) if s["certain"] or s["kind"] + s["votes"] in accepted])
+
+    @F.arrow_udf(StringType())
+    def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in slices(batches):
+            yield pa.array([None if t is None else clean(t) for t in batch.to_pylist()], pa.string())
+
+    return df.withColumn(text_col, each(F.col(text_col)))

@@ -218,6 +218,14 @@ def test_voting_adds_spans_in_context_and_masks_them(spark):
     assert kinds[80] == kinds[81] == []
     text = df.join(found, "doc_id").select(personal_data.masked(F.col("text"), F.col("spans")).alias("t")).where("t LIKE '%<email>%'")
     assert text.first()["t"] == "Please call me, my phone is <phone> or write to <email> today"
+    joined = df.join(found, "doc_id").select("doc_id", personal_data.masked(F.col("text"), F.col("spans")).alias("t"))
+    at_once = {r["doc_id"]: r["text"] for r in personal_data.mask_all(df, "text").collect()}
+    assert at_once == {r["doc_id"]: r["t"] for r in joined.collect()} | {80: None}
+
+
+def test_addresses_with_very_many_zeros():
+    zeros = "0" * 5000
+    assert personal_data.certain_spans(f"{zeros}1.2.3.{zeros}") == [("ip", 0, 10006)]
 
 
 def test_empty_tables(spark):

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import bpe, lattice, line_crf, lines, packing, personal_data, quality_rules, simhash, url_filter
+from marketlens.llm.storage import stored
 from marketlens.sources.tables import read_table
 
 #: Allowed and blocked parts of the web, as host and path.
@@ -79,11 +80,16 @@ def held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
 
 
-def quality_model(documents: DataFrame, labels: DataFrame) -> line_crf.LineField:
-    """The line model fitted to the labelled documents that are not held out."""
-    labels = labels.where(~held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    labelled = documents.select("doc_id", "text").join(labels, "doc_id")
-    return line_crf.train(labelled, "text", "quality")
+def quality_model(documents: DataFrame, labels: DataFrame, max_labels: int = 9000) -> line_crf.LineField:
+    """The line model fitted to labelled documents that are not held out.
+
+    At most ``max_labels`` labels are drawn, more than the texts that training uses since many can be copies. So few
+    are sent to the documents, whose texts then need no shuffle.
+    """
+    known = labels.where(~held_out() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
+    labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return line_crf.train(stored(labelled, "labelled-documents"), "text", "quality")
 
 
 def line_quality(spark: SparkSession, root: str) -> DataFrame:

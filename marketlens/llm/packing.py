@@ -21,9 +21,6 @@ from tokenizers import Tokenizer
 from marketlens.llm.batches import slices
 from marketlens.llm.storage import stored
 
-#: Words whose ids a worker remembers. Frequent ones come early and stay.
-REMEMBERED = 600_000
-
 
 class WordIds(dict):
     """Maps a word without white space, in UTF-8, to its packed ids.
@@ -31,8 +28,9 @@ class WordIds(dict):
     For tokenizers that drop white space and case, a text's ids are those of its words in a row.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int):
         super().__init__()
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -43,7 +41,7 @@ class WordIds(dict):
             packed = self[stem] + self[word[len(stem):]]
         else:
             packed = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        if len(self) < REMEMBERED and len(word) < 100:
+        if len(self) < self.remembered and len(word) < 100:
             self[word] = packed
         return packed
 
@@ -53,11 +51,11 @@ class WordIds(dict):
 
 
 @functools.lru_cache(2)
-def _in_worker(definition: str) -> WordIds:
-    return WordIds(definition)
+def _in_worker(definition: str, remembered: int) -> WordIds:
+    return WordIds(definition, remembered)
 
 
-def tokenised(df: DataFrame, id_col: str, text_col: str, definition: str, end_id: int) -> DataFrame:
+def tokenised(df: DataFrame, id_col: str, text_col: str, definition: str, end_id: int, remembered: int) -> DataFrame:
     """Stored ids of each document, closed by ``end_id``, with the count of tokens before it in its partition."""
     shared = df.sparkSession.sparkContext.broadcast(definition)
     kind = df.schema[id_col].dataType
@@ -66,7 +64,7 @@ def tokenised(df: DataFrame, id_col: str, text_col: str, definition: str, end_id
     end = array("I", [end_id]).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, before = _in_worker(shared.value), TaskContext.get().partitionId(), 0
+        words, part, before = _in_worker(shared.value, remembered), TaskContext.get().partitionId(), 0
         for batch in slices(batches):
             ids, starts = [], []
             for text in batch.column(1).cast(pa.binary()).to_pylist():
@@ -82,15 +80,17 @@ def tokenised(df: DataFrame, id_col: str, text_col: str, definition: str, end_id
 
 
 def pack(df: DataFrame, id_col: str, text_col: str, definition: str, length: int = 4096,
-         end_id: int = 2) -> DataFrame:
+         end_id: int = 2, remembered: int = 600_000) -> DataFrame:
     """Pieces of documents in sequences of ``length`` tokens; only the last sequence can be shorter.
 
     Returns ``id_col``, ``start`` (the document's tokens before the piece), ``length``, ``ids`` (little-endian
     unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Every token lies in exactly one
     piece. Null and empty texts are the end token alone. Repeated rows are packed as often as they occur, and an
     empty table gives no pieces. ``definition`` is the JSON text of a tokenizer that drops white space and case.
+    Each worker keeps the ids of the first ``remembered`` different words, which takes some 150 bytes a word; fewer save
+    memory and cost time, and change no result.
     """
-    tokens = tokenised(df, id_col, text_col, definition, end_id).withColumn("n", F.expr("length(ids) div 4"))
+    tokens = tokenised(df, id_col, text_col, definition, end_id, remembered).withColumn("n", F.expr("length(ids) div 4"))
     totals = tokens.groupBy("part").agg(F.max(F.col("before") + F.col("n")).alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each input partition
     bases = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))

@@ -50,8 +50,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pieces of documents, with their token ids, in training sequences of 4096 tokens."""
-    return packing.pack(docs, "doc_id", "text", bpe.tokenizer_file("word_bpe_49k.json"))
+    """Pieces of documents, with their token ids, in training sequences of 4096 tokens.
+
+    Few words are remembered, since the executors still hold memory of the stages before.
+    """
+    return packing.pack(docs, "doc_id", "text", bpe.tokenizer_file("word_bpe_49k.json"), remembered=100_000)
 
 
 STAGES = [

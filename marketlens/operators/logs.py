@@ -98,6 +98,40 @@ def event_table(events: DataFrame, name: str, payload_fields: list[str]) -> Data
         *[F.col("kv")[k].alias(k) for k in payload_fields])
 
 
+def daily_ad_performance(events: DataFrame) -> DataFrame:
+    """Ad events of each UTC day and source by what happened, with the click rate and the devices that saw an ad.
+
+    Devices are counted from one row each, so no busy source is gathered in one task. A missing source is a row too.
+    """
+    action = F.col("kv")["action"]
+    kinds = {"requests": "1", "cached": "2", "slots_shown": "3", "ads_shown": "4", "clicks": "5"}
+    by_device = (events.where((F.col("event_name") == "ad") & action.isin(*kinds.values()))
+                 .groupBy(F.to_date("server_time").alias("dt"), F.col("kv")["source"].alias("source"), "mid")
+                 .agg(*(F.count_if(action == code).alias(name) for name, code in kinds.items())))
+    reached = F.count_if(F.col("mid").isNotNull() & (F.col("ads_shown") > 0))
+    totals = by_device.groupBy("dt", "source").agg(*(F.sum(name).alias(name) for name in kinds), reached.alias("devices_reached"))
+    return totals.select("dt", "source", *kinds, F.when(F.col("ads_shown") > 0, F.col("clicks") / F.col("ads_shown"))
+                         .alias("click_rate"), "devices_reached")
+
+
+def daily_goods_performance(events: DataFrame) -> DataFrame:
+    """Exposures, clicks, page views, failed loads, time on page and favourites of each product and UTC day."""
+    name, kv = F.col("event_name"), F.col("kv")
+    goods = F.when(name.isin("display", "newsdetail"), kv["goodsid"]).when(name == "favorites", kv["course_id"])
+    step = (F.when(name == "favorites", "favorites")
+            .when(name == "display", F.when(kv["action"] == "1", "exposures").when(kv["action"] == "2", "clicks"))
+            .when(name == "newsdetail", F.when(kv["action"] == "2", "page_views").when(kv["action"] == "3", "load_failures")
+                  .when(kv["action"] == "4", "exits")))
+    stay = F.when((step == "exits") & kv["news_staytime"].rlike(r"^[0-9]+\z"), kv["news_staytime"].cast("double"))
+    steps = ("exposures", "clicks", "page_views", "load_failures", "exits", "favorites")
+    rows = events.select(F.to_date("server_time").alias("dt"), goods.alias("goods_id"), step.alias("step"), stay.alias("stay"))
+    totals = (rows.where((F.col("goods_id") != "") & F.col("step").isNotNull()).groupBy("dt", "goods_id")
+              .agg(*(F.count_if(F.col("step") == s).alias(s) for s in steps), F.avg("stay").alias("avg_stay")))
+    return totals.select("dt", "goods_id", "exposures", "clicks",
+                         F.when(F.col("exposures") > 0, F.col("clicks") / F.col("exposures")).alias("click_rate"),
+                         "page_views", "load_failures", "exits", "avg_stay", "favorites")
+
+
 # ---------------------------------------------------------------- access lines
 
 _LONG_FORM = r'^([^ ]+) +([^ ]+) +([^ ]+) +([^ ]+) +([^ ]+) +(.*)$'
@@ -145,6 +179,11 @@ def access_log_rejects(lines: DataFrame) -> DataFrame:
     return f.where(F.col("form").isNull() | F.col("ts").isNull()).select("line_id", "line", reason.alias("reason"))
 
 
+def hourly_url_visitors(requests: DataFrame) -> DataFrame:
+    """Exact number of distinct client addresses for each URL and UTC hour with a request."""
+    return requests.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "url").agg(F.countDistinct("ip").alias("visitors"))
+
+
 # ---------------------------------------------------------------- game records
 
 GAME_RECORD = ("common struct<mid string, uid string, game_name string, ar string, ch string, vc string>, "
@@ -158,6 +197,10 @@ def parse_game_records(records: DataFrame) -> DataFrame:
                     F.when(F.json_object_keys("value").isNotNull(), F.from_json("value", GAME_RECORD)).alias("r"))
 
 
+def _is_valid_record() -> Column:
+    return (F.length(F.col("r.common.mid")) > 0) & (F.length(F.col("r.common.game_name")) > 0) & F.col("r.ts").isNotNull()
+
+
 def flatten_game_log(records: DataFrame) -> DataFrame:
     """Valid records flattened: device fields, event time, its UTC date and hour.
 
@@ -165,9 +208,8 @@ def flatten_game_log(records: DataFrame) -> DataFrame:
     numeric ``ts`` in epoch milliseconds.
     """
     p = parse_game_records(records)
-    ok = (F.length(F.col("r.common.mid")) > 0) & (F.length(F.col("r.common.game_name")) > 0) & F.col("r.ts").isNotNull()
     ts = F.timestamp_millis(F.col("r.ts"))
-    return p.where(ok).select(
+    return p.where(_is_valid_record()).select(
         "kafka_partition", "kafka_offset", "arrived_at",
         *[F.col(f"r.common.{k}").alias(k) for k in ("mid", "uid", "game_name", "ar", "ch", "vc")],
         ts.alias("ts"), F.to_date(ts).alias("dt"), F.hour(ts).alias("hr"))
@@ -220,6 +262,26 @@ def game_purchases(records: DataFrame) -> DataFrame:
         ts.alias("ts"), F.to_date(ts).alias("dt"))
 
 
+def daily_game_revenue(records: DataFrame) -> DataFrame:
+    """Revenue, paying devices and pay rate of each game and UTC day, beside the devices active that day.
+
+    Counts valid records only. Devices are summed up first, so no game is gathered in one task.
+    """
+    first = F.get(F.col("r.events"), 0)
+    bought = F.coalesce(first["en"] == "diamondShop", F.lit(False))
+    price = F.when(bought, _lookup(first["kv"]["buyKind"], BUY_KIND_PRICES, 0)).otherwise(0)
+    by_device = (parse_game_records(records).where(_is_valid_record())
+                 .groupBy(F.col("r.common.game_name").alias("game_name"), F.to_date(F.timestamp_millis("r.ts")).alias("dt"),
+                          F.col("r.common.mid").alias("mid"))
+                 .agg(F.count_if(bought).alias("purchases"), F.sum(price).alias("revenue")))
+    totals = by_device.groupBy("game_name", "dt").agg(
+        F.count("*").alias("active_devices"), F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"),
+        F.count_if(F.col("revenue") > 0).alias("paying_devices"))
+    return totals.select("game_name", "dt", "active_devices", "purchases", "revenue", "paying_devices",
+                         (F.col("paying_devices") / F.col("active_devices")).alias("pay_rate"),
+                         F.when(F.col("paying_devices") > 0, F.col("revenue") / F.col("paying_devices")).alias("revenue_per_payer"))
+
+
 def game_records_in_range(records: DataFrame, game_name: str, from_dt: str, to_dt: str) -> DataFrame:
     """Device and time of one game's records within an inclusive UTC date range."""
     f = flatten_game_log(records)

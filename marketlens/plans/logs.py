@@ -38,6 +38,22 @@ def game_records_in_range(spark: SparkSession, root: str, game_name: str = "ball
     return logs.game_records_in_range(read_table(spark, root, "game_records"), game_name, from_dt, to_dt)
 
 
+def hourly_url_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return logs.hourly_url_visitors(parse_access_log(spark, root))
+
+
+def daily_game_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return logs.daily_game_revenue(read_table(spark, root, "game_records"))
+
+
+def daily_ad_performance(spark: SparkSession, root: str) -> DataFrame:
+    return logs.daily_ad_performance(app_event_rows(spark, root))
+
+
+def daily_goods_performance(spark: SparkSession, root: str) -> DataFrame:
+    return logs.daily_goods_performance(app_event_rows(spark, root))
+
+
 def normalize_event_times(spark: SparkSession, root: str, zone: str = "UTC") -> DataFrame:
     return logs.normalize_event_times(read_table(spark, root, "game_records"), read_table(spark, root, "access_log"), zone)
 

@@ -171,3 +171,41 @@ def test_feed_for_chosen_readers_only(spark):
     readers = spark.createDataFrame([("S",)], "reader string")
     got = [(r.reader, r.pos, r.content) for r in feed.read_feed(feed.build_inboxes(a), a, readers).collect()]
     assert got == [("S", 1, "a1")]
+
+
+def test_daily_ad_and_goods_performance(spark):
+    day = dt.datetime(2026, 1, 2, 3)
+    rows = [("m1", "ad", {"action": "4", "source": "a"}), ("m1", "ad", {"action": "4", "source": "a"}),
+            (None, "ad", {"action": "4", "source": "a"}), ("m2", "ad", {"action": "5", "source": "a"}),
+            ("m2", "ad", {"action": "1"}), ("m2", "ad", {"action": "9", "source": "b"}),
+            ("m1", "display", {"action": "1", "goodsid": "7"}), ("m1", "display", {"action": "2", "goodsid": "7"}),
+            ("m1", "newsdetail", {"action": "4", "goodsid": "7", "news_staytime": "10"}),
+            ("m1", "newsdetail", {"action": "4", "goodsid": "7", "news_staytime": "x"}),
+            ("m1", "favorites", {"course_id": "8"}), ("m1", "display", {"action": "1", "goodsid": ""})]
+    events = spark.createDataFrame([(day, *r) for r in rows],
+                                   "server_time timestamp, mid string, event_name string, kv map<string,string>")
+    ads = {r.source: tuple(r)[2:] for r in logs.daily_ad_performance(events).collect()}
+    assert ads == {"a": (0, 0, 0, 3, 1, 1 / 3, 1), None: (1, 0, 0, 0, 0, None, 0)}
+    goods = {r.goods_id: tuple(r)[2:] for r in logs.daily_goods_performance(events).collect()}
+    assert goods == {"7": (1, 1, 1.0, 0, 0, 2, 10.0, 0), "8": (0, 0, None, 0, 0, 0, None, 1)}
+
+
+def test_daily_game_revenue_counts_devices_once(spark):
+    def record(offset, mid, events, ts="1767312000000"):
+        return 0, offset, dt.datetime(2026, 1, 2), f'{{"common":{{"mid":"{mid}","game_name":"g"}},"events":{events},"ts":{ts}}}'
+
+    def bought(kind):
+        return f'[{{"en":"diamondShop","kv":{{"buyKind":"{kind}"}}}}]'
+
+    rows = [record(1, "a", bought(3)), record(1, "a", bought(3)), record(2, "a", bought(4)), record(3, "b", bought(99)),
+            record(4, "c", "[]"), record(5, "", bought(3)), record(6, "d", "[]", "1767398400000")]
+    records = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, arrived_at timestamp, value string")
+    got = {r.dt.day: tuple(r)[2:] for r in logs.daily_game_revenue(records).collect()}
+    assert got == {2: (3, 3, 15, 1, 1 / 3, 15.0), 3: (1, 0, 0, 0, 0.0, None)}
+
+
+def test_hourly_url_visitors_counts_addresses_once_an_hour(spark):
+    rows = [("1", dt.datetime(2026, 1, 1, 5, 1), "/a"), ("1", dt.datetime(2026, 1, 1, 5, 59), "/a"),
+            ("2", dt.datetime(2026, 1, 1, 5, 2), "/a"), ("1", dt.datetime(2026, 1, 1, 6), "/a"), ("1", dt.datetime(2026, 1, 1, 6), "/A")]
+    got = logs.hourly_url_visitors(spark.createDataFrame(rows, "ip string, ts timestamp, url string")).collect()
+    assert {(r.hour_start.hour, r.url, r.visitors) for r in got} == {(5, "/a", 2), (6, "/a", 1), (6, "/A", 1)}

@@ -148,6 +148,14 @@ def test_boilerplate_is_counted_per_host_and_copies_are_spared(spark):
     assert sum(got[200 + i]["kept"] for i in range(30)) == 30
 
 
+def test_boilerplate_of_many_lines_is_found(spark):
+    line = lambda k: " ".join(f"w{k}x{i}" for i in range(8))
+    menu = "\n".join(line(f"m{k}") for k in range(50))
+    rows = [(i, f"{line(2 * i)}\n{menu}\n{line(2 * i + 1)}", "a") for i in range(200)]
+    got = quality_rules.judge(spark.createDataFrame(rows, "doc_id int, text string, source string"), "doc_id", "text", "source").collect()
+    assert {(r["boilerplate_words"], r["kept"]) for r in got} == {(400, False)}
+
+
 def test_packing_is_gapless_and_keeps_every_token(docs):
     definition = bpe.tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_str(definition)

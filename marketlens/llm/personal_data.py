@@ -219,10 +219,13 @@ def find(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def mask(text: str, spans: list[dict]) -> str:
-    """The text with each span replaced by its kind in angle brackets; of overlapping spans the first one counts."""
+    """The text with each span replaced by its kind in angle brackets.
+
+    Where spans overlap, the later one stands for what it covers beyond the earlier one, if anything.
+    """
     parts, at = [], 0
     for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-        if span["start"] >= at:
+        if span["end"] > at:
             parts += [text[at:span["start"]], f"<{span['kind']}>"]
             at = span["end"]
     return "".join([*parts, text[at:]])

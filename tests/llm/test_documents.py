@@ -231,6 +231,15 @@ def test_voting_adds_spans_in_context_and_masks_them(spark):
     assert at_once == {r["doc_id"]: r["t"] for r in joined.collect()} | {80: None}
 
 
+def test_overlapping_spans_are_masked_to_their_end():
+    """The number and the address are invented."""
+    text = "Ask +1 555 010 0199 2cool@example.com today"
+    spans = [{"kind": kind, "start": start, "end": end} for kind, start, end in personal_data.certain_spans(text)]
+    assert personal_data.mask(text, spans) == "Ask <phone><email> today"
+    inside = [{"kind": "phone", "start": 4, "end": 19}, {"kind": "card", "start": 7, "end": 19}]
+    assert personal_data.mask(text, inside) == "Ask <phone> 2cool@example.com today"
+
+
 def test_addresses_with_very_many_zeros():
     zeros = "0" * 5000
     assert personal_data.certain_spans(f"{zeros}1.2.3.{zeros}") == [("ip", 0, 10006)]

@@ -32,6 +32,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 SPELLED_EMAIL = re.compile(
     r"\b[A-Za-z0-9._%+-]{1,64} ?(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]{1,63}(?: ?(?:\(dot\)|\[dot\]| dot |\.) ?[A-Za-z]{2,24}\b){1,4}", re.I)
+#: What every spelled-out address contains; texts without it are not searched further.
+SPELLED_AT = re.compile(r" at |\(at\)|\[at\]", re.I)
 LOCAL_PHONE = re.compile(r"(?<![0-9+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9.-])")
 
 #: Words that stand before personal data of each kind, and words that say a number is something else.
@@ -84,7 +86,7 @@ def certain_spans(text: str) -> list[Span]:
 
 def possible_spans(text: str, taken: list[Span]) -> list[Span]:
     """Looser matches that do not overlap ``taken`` or each other, by start."""
-    loose = [("email", *m.span()) for m in SPELLED_EMAIL.finditer(text)] if " dot " in text or "(" in text or "[" in text else []
+    loose = [("email", *m.span()) for m in SPELLED_EMAIL.finditer(text)] if SPELLED_AT.search(text) else []
     loose += [("phone", *m.span()) for m in LOCAL_PHONE.finditer(text)]
     loose += [("card", *m.span()) for m in DIGITS.finditer(text) if 15 <= sum(c.isdigit() for c in m[0]) <= 19]
     busy, kept = sorted((start, end) for _, start, end in taken), []

@@ -231,6 +231,12 @@ def test_voting_adds_spans_in_context_and_masks_them(spark):
     assert at_once == {r["doc_id"]: r["t"] for r in joined.collect()} | {80: None}
 
 
+def test_spelled_addresses_need_no_brackets():
+    """All addresses are invented."""
+    for address in ("john at example.com", "JOHN AT EXAMPLE DOT COM", "john[AT]example.com", "john (at) example (dot) com"):
+        assert personal_data.possible_spans(f"{address}, please", []) == [("email", 0, len(address))]
+
+
 def test_overlapping_spans_are_masked_to_their_end():
     """The number and the address are invented."""
     text = "Ask +1 555 010 0199 2cool@example.com today"

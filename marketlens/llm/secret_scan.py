@@ -7,6 +7,7 @@ dictionary words cover, whether it is part of a path, and the words around it.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from itertools import product
@@ -21,13 +22,14 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 from marketlens.llm.batches import slices
 from marketlens.llm.storage import stored
 
-#: A run of at least 12 characters that keys are written with; runs without a digit are words or names.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{12,}+")
+#: A run of at least 8 characters that keys are written with, as short as passwords may be. An equals sign parts a name
+#: from its value, or pads the end.
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{8,}+(?:={1,2}(?![A-Za-z0-9+/_=.-]))?")
 WORD = re.compile(r"[a-z]+")
 NEARBY = 30
 #: Words that often stand beside secrets, and beside look-alikes.
-TELLING = ("token", "key", "secret", "password", "passwd", "pwd", "auth", "bearer", "credential", "api")
-HARMLESS = ("sha", "md", "commit", "checksum", "hash", "digest", "uuid", "id", "version", "revision", "etag", "file")
+TELLING = frozenset(("token", "key", "secret", "password", "passwd", "pwd", "auth", "bearer", "credential", "api"))
+HARMLESS = frozenset(("sha", "md", "commit", "checksum", "hash", "digest", "uuid", "id", "version", "revision", "etag", "file"))
 #: Common parts of names in code, configuration and addresses.
 DICTIONARY = ("about", "account", "admin", "api", "app", "article", "asset", "build", "cache", "client", "code", "com",
               "config", "content", "data", "date", "default", "demo", "dev", "doc", "download", "example", "file", "font",
@@ -42,20 +44,27 @@ CLASS_OF = str.maketrans({c: "l" for c in "abcdefghijklmnopqrstuvwxyz"} | {c: "u
 PAIRS = ["".join(p) for p in product(CLASSES, repeat=2)]
 
 
-def features(text: str, start: int, end: int) -> list[float]:
-    """What the forest knows of a candidate."""
-    value = text[start:end]
+def shape(value: str) -> tuple[float, ...]:
+    """What the forest knows of a candidate by itself."""
     classes = value.translate(CLASS_OF)
     steps = [a + b for a, b in zip(classes, classes[1:])]
+    covered = sum(len(w) for w in WORDS.findall(value.lower()))
+    return (float(min(len(value), 200)), len(set(value)) / min(len(value), 64), covered / len(value),
+            float(value.count("/")), float("." in value), *(steps.count(p) / max(1, len(steps)) for p in PAIRS))
+
+
+#: Most candidates are words, which come again and again.
+_word_shape = functools.lru_cache(50_000)(shape)
+
+
+def features(text: str, start: int, end: int) -> list[float]:
+    """What the forest knows of a candidate and the text around it."""
     before = WORD.findall(text[max(0, start - NEARBY):start].lower())[-3:]
     after = WORD.findall(text[end:end + NEARBY].lower())[:2]
-    covered = sum(len(w) for w in WORDS.findall(value.lower()))
     return [
-        float(min(len(value), 200)), len(set(value)) / min(len(value), 64), covered / len(value),
-        float(value.count("/")), float("." in value), float(text[start - 1:start] in ('"', "'")),
+        *(_word_shape if end - start < 32 else shape)(text[start:end]), float(text[start - 1:start] in ('"', "'")),
         float(text[max(0, start - 4):start].rstrip(" \"'")[-1:] in ("=", ":")),
-        float(any(w in TELLING for w in before)), float(any(w in HARMLESS for w in before)),
-        float(any(w in TELLING for w in after)), *(steps.count(p) / max(1, len(steps)) for p in PAIRS)]
+        float(not TELLING.isdisjoint(before)), float(not HARMLESS.isdisjoint(before)), float(not TELLING.isdisjoint(after))]
 
 
 def candidates(text: Column) -> Column:
@@ -67,20 +76,25 @@ def candidates(text: Column) -> Column:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("features", pa.list_(pa.float64()))]))
         for batch in slices(batches):
             yield pa.array([[{"start": m.start(), "end": m.end(), "features": features(text, *m.span())}
-                             for m in TOKEN.finditer(text) if any(map(str.isdigit, m[0]))]
+                             for m in TOKEN.finditer(text)]
                             for text in (t or "" for t in batch.to_pylist())], kind)
 
     return each(text)
 
 
-def train(findings: DataFrame, text_col: str, label_col: str, trees: int = 40, seed: int = 3) -> RandomForestClassificationModel:
+def train(findings: DataFrame, text_col: str, label_col: str, trees: int = 40, seed: int = 3,
+          found_col: str | None = None) -> RandomForestClassificationModel:
     """A random forest fitted to labelled findings.
 
-    Each row is a snippet of text and whether the token-like strings in it are secrets (1) or not (0). Snippets with a
-    null label or without such a string are left out.
+    Each row is a snippet of text and whether the token-like strings in it are secrets (1) or not (0). If ``found_col``
+    is given and not null, only the string equal to it can be a secret, and the others are none. Snippets with a null
+    label or without such a string are left out.
     """
-    rows = findings.where(F.col(label_col).isin(0, 1)).select(
-        F.col(label_col).cast("double").alias("label"), F.explode(candidates(F.col(text_col))).alias("c"))
+    found = F.lit(None).cast("string") if found_col is None else F.col(found_col)
+    each = findings.where(F.col(label_col).isin(0, 1)).select(
+        F.col(label_col).alias("label"), F.col(text_col).alias("text"), found.alias("found"), F.explode(candidates(F.col(text_col))).alias("c"))
+    other = F.substring("text", F.col("c.start") + 1, F.col("c.end") - F.col("c.start")) != F.col("found")
+    rows = each.select(F.when(other, 0).otherwise(F.col("label")).cast("double").alias("label"), "c")
     return RandomForestClassifier(numTrees=trees, maxDepth=8, seed=seed).fit(
         stored(rows.select("label", "c.features"), "labelled-findings").select("label", array_to_vector("features").alias("features")))
 

@@ -55,6 +55,18 @@ def test_secret_scan_tells_keys_from_checksums(spark):
     assert right >= 0.95 * (len(rows) - 160) and found[900]["n_candidates"] == found[901]["n_candidates"] == 0
 
 
+def test_secrets_without_digits_and_short_ones_are_judged(spark):
+    """All passwords are random letters, made up for this test."""
+    rng = random.Random(2)
+    password = lambda n: "".join(rng.choice("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ") for _ in range(n))
+    keys = [password(rng.choice((8, 10, 20))) for _ in range(200)]
+    rows = [(f"set password={k} and", k, 1) for k in keys] + [("some ordinary sentences describing something", None, 0)] * 50
+    model = secret_scan.train(spark.createDataFrame(rows[50:], "t string, k string, y int"), "t", "y", found_col="k")
+    held = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(rows[:50])] + [(99, rows[-1][0])], "id int, t string")
+    found = {r["id"]: [(s["start"], s["end"]) for s in r["secrets"]] for r in secret_scan.find(held, "id", "t", model).collect()}
+    assert sum(found[i] == [(13, 13 + len(keys[i]))] for i in range(50)) >= 48 and found[99] == []
+
+
 def vectors():
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(60, 64))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import bpe, line_crf, lines, packing, personal_data, simhash
+from marketlens.llm.expressions import text_key
 from marketlens.llm.queries import quality_model
 from marketlens.llm.storage import stored
 from marketlens.sources.tables import read_table
@@ -36,12 +37,17 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates, once if its row is repeated.
 
-    Documents without an id cannot be told apart by their group; of those, equal texts are kept once.
+    Of the documents without an id in a group, one is kept as well. Different texts with the same id are different
+    documents.
     """
-    groups = simhash.near_duplicates(docs, "doc_id", "text", 3, 2)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])  # both by doc_id: texts move once
-    return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL").dropDuplicates(["text"]))
+    key = ["unnamed", "name", "t1", "t2"]
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    keyed = docs.select("*", F.col("doc_id").isNull().alias("unnamed"), name.alias("name"), *text_key(F.coalesce("text", F.lit(""))))
+    rows = keyed.select(F.struct("unnamed", "doc_id", "name", "t1", "t2").alias("row"), "text")
+    groups = simhash.near_duplicates(rows, "row", "text", 3, 2)
+    first = groups.groupBy("component_id", "row.unnamed").agg(F.min("row").alias("row")).select(*(f"row.{k}" for k in key))
+    kept = keyed.join(first, key, "left_semi").dropDuplicates(key)  # both by the same key: texts move once
+    return kept.select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -12,8 +12,8 @@ from marketlens.sources.tables import read_table
 #: Allowed and blocked parts of the web, as host and path.
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
              ("block", "net/fr/")]
-#: Names that unwanted hosts give themselves.
-SUSPICIOUS_URLS = ["*casino*/**", "*free-bets*/**", "*pills*/**", "*spam*/**", "*ads-track*/**", "*adult*/**"]
+#: Names that unwanted hosts give themselves; a URL may end with its host.
+SUSPICIOUS_URLS = [f"*{name}*{path}" for name in ("casino", "free-bets", "pills", "spam", "ads-track", "adult") for path in ("", "/**")]
 
 
 def host_boilerplate_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -122,6 +122,7 @@ def test_url_rules(spark):
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"), "http://a.com": ("a.com", "", None, "allow"),
         "https://x.org/www.example.com/en/": ("x.org", "/www.example.com/en/", None, "allow"),
         "https://big-casino.org/": ("big-casino.org", "/", None, "block"), "http://b.net/es/#x": ("b.net", "/es/", "net/es/", "block"),
+        "https://big-casino.org": ("big-casino.org", "", None, "block"), "https://big-casino.org?x=1": ("big-casino.org", "", None, "block"),
         "no scheme": ("", "", None, "allow"), "": ("", "", None, "allow"), "a://b?c://net/es/": ("b", "", None, "allow"),
         "x://" + "l" * 5000 + ".com/\n": ("l" * 5000 + ".com", "/\n", "com/", "allow"),
     }

@@ -121,19 +121,24 @@ class LineField:
         return np.clip(np.add.reduceat(good * sizes, begins) / np.add.reduceat(sizes, begins), 0, 1)
 
 
-def train(labelled: DataFrame, text_col: str, label_col: str, max_documents: int = 3000, max_chars: int = 20_000) -> LineField:
+def train(labelled: DataFrame, text_col: str, label_col: str, max_documents: int = 3000, max_chars: int = 60_000_000) -> LineField:
     """Fit to labelled documents; rows without a label are left out.
 
-    At most ``max_documents`` different texts are used, those with the smallest hashes, and of each at most
-    ``max_chars`` characters: this bounds what the driver reads. Scoring has no such bounds.
+    Texts are used whole, since a label speaks of all lines. At most ``max_documents`` different texts are drawn, those
+    with the smallest hashes, and of them those that fit into ``max_chars`` characters together: this bounds what the
+    driver reads. Scoring has no such bounds.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.xxhash64(text).alias("draw"), F.substring(text, 1, max_chars).alias("text"), F.col(label_col).cast("int").alias("good"))
-    last = rows.select("draw").distinct().orderBy("draw").limit(max_documents).agg(F.max("draw")).first()[0]
-    if last is None:
+        F.xxhash64(text).alias("draw"), text.alias("text"), F.col(label_col).cast("int").alias("good"))
+    drawn, left = [], max_chars
+    for r in rows.groupBy("draw").agg(F.max(F.length("text")).alias("chars")).orderBy("draw").limit(max_documents).collect():
+        if r["chars"] <= left:
+            drawn.append(r["draw"])
+            left -= r["chars"]
+    if not drawn:
         return LineField()
-    sample = (rows.where(F.col("draw") <= last).groupBy("draw").agg(F.first("text").alias("text"), F.max("good").alias("good"))
+    sample = (rows.where(F.col("draw").isin(drawn)).groupBy("draw").agg(F.first("text").alias("text"), F.max("good").alias("good"))
               .orderBy("draw").collect())
     return LineField().fit([r["text"].encode() for r in sample], [r["good"] for r in sample])
 

@@ -30,6 +30,16 @@ def test_line_scores_of_odd_texts():
     assert line_crf.LineField().fit([], []).scores([b"a"])[0] == 0.5
 
 
+def test_training_reads_whole_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(line_crf.LineField, "fit", lambda self, texts, good: seen.append(sorted(map(len, texts))) or self)
+    long = "A plain line of words.\n" * 2000 + "### $$$"
+    labelled = spark.createDataFrame([(long, 0), ("short", 1), ("short", 1), ("none", None)], "text string, quality int")
+    line_crf.train(labelled, "text", "quality")
+    line_crf.train(labelled, "text", "quality", max_chars=100)
+    assert seen == [[5, len(long)], [5]]
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(1)
     emission, ties = rng.normal(size=(7, 2)), rng.normal(size=(2, 2))

@@ -91,11 +91,47 @@ def app_start_table(tagged: DataFrame) -> DataFrame:
     )
 
 
-def event_table(events: DataFrame, name: str, payload_fields: list[str]) -> DataFrame:
-    """One event name's rows with its payload keys as columns."""
-    return events.where(F.col("event_name") == name).select(
-        "line_id", "event_index", "server_time", "mid", "uid", "os", "ar", "event_time",
-        *[F.col("kv")[k].alias(k) for k in payload_fields])
+# Payload keys of each app event; those in EVENT_NUMBERS are whole numbers, the others text.
+EVENT_PAYLOADS = {
+    "display": ["action", "goodsid", "place", "extend1", "category"],
+    "newsdetail": ["entry", "action", "goodsid", "showtype", "news_staytime", "loading_time", "type1", "category"],
+    "loading": ["action", "loading_time", "loading_way", "extend1", "extend2", "type", "type1"],
+    "ad": ["entry", "action", "content", "detail", "source", "behavior", "newstype", "show_style"],
+    "notification": ["action", "type", "ap_time", "content"],
+    "active_foreground": ["push_id", "access"],
+    "active_background": ["active_source"],
+    "comment": ["comment_id", "userid", "p_comment_id", "content", "addtime", "other_id", "praise_count", "reply_count"],
+    "favorites": ["id", "course_id", "userid", "add_time"],
+    "praise": ["id", "userid", "target_id", "type", "add_time"],
+    "error": ["errorBrief", "errorDetail"],
+}
+EVENT_NUMBERS = ["comment_id", "userid", "p_comment_id", "other_id", "praise_count", "reply_count", "id", "course_id",
+                 "target_id"]
+EVENT_KEYS = ["event_name", "line_id", "event_index", "dt", "server_time", "event_time", "mid", "uid", "os", "ar"]
+
+
+def typed_events(events: DataFrame) -> DataFrame:
+    """Events that have a table, with every table's payload keys as typed columns.
+
+    A column that is not among an event's own keys is null. Text stays as given; a number that is not written as
+    digits, with an optional minus sign, gives null.
+    """
+    owners: dict[str, list[str]] = {}
+    for name, keys in EVENT_PAYLOADS.items():
+        for key in keys:
+            owners.setdefault(key, []).append(name)
+    columns = []
+    for key, names in owners.items():
+        value = F.when(F.col("event_name").isin(names), F.col("kv")[key])
+        number = F.when(value.rlike(r"^-?[0-9]+\z"), value.try_cast("bigint"))
+        columns.append((number if key in EVENT_NUMBERS else value).alias(key))
+    rows = events.where(F.col("event_name").isin(list(EVENT_PAYLOADS))).withColumn("dt", F.to_date("server_time"))
+    return rows.select(*EVENT_KEYS, *columns)
+
+
+def event_table(typed: DataFrame, name: str) -> DataFrame:
+    """One event's rows with its own columns only."""
+    return typed.where(F.col("event_name") == name).select(*EVENT_KEYS, *EVENT_PAYLOADS[name])
 
 
 def daily_ad_performance(events: DataFrame) -> DataFrame:
@@ -190,9 +226,12 @@ GAME_RECORD = ("common struct<mid string, uid string, game_name string, ar strin
                "events array<struct<en string, kv struct<buyKind string, clientTime string>>>, ts bigint")
 
 
-def parse_game_records(records: DataFrame) -> DataFrame:
-    """Distinct records by (partition, offset) with the JSON value parsed; bad JSON gives a null ``r``."""
-    x = records.dropDuplicates(["kafka_partition", "kafka_offset"])
+def parse_game_records(records: DataFrame, distinct: bool = True) -> DataFrame:
+    """Records with the JSON value parsed; bad JSON gives a null ``r``.
+
+    A record delivered again, with the same partition and offset, counts once unless ``distinct`` is false.
+    """
+    x = records.dropDuplicates(["kafka_partition", "kafka_offset"]) if distinct else records
     return x.select("kafka_partition", "kafka_offset", "arrived_at",
                     F.when(F.json_object_keys("value").isNotNull(), F.from_json("value", GAME_RECORD)).alias("r"))
 
@@ -201,13 +240,13 @@ def _is_valid_record() -> Column:
     return (F.length(F.col("r.common.mid")) > 0) & (F.length(F.col("r.common.game_name")) > 0) & F.col("r.ts").isNotNull()
 
 
-def flatten_game_log(records: DataFrame) -> DataFrame:
+def flatten_game_log(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Valid records flattened: device fields, event time, its UTC date and hour.
 
     A record is valid when it parses, has a non-empty mid and game name and a
     numeric ``ts`` in epoch milliseconds.
     """
-    p = parse_game_records(records)
+    p = parse_game_records(records, distinct)
     ts = F.timestamp_millis(F.col("r.ts"))
     return p.where(_is_valid_record()).select(
         "kafka_partition", "kafka_offset", "arrived_at",
@@ -255,9 +294,9 @@ def game_purchases(records: DataFrame) -> DataFrame:
     return p.where(first["en"] == "diamondShop").select(
         "kafka_partition", "kafka_offset",
         F.col("r.common.mid").alias("mid"), F.col("r.common.uid").alias("uid"),
-        F.col("r.common.game_name").alias("game_name"),
+        F.col("r.common.game_name").alias("game_name"), F.col("r.common.ar").alias("ar"), F.col("r.common.vc").alias("vc"),
         kind.alias("buy_kind"),
-        price.alias("price"),
+        price.alias("price"), first["kv"]["clientTime"].alias("client_time"),
         F.when(price > 0, F.format_string("diamond shop item %s for $%d", kind, price)).otherwise("not for sale").alias("label"),
         ts.alias("ts"), F.to_date(ts).alias("dt"))
 

@@ -157,3 +157,23 @@ def hourly_first_visits(flat_records: DataFrame, as_of: str) -> DataFrame:
     return (hours.join(counts, "hr", "left").fillna(0, ["today", "yesterday"])
             .select("hr", F.col("today").cast("bigint").alias("today"),
                     F.col("yesterday").cast("bigint").alias("yesterday")))
+
+
+# ---------------------------------------------------------------- the dashboard's days
+
+def new_devices(activity: DataFrame) -> DataFrame:
+    """Devices by their first active date."""
+    firsts = activity.groupBy("mid").agg(F.min("dt").alias("dt"))
+    return firsts.groupBy("dt").agg(F.count("*").alias("new_devices"))
+
+
+def daily_figures(summaries: dict[str, DataFrame], firsts: DataFrame) -> DataFrame:
+    """The summary tables' figures of each day in one row; a table without the day leaves its columns null."""
+    next_day = summaries["retention"].where(F.col("retention_day") == 1).select(
+        F.col("create_date").alias("dt"), F.col("retention_ratio").alias("next_day_retention"))
+    active = (summaries["activity"].select("dt", "day_count", "wk_count", "mn_count").join(firsts, "dt", "left")
+              .fillna(0, ["new_devices"]))
+    days = active.join(summaries["sales"], "dt", "full").join(summaries["conversion"], "dt", "full")
+    return days.join(next_day, "dt", "left").select(
+        "dt", "day_count", "wk_count", "mn_count", "new_devices", "next_day_retention", "gmv_count", "gmv_amount",
+        "visitors", "order_users", "pay_users", "visit_to_order", "order_to_pay")

@@ -35,8 +35,8 @@ def route_maxwell(changes: DataFrame, facts: list[str] | None = None, dims: list
     tables, when ``data`` is a non-empty object. Returns
     ``seq, out_topic, op, change_time, data`` with ``data`` as JSON text.
     """
-    facts = facts or FACT_TABLES
-    dims = dims or DIMENSION_TABLES
+    facts = FACT_TABLES if facts is None else facts
+    dims = DIMENSION_TABLES if dims is None else dims
     rec = (changes.where(F.col("topic") == "maxwell")
            .select("seq", "value")
            .dropDuplicates(["seq"])
@@ -342,47 +342,61 @@ def buyer_breakdown(wide: DataFrame, day: str, keyword: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dimensions as of each line
 
-def _dim_intervals(routed: DataFrame, table: str, fields: str) -> DataFrame:
-    """Each change of one dimension with the log range during which it was current."""
-    rows = (routed.where(F.col("out_topic") == f"ods_{table}")
+def _dim_intervals(changes: DataFrame, table: str, fields: str, block_size: int) -> DataFrame:
+    """Each change of one dimension with the blocks of the log during which it was current.
+
+    A change that is followed by another one in its own block, or that is a copy, gets an empty range.
+    """
+    rows = (changes.where(F.col("out_topic") == f"ods_{table}")
             .withColumn("id", _dim_key(F.lit(table), F.col("data")))
             .where(F.col("id").isNotNull())
             .select(F.col("id").try_cast("bigint").alias("key"), "seq", F.from_json("data", fields).alias("d")))
     nxt = F.lead("seq").over(Window.partitionBy("key").orderBy("seq"))
-    return rows.withColumn("next_seq", nxt)
+    return rows.select("key", "d", log_block(F.col("seq"), block_size).alias("block"),
+                       log_block(nxt, block_size).alias("next_block"))
+
+
+def log_block(seq: Column, block_size: int) -> Column:
+    """The block of the change log that a position lies in, named by its first position."""
+    return seq - F.pmod(seq, F.lit(block_size))
 
 
 def _as_of(facts: DataFrame, key_col: str, intervals: DataFrame, prefix: str) -> DataFrame:
     iv = intervals.select(*[F.col(c).alias(f"{prefix}{c}") for c in intervals.columns])
-    cond = ((facts[key_col] == iv[f"{prefix}key"]) & (iv[f"{prefix}seq"] < facts["seq"])
-            & (iv[f"{prefix}next_seq"].isNull() | (facts["seq"] < iv[f"{prefix}next_seq"])))
+    cond = ((facts[key_col] == iv[f"{prefix}key"]) & (iv[f"{prefix}block"] <= facts["block"])
+            & (iv[f"{prefix}next_block"].isNull() | (facts["block"] < iv[f"{prefix}next_block"])))
     return facts.join(iv, cond, "left")
 
 
-def order_lines_as_of_dimensions(routed: DataFrame) -> DataFrame:
-    """Each order line with SKU, brand and category values as stored when the line arrived.
+def lines_as_of_dimensions(lines: DataFrame, changes: DataFrame, block_size: int = 1) -> DataFrame:
+    """Each line ``(seq, detail_id, sku_id)`` with SKU, brand and category values as stored when its block ran.
 
-    A dimension change is current from its log position up to the next change
-    of the same key; each line joins the interval holding its own position.
-    The join is an equi-join on the key with a range condition, so a hot SKU
-    only meets its own few intervals.
+    The log is cut into blocks of ``block_size`` positions, and all dimension changes of a block apply before its
+    lines; with blocks of one position a line sees exactly the changes before it. A change is current up to the next
+    one of its key, and each line joins the range that holds its block: an equi-join on the key with a range
+    condition, so a hot SKU only meets its own few ranges. ``changes`` are routed changes of the three dimensions.
     """
-    lines = detail_rows(routed).select("seq", "detail_id", "sku_id")
-    sku_iv = _dim_intervals(routed, "sku_info", "sku_name string, price string, tm_id string, category3_id string")
-    tm_iv = _dim_intervals(routed, "base_trademark", "tm_name string")
-    c3_iv = _dim_intervals(routed, "base_category3", "name string")
-    x = _as_of(lines, "sku_id", sku_iv, "s_").select(
-        "seq", "detail_id", "sku_id",
-        F.col("s_d.sku_name").alias("sku_name_then"), money(F.col("s_d.price")).alias("price_then"),
+    sku_iv = _dim_intervals(changes, "sku_info", "sku_name string, price string, tm_id string, category3_id string",
+                            block_size)
+    tm_iv = _dim_intervals(changes, "base_trademark", "tm_name string", block_size)
+    c3_iv = _dim_intervals(changes, "base_category3", "name string", block_size)
+    x = lines.select("seq", "detail_id", "sku_id", log_block(F.col("seq"), block_size).alias("block"))
+    x = _as_of(x, "sku_id", sku_iv, "s_").select(
+        *x.columns, F.col("s_d.sku_name").alias("sku_name_then"), money(F.col("s_d.price")).alias("price_then"),
         F.col("s_d.tm_id").try_cast("bigint").alias("tm_id"),
         F.col("s_d.category3_id").try_cast("bigint").alias("category3_id"))
     x = _as_of(x, "tm_id", tm_iv, "t_").select(*[c for c in x.columns], F.col("t_d.tm_name").alias("tm_name_then"))
     x = _as_of(x, "category3_id", c3_iv, "c_").select(*[c for c in x.columns],
                                                        F.col("c_d.name").alias("category3_name_then"))
-    return x.select("detail_id", "sku_id", "sku_name_then", "price_then", "tm_id", "tm_name_then",
+    return x.select("seq", "detail_id", "sku_id", "sku_name_then", "price_then", "tm_id", "tm_name_then",
                     "category3_id", "category3_name_then")
 
 
+def order_lines_as_of_dimensions(routed: DataFrame, block_size: int = 1) -> DataFrame:
+    """Each order line with SKU, brand and category values as stored when the line arrived."""
+    return lines_as_of_dimensions(detail_rows(routed), routed, block_size).drop("seq")
+
+
 # ---------------------------------------------------------------- baskets
 
 def sku_baskets(details: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import logs
+from marketlens.session import work_dir
+from marketlens.sources import files
 from marketlens.sources.tables import read_table
 
 
@@ -17,6 +19,14 @@ def app_event_rows(spark: SparkSession, root: str) -> DataFrame:
     return logs.app_event_rows(ingest_app_logs(spark, root))
 
 
+def app_event_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Store one typed table for each app event under ``store``, a new folder by default, and read all of them as one."""
+    store = store or f"{work_dir(spark, 'app-events')}/tables"
+    typed = logs.typed_events(app_event_rows(spark, root))
+    files.write_event_tables(typed, store)
+    return spark.read.schema(typed.schema).parquet(store).select(*typed.columns)
+
+
 def app_start_table(spark: SparkSession, root: str) -> DataFrame:
     return logs.app_start_table(ingest_app_logs(spark, root))
 
@@ -30,7 +40,7 @@ def game_daily_actives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def game_purchases(spark: SparkSession, root: str) -> DataFrame:
-    return logs.game_purchases(read_table(spark, root, "game_records"))
+    return logs.game_purchases(read_table(spark, root, "game_records")).drop("ar", "vc", "client_time")
 
 
 def game_records_in_range(spark: SparkSession, root: str, game_name: str = "ball_rush",

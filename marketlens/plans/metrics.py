@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import logs, metrics
+from marketlens.operators import logs, metrics, warehouse
 from marketlens.plans import warehouse as warehouse_plans
+from marketlens.session import work_dir
+from marketlens.sources import files
 from marketlens.sources.tables import read_table
 
 AS_OF = "2026-04-10"
@@ -66,6 +68,28 @@ def funnel_percentages(spark: SparkSession, root: str, day: str = AS_OF) -> Data
     return metrics.funnel_percentages(conversion_funnel(spark, root), day)
 
 
+def dashboard_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Fill the dashboard's five summary tables under ``store`` and return each day's figures side by side.
+
+    The tables are published together, so the dashboard never shows figures of two refreshes. Device activity and
+    orders are stored once and shared by the summaries.
+    """
+    work = work_dir(spark, "dashboard")
+    store = store or f"{work}/tables"
+    _activity(spark, root).write.parquet(f"{work}/activity")
+    warehouse_plans.order_info_enriched(spark, root).write.parquet(f"{work}/orders")
+    activity, orders = spark.read.parquet(f"{work}/activity"), spark.read.parquet(f"{work}/orders")
+    events = logs.app_event_rows(logs.ingest_app_logs(read_table(spark, root, "app_log_lines")))
+    files.publish_tables({
+        "activity": metrics.active_device_counts(activity),
+        "retention": metrics.retention_rates(activity),
+        "sales": warehouse.daily_gmv(orders),
+        "provinces": warehouse.province_gmv(orders),
+        "conversion": metrics.conversion_funnel(events, orders, payments(spark, root)),
+    }, store)
+    return metrics.daily_figures(files.read_published(spark, store), metrics.new_devices(activity))
+
+
 def hourly_first_visits(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     return metrics.hourly_first_visits(logs.flatten_game_log(read_table(spark, root, "game_records")), as_of)
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators import order_store
 from marketlens.operators import warehouse as wh
 from marketlens.session import checkpoint_root, work_dir
 from marketlens.sources.tables import read_table
@@ -12,13 +15,22 @@ from marketlens.sources.tables import read_table
 AS_OF = "2026-04-10"
 
 
-def _routed(spark: SparkSession, root: str) -> DataFrame:
-    """Routed changes, parsed once and stored in the shared folder with one folder for each topic.
+SKU_DIMENSIONS = ["sku_info", "spu_info", "base_trademark", "base_category3"]
+BUYER_DIMENSIONS = ["base_province", "user_info"]
+
+
+def _changes(spark: SparkSession, root: str, facts: list[str], dims: list[str] | None = None) -> DataFrame:
+    """Routed changes of the named tables, for queries that read them once."""
+    return wh.route_maxwell(read_table(spark, root, "db_changes"), facts, dims or [])
+
+
+def _routed(spark: SparkSession, root: str, facts: list[str], dims: list[str]) -> DataFrame:
+    """The same, parsed once and stored in the shared folder with one folder for each topic.
 
     Every later step reads the folders of its own topics only.
     """
     path = f"{work_dir(spark, 'routed')}/changes"
-    routed = wh.route_maxwell(read_table(spark, root, "db_changes"))
+    routed = _changes(spark, root, facts, dims)
     wh.store_topics(routed, path)
     return spark.read.schema(routed.schema).parquet(path).select(routed.columns)
 
@@ -50,31 +62,48 @@ def user_dimension(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFr
 
 
 def order_info_enriched(spark: SparkSession, root: str) -> DataFrame:
-    routed = _routed(spark, root)
+    routed = _routed(spark, root, ["order_info"], BUYER_DIMENSIONS)
     current = _current(routed)
     return wh.enrich_orders(wh.order_rows(routed), current, wh.user_dimension(current, AS_OF))
 
 
 def dated_orders(spark: SparkSession, root: str) -> DataFrame:
     """Plain order rows with their UTC date, for results that need no dimension."""
-    return wh.order_rows(_routed(spark, root)).withColumn("create_date", F.to_date("create_time"))
+    return wh.order_rows(_changes(spark, root, ["order_info"])).withColumn("create_date", F.to_date("create_time"))
 
 
 def order_detail_enriched(spark: SparkSession, root: str) -> DataFrame:
-    routed = _routed(spark, root)
+    routed = _routed(spark, root, ["order_detail"], SKU_DIMENSIONS)
     return wh.enrich_order_details(wh.detail_rows(routed), wh.sku_dimension(_current(routed)))
 
 
-def order_wide(spark: SparkSession, root: str) -> DataFrame:
-    routed = _routed(spark, root)
+def _enriched(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Enriched orders and enriched order lines."""
+    routed = _routed(spark, root, wh.FACT_TABLES, wh.DIMENSION_TABLES)
     current = _current(routed)
     orders = wh.enrich_orders(wh.order_rows(routed), current, wh.user_dimension(current, AS_OF))
-    details = wh.enrich_order_details(wh.detail_rows(routed), wh.sku_dimension(current))
-    return wh.order_wide(orders, details)
+    return orders, wh.enrich_order_details(wh.detail_rows(routed), wh.sku_dimension(current))
+
+
+def order_wide(spark: SparkSession, root: str) -> DataFrame:
+    return wh.order_wide(*_enriched(spark, root))
+
+
+def daily_order_load(spark: SparkSession, root: str, known_buyers: DataFrame | None = None, store: str | None = None,
+                     days: list[date] | None = None) -> DataFrame:
+    """Load orders into the day tables of ``store`` and report new and returning buyers of every stored day.
+
+    ``days`` limits the load to some dates, whose stored rows it replaces; ``known_buyers`` has the ``user_id`` of
+    buyers from before the log. Without ``store`` the load starts with a new, empty one.
+    """
+    store = store or work_dir(spark, "order-store")
+    orders, details = _enriched(spark, root)
+    order_store.load(orders, wh.order_wide(orders, details), store, days)
+    return order_store.daily_buyers(spark, store, known_buyers)
 
 
 def order_payment_allocation(spark: SparkSession, root: str) -> DataFrame:
-    routed = _routed(spark, root)
+    routed = _routed(spark, root, wh.FACT_TABLES, SKU_DIMENSIONS)
     lines = wh.payable_lines(wh.order_rows(routed), wh.detail_rows(routed), wh.sku_dimension(_current(routed)))
     return wh.allocate_payment(lines).select(
         "detail_id", "order_id", "sku_id", "tm_id", "tm_name", "amount", "final_detail_amount")
@@ -86,7 +115,7 @@ def brand_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
-    routed = _routed(spark, root)
+    routed = _routed(spark, root, ["order_detail"], SKU_DIMENSIONS)
     skus = wh.sku_dimension(_current(routed))
     return wh.category_revenue(wh.enrich_order_details(wh.detail_rows(routed), skus), skus)
 
@@ -108,11 +137,12 @@ def buyer_breakdown(spark: SparkSession, root: str, day: str = "2026-02-26", key
 
 
 def order_lines_as_of_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    return wh.order_lines_as_of_dimensions(_routed(spark, root))
+    dims = ["sku_info", "base_trademark", "base_category3"]
+    return wh.order_lines_as_of_dimensions(_routed(spark, root, ["order_detail"], dims))
 
 
 def frequent_sku_sets(spark: SparkSession, root: str, min_support: float = 0.001) -> DataFrame:
-    return wh.frequent_sku_sets(wh.detail_rows(_routed(spark, root)), min_support)
+    return wh.frequent_sku_sets(wh.detail_rows(_changes(spark, root, ["order_detail"])), min_support)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests

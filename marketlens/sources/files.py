@@ -209,10 +209,62 @@ def write_ingested_logs(tagged: DataFrame, valid_root: str, quarantine: str) ->
                ["line_id"])
 
 
-def write_event_tables(events: DataFrame, root: str) -> None:
-    """One table per event name, partitioned by the UTC date of the server time."""
-    out = events.withColumn("dt", F.to_date("server_time"))
-    append_new(out, root, ["line_id", "event_index"], ["event_name", "dt"])
+def write_event_tables(typed: DataFrame, root: str) -> None:
+    """One folder for each ``event_name``, partitioned by ``dt``; a rerun over the same lines adds no rows."""
+    append_new(typed, root, ["line_id", "event_index"], ["event_name", "dt"])
+
+
+def read_event_table(spark: SparkSession, root: str, name: str, columns: list[str]) -> DataFrame:
+    """One event's table with its own columns; only its folder is read."""
+    return spark.read.parquet(root).where(F.col("event_name") == name).select(*columns)
+
+
+def replace_days(rows: DataFrame, store: str, day_col: str = "dt", days: list | None = None) -> DataFrame:
+    """Store ``rows`` by day and return them as stored; each of their days replaces what the store had for it.
+
+    ``days`` names further days that are replaced even if ``rows`` has none for them. Every load goes to a folder of
+    its own, and counts once the list of its days is written; nothing is overwritten or deleted.
+    """
+    spark = rows.sparkSession
+    load = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{store}/rows/load={load}"
+    rows.hint("rebalance", day_col).write.mode("errorifexists").partitionBy(day_col).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    named = spark.createDataFrame([(d, 0) for d in days or []], "day date, n bigint")
+    counts = written.groupBy(F.col(day_col).alias("day")).agg(F.count("*").alias("n")).unionByName(named)
+    counts.groupBy("day").agg(F.sum("n").alias("n")).coalesce(1).write.parquet(f"{store}/days/load={load}")
+    return written
+
+
+def read_days(spark: SparkSession, store: str, schema: StructType | str, day_col: str = "dt") -> DataFrame:
+    """The rows that the latest load of each day stored. The list of days, one row each, is read first."""
+    loads = [p for p in _list_dirs(spark, f"{store}/days") if _exists(spark, f"{p}/_SUCCESS")]
+    if not loads:
+        return spark.createDataFrame([], schema)
+    days = spark.read.option("basePath", f"{store}/days").schema("day date, n bigint, load string").parquet(*loads)
+    latest = days.groupBy("day").agg(F.max_by("n", "load").alias("n"), F.max("load").alias("load")).where("n > 0").collect()
+    if not latest:
+        return spark.createDataFrame([], schema)
+    paths = [f"{store}/rows/load={r['load']}/{day_col}={r['day'] or '__HIVE_DEFAULT_PARTITION__'}" for r in latest]
+    st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = spark.read.option("basePath", f"{store}/rows").schema(StructType([*st.fields, *StructType.fromDDL("load string")]))
+    return rows.parquet(*paths).select(*st.names)
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Store several tables and switch readers to all of them at once.
+
+    Each table is written as a new version. One manifest then names the version of every table; until it is complete,
+    readers get the tables of the manifest before it.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    paths = [(name, replace_collection(df, root, name)) for name, df in tables.items()]
+    replace_collection(spark.createDataFrame(paths, "name string, path string").coalesce(1), root, "manifest")
+
+
+def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables that the latest complete manifest names, all from the same call of ``publish_tables``."""
+    return {r["name"]: spark.read.parquet(r["path"]) for r in read_collection(spark, root, "manifest").collect()}
 
 
 def index_by_day(docs: DataFrame, root: str, id_col: str, day_col: str, version_col: str) -> None:

@@ -1,13 +1,15 @@
-"""Brand popularity trend: favourite-brand switches kept per user in state, summed in sliding windows.
+"""Brand popularity trend: favourite-brand switches kept in state across the stream, summed in sliding windows.
 
-Two linked queries: a per-user state function turns views (in arrival order)
-into +1/-1 deltas and publishes them to a topic; a windowed aggregate sums
-the deltas by brand in one-hour windows sliding by one minute.
+Three linked queries:
+
+1. ``numbers``: state per (user, brand) counts that brand's views, and each view gets its number.
+2. ``deltas``: counts only grow, so a user's favourite is the greatest (number, brand) seen so far. State per user is
+   that one pair, and a view costs the same however many brands its user has seen.
+3. ``trend``: the deltas summed by brand in one-hour windows sliding by one minute.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,65 +19,66 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.streaming import sinks
 
+NUMBERED = "uid string, brand string, n long, event_time long, file_pos long"
 DELTA_OUT = "uid string, brand string, delta int, event_time long, file_pos long"
-DELTA_STATE = "counts string"
 
 
-def _favourite(counts: dict[str, int]) -> str | None:
-    if not counts:
-        return None
-    return max(counts.items(), key=lambda kv: (kv[1], kv[0]))[0]
+def _use_rocksdb(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def _deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("file_pos")
-    counts = json.loads(state.get[0]) if state.exists else {}
-    fav = _favourite(counts)
-    out = []
-    for r in pdf.itertuples(index=False):
-        counts[r.brand] = counts.get(r.brand, 0) + 1
-        new = _favourite(counts)
-        if fav is None:
-            out.append((r.uid, new, 1, int(r.event_time), int(r.file_pos)))
-        elif new != fav:
-            out.append((r.uid, fav, -1, int(r.event_time), int(r.file_pos)))
-            out.append((r.uid, new, 1, int(r.event_time), int(r.file_pos)))
-        fav = new
-    state.update((json.dumps(counts),))
-    yield pd.DataFrame(out, columns=["uid", "brand", "delta", "event_time", "file_pos"])
+def _number(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    views = pd.concat(list(batches), ignore_index=True).sort_values("file_pos")
+    before = state.get[0] if state.exists else 0
+    state.update((before + len(views),))
+    yield views.assign(n=range(before + 1, before + len(views) + 1))[["uid", "brand", "n", "event_time", "file_pos"]]
 
 
-def start_brand_deltas(views_stream: DataFrame, topic: str, checkpoint: str):
-    """Per-user favourite switches as deltas (net mode, arrival order), published to ``topic``.
+def start_view_numbers(views_stream: DataFrame, topic: str, checkpoint: str):
+    """Number each user's views of each brand in arrival order, which ``file_pos`` gives, and publish them to ``topic``.
 
-    ``views_stream`` carries ``file_pos``, the arrival position used to order
-    a user's views inside one micro-batch. A redelivered view counts once.
+    A redelivered view counts once, however much later it comes, so the distinct views are remembered for good.
     """
-    spark = views_stream.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    v = (views_stream.dropDuplicates(["uid", "use_type", "brand", "product_id", "event_time"])
-         .where(F.col("brand").isNotNull()).select("uid", "brand", "event_time", "file_pos"))
-    deltas = v.groupBy("uid").applyInPandasWithState(_deltas, DELTA_OUT, DELTA_STATE, "append",
-                                                    GroupStateTimeout.NoTimeout)
-    writer = deltas.writeStream.outputMode("append").foreachBatch(lambda b, i: sinks.publish_batch(b, i, topic))
-    return sinks.run_available(writer, checkpoint)
+    _use_rocksdb(views_stream.sparkSession)
+    views = (views_stream.dropDuplicates(["uid", "use_type", "brand", "product_id", "event_time"])
+             .where(F.col("brand").isNotNull()).select("uid", "brand", "event_time", "file_pos"))
+    numbered = views.groupBy("uid", "brand").applyInPandasWithState(_number, NUMBERED, "n long", "append",
+                                                                   GroupStateTimeout.NoTimeout)
+    return sinks.publish_stream(numbered, topic, checkpoint)
+
+
+def _switch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    views = pd.concat(list(batches), ignore_index=True).sort_values("file_pos")
+    best = tuple(state.get) if state.exists else (0, None)
+    out = []
+    for brand, n, event_time, file_pos in zip(views["brand"], views["n"], views["event_time"], views["file_pos"]):
+        if best[1] is None or (n, brand) > best:
+            if brand != best[1]:
+                out += [] if best[1] is None else [(key[0], best[1], -1, event_time, file_pos)]
+                out.append((key[0], brand, 1, event_time, file_pos))
+            best = (int(n), brand)
+    state.update(best)
+    yield pd.DataFrame(out, columns=["uid", "brand", "delta", "event_time", "file_pos"])
+
+
+def start_brand_deltas(numbered_stream: DataFrame, topic: str, checkpoint: str):
+    """Each change of a user's favourite as -1 for the old brand and +1 for the new one, published to ``topic``."""
+    _use_rocksdb(numbered_stream.sparkSession)
+    deltas = numbered_stream.groupBy("uid").applyInPandasWithState(_switch, DELTA_OUT, "n long, brand string", "append",
+                                                                  GroupStateTimeout.NoTimeout)
+    return sinks.publish_stream(deltas, topic, checkpoint)
 
 
 def start_brand_trend(deltas_stream: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
                       slide: str = "1 minute"):
-    """Sum deltas by brand in sliding windows.
-
-    Deltas that a retried batch published twice are dropped before the watermark is set, so a late delta still counts
-    in the windows that are open.
-    """
-    trend = (deltas_stream.dropDuplicates(["uid", "file_pos", "brand", "delta"])
-             .withColumn("ts", F.timestamp_millis("event_time")).withWatermark("ts", "5 seconds")
+    """Sum deltas by brand in sliding windows; a late delta counts in the windows that are still open."""
+    trend = (deltas_stream.withColumn("ts", F.timestamp_millis("event_time")).withWatermark("ts", "5 seconds")
              .groupBy(F.window("ts", size, slide).alias("w"), "brand").agg(F.sum("delta").alias("delta_sum"))
              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "brand",
                      F.col("delta_sum").cast("bigint").alias("delta_sum")))
     writer = trend.writeStream.outputMode("update").foreachBatch(lambda b, i: sinks.write_batch(b, i, sink))
-    return sinks.run_available(writer, checkpoint)
+    return sinks.run_available(writer, checkpoint, one_stateful_step=True)
 
 
 def read_brand_trend(spark: SparkSession, sink: str) -> DataFrame:

@@ -13,18 +13,20 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_topic(spark: SparkSession, path: str, schema: StructType | str, files_per_trigger: int = 1) -> DataFrame:
-    """A folder of Parquet files as a stream, oldest file first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("latestFirst", "false").parquet(path))
+def read_topic(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A folder of Parquet files as a stream; each trigger takes all files that are new.
+
+    The files of one trigger are read side by side, so a step that needs its rows in order sorts them by a column.
+    """
+    return spark.readStream.schema(schema).parquet(path)
 
 
-def write_batch(df: DataFrame, batch_id: int, sink: str) -> str:
+def write_batch(df: DataFrame, batch_id: int, sink: str, partition_by: list[str] | None = None) -> str:
     """Store one micro-batch's rows under its batch id, in a folder of its own for this attempt.
 
     Nothing is deleted: a retried batch writes a new attempt folder and
@@ -32,12 +34,20 @@ def write_batch(df: DataFrame, batch_id: int, sink: str) -> str:
     """
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{sink}/batch_id={batch_id}/attempt={attempt}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
     return path
 
 
-def committed_attempts(spark: SparkSession, sink: str) -> list[str]:
-    """For each batch id under ``sink``, the folder of its latest committed attempt."""
+def batch_of(path: str) -> int:
+    """The batch id of an attempt's folder."""
+    return int(path.rsplit("/batch_id=", 1)[1].split("/", 1)[0])
+
+
+def committed_attempts(spark: SparkSession, sink: str, after: int | None = None, before: int | None = None) -> list[str]:
+    """For each batch id under ``sink``, the folder of its latest committed attempt.
+
+    ``after`` and ``before`` leave out batches up to the one and from the other on, which are then not listed.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(sink)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -47,6 +57,9 @@ def committed_attempts(spark: SparkSession, sink: str) -> list[str]:
     for b in fs.listStatus(root):
         if not (b.isDirectory() and b.getPath().getName().startswith("batch_id=")):
             continue
+        number = batch_of(b.getPath().toString())
+        if (after is not None and number <= after) or (before is not None and number >= before):
+            continue
         done = sorted(a.getPath().toString() for a in fs.listStatus(b.getPath())
                       if a.isDirectory() and a.getPath().getName().startswith("attempt=")
                       and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
@@ -55,35 +68,36 @@ def committed_attempts(spark: SparkSession, sink: str) -> list[str]:
     return chosen
 
 
-def read_batches(spark: SparkSession, sink: str) -> DataFrame:
-    """The rows of every micro-batch (latest committed attempt each), with ``batch_id``."""
+def read_batches(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame:
+    """The rows of every micro-batch (latest committed attempt each), with ``batch_id``.
+
+    A ``schema`` is needed only where all micro-batches may be empty and rows are stored in partitions.
+    """
     paths = committed_attempts(spark, sink)
     if not paths:
         raise FileNotFoundError(f"no committed micro-batch under {sink}")
-    return spark.read.option("basePath", sink).parquet(*paths).drop("attempt")
+    reader = spark.read.option("basePath", sink)
+    return (reader.schema(f"{schema}, batch_id int, attempt string") if schema else reader).parquet(*paths).drop("attempt")
 
 
-def publish_batch(df: DataFrame, batch_id: int, topic: str) -> str:
-    """Publish one micro-batch from ``foreachBatch`` to a file-backed topic as a single file.
+def read_state(spark: SparkSession, changes: str, snapshots: str, before: int | None = None) -> DataFrame | None:
+    """Keyed state as of a batch: the latest snapshot and the changes that batches stored after it.
 
-    One file per batch keeps the topic's order for a reader taking one file per
-    trigger. Nothing is deleted: a retried batch adds a second attempt file,
-    so consumers drop repeated rows by the rows' own key.
+    ``before`` gives the state that batch started from, also when it is run again. None if nothing is stored.
     """
-    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = f"{topic}/batch_id={batch_id}/attempt={attempt}"
-    df.coalesce(1).write.mode("errorifexists").parquet(path)
-    return path
+    kept = max(committed_attempts(spark, snapshots, before=before), key=batch_of, default=None)
+    paths = committed_attempts(spark, changes, after=None if kept is None else batch_of(kept), before=before)
+    paths += [] if kept is None else [kept]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def publish_stream(df: DataFrame, topic: str, checkpoint: str, partition_by: list[str] | None = None):
     """Publish a stream to a file-backed topic with Spark's exactly-once file sink.
 
-    Each micro-batch becomes one file (per partition value), committed in the
-    topic's log, so a downstream stream reading one file per trigger sees the
-    batches in order and a retried batch is never read twice.
+    Each micro-batch's files are committed together in the topic's log, so a
+    downstream stream never sees part of a batch, nor a retried batch twice.
     """
-    w = df.repartition(1).writeStream.outputMode("append").format("parquet").option("path", topic)
+    w = df.writeStream.outputMode("append").format("parquet").option("path", topic)
     if partition_by:
         w = w.partitionBy(*partition_by)
     return run_available(w, checkpoint)
@@ -95,16 +109,22 @@ def fold_latest(batches: DataFrame, keys: list[str], values: list[str]) -> DataF
     return last.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def run_available(writer, checkpoint: str, timeout_s: float | None = None):
-    """Start a stream that processes everything available, then wait for it to stop."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(writer, checkpoint: str, timeout_s: float | None = None, one_stateful_step: bool = False):
+    """Start a stream that processes everything available, then wait for it to stop.
+
+    With several stateful steps Spark applies a new watermark to late rows one micro-batch later, so that an earlier
+    step's rows still reach the next one. A query with ``one_stateful_step`` needs no such grace.
+    """
+    spark = SparkSession.getActiveSession()
+    several = "spark.sql.streaming.statefulOperator.allowMultiple"
+    if one_stateful_step:
+        spark.conf.set(several, "false")
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if one_stateful_step:
+            spark.conf.unset(several)
     q.awaitTermination(timeout_s)
     if q.exception() is not None:
         raise q.exception()
     return q
-
-
-def latest_rows(df: DataFrame, key: list[str], order: list) -> DataFrame:
-    """The last row per key under ``order`` inside one micro-batch."""
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() if isinstance(c, str) else c for c in order])
-    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")

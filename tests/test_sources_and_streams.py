@@ -84,8 +84,8 @@ def test_dimensions_apply_before_facts_of_each_batch(spark, tmp_path):
     src = str(tmp_path / "src")
     _files_one_row_each(spark, changes, src)
     base = str(tmp_path / "enrich")
-    enrich.start_dimension_enrichment(sinks.read_topic(spark, src, changes.schema), base, str(tmp_path / "cp"))
-    streamed = sorted(tuple(r) for r in enrich.read_enriched_lines(spark, base).select(
+    enrich.start_dimension_enrichment(sinks.read_topic(spark, src, changes.schema), base, str(tmp_path / "cp"), 1)
+    streamed = sorted(tuple(r) for r in enrich.read_enriched_lines(spark, base, 1).select(
         "detail_id", "tm_name_then", "price_then").collect())
     batch = sorted(tuple(r) for r in warehouse.order_lines_as_of_dimensions(warehouse.route_maxwell(changes)).select(
         "detail_id", "tm_name_then", "price_then").collect())
@@ -97,7 +97,8 @@ def test_per_batch_word_counts_add_up(spark, tmp_path):
     src = str(tmp_path / "src")
     _files_one_row_each(spark, df, src)
     sink = str(tmp_path / "sink")
-    windows.start_batch_word_count(sinks.read_topic(spark, src, df.schema), sink, str(tmp_path / "cp"))
+    one_file = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    windows.start_batch_word_count(one_file, sink, str(tmp_path / "cp"))
     b = sinks.read_batches(spark, sink)
     assert b.select("batch_id").distinct().count() == 3
     assert {r.word: r.n for r in b.groupBy("word").agg(F.sum("n").alias("n")).collect()} == {"a": 2, "b": 2, "c": 1}
@@ -144,7 +145,7 @@ def test_event_table_has_payload_columns(spark):
     # a made-up event line
     line = '1767230551319|{"cm":{"mid":"m1"},"et":[{"ett":"1","en":"display","kv":{"goodsid":"8","place":"2"}}]}'
     tagged = logs.ingest_app_logs(spark.createDataFrame([(1, line)], "line_id long, line string"))
-    t = logs.event_table(logs.app_event_rows(tagged), "display", ["goodsid", "place", "category"]).first()
+    t = logs.event_table(logs.typed_events(logs.app_event_rows(tagged)), "display").first()
     assert (t.goodsid, t.place, t.category) == ("8", "2", None)
 
 

@@ -7,8 +7,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 
-def slices(batches: Iterator[pa.Array], rows: int = 512) -> Iterator[pa.Array]:
-    """The same values in shorter arrays, so that few texts at a time exist as Python objects."""
+def slices(batches: Iterator, rows: int = 512) -> Iterator:
+    """The same values in shorter arrays or record batches, so that few texts at a time exist as Python objects."""
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, lattice, line_crf, lines, packing, personal_data, quality_rules, simhash, url_filter
+from marketlens.llm import (bpe, lattice, line_crf, lines, merge_rounds, packing, personal_data, phrases, quality_rules, simhash,
+                            url_filter)
 from marketlens.llm.storage import stored
 from marketlens.sources.tables import read_table
 
@@ -98,3 +99,16 @@ def line_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality_model(documents, read_table(spark, root, "labels"))
     return (documents.select("doc_id", held_out().alias("held_out"), line_crf.quality(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def round_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Length and digests of each document's ids in the vocabulary for many languages, and of the bytes they decode to."""
+    definition = bpe.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ids = read_table(spark, root, "documents").select("doc_id", merge_rounds.encode(spark, F.col("text"), definition).alias("ids"))
+    return ids.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(merge_rounds.decode(spark, F.col("ids"), definition), 256).alias("decoded_sha256"))
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(read_table(spark, root, "documents"), "lang", "text")

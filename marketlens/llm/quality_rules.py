@@ -47,23 +47,17 @@ def line_sizes(text: Column) -> Column:
                                                     F.size(F.split(line, f"{SPACE}+")).alias("words")))
 
 
-def set_hash(hashes: Column) -> Column:
-    """One hash for an array of different hashes, whatever their order. That of a part can be taken out again by xor."""
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda all_, one: all_.bitwiseXOR(one))
-
-
 def judge(df: DataFrame, id_col: str, text_col: str, host_col: str, max_documents: int = 20,
-          min_left: float = 0.2, min_words: int = 50, min_own_words: int = 6) -> DataFrame:
+          min_left: float = 0.2, min_words: int = 50, salts: int = 16) -> DataFrame:
     """Counts and a verdict for each document.
 
     Returns ``id_col``, the counts of ``measures``, ``base_failed`` (fewer than ``min_words`` words, or more than half
     of them in repeated windows), ``boilerplate_words`` and ``kept``. A line is boilerplate if more than
-    ``max_documents`` documents of its host have it. Copies count as one document: texts that are equal once the lines
-    that more than ``max_documents`` texts have are left out. Where fewer than ``min_own_words`` words are left then,
-    such as a date or a counter, texts with the same shared lines are copies. A document is kept if it has not failed
-    and at least a share ``min_left`` of its words is no boilerplate.
+    ``max_documents`` different texts of its host have it, so exact copies count as one document. A document is kept if
+    it has not failed and at least a share ``min_left`` of its words is no boilerplate.
 
-    Null texts count as empty, and a null host as one host. Repeated rows stay repeated.
+    Null texts count as empty, and a null host as one host. Repeated rows stay repeated. A line that very many documents
+    share is joined with them in ``salts`` parts.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     measured = stored(df.select(
@@ -71,20 +65,11 @@ def judge(df: DataFrame, id_col: str, text_col: str, host_col: str, max_document
         *text_key(text), measures(text).alias("m"), line_sizes(text).alias("lines")), "document-measures")
 
     texts = measured.groupBy("host", "t1", "t2").agg(F.first("lines").alias("lines"))
-    sizes = [set_hash(F.array_distinct("lines.line")).alias("all_lines"),
-             F.aggregate("lines.words", F.lit(0), lambda n, words: n + words).alias("all_words")]
-    rows = stored(texts.select("host", "t1", "t2", *sizes, F.inline("lines"))
-                  .groupBy("host", "t1", "t2", "all_lines", "all_words", "line").agg(F.sum("words").alias("words")), "document-lines")
-    often = rows.groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents)
-    found = stored(rows.join(often.select("host", "line"), ["host", "line"]), "shared-lines")
-    shared = found.groupBy("host", "t1", "t2", "all_lines", "all_words").agg(
-        F.collect_list(F.struct("line", "words")).alias("shared"), F.bit_xor("line").alias("lines"), F.sum("words").alias("n"))
-    left = F.when(F.col("all_words") - F.col("n") >= min_own_words, F.col("all_lines").bitwiseXOR(F.col("lines")))
-    told_apart = stored(shared.select("host", "t1", "t2", F.coalesce(left, "lines").alias("document"), F.inline("shared")), "told-apart")
-    common = (told_apart.select("host", "line", "document").distinct()
-              .groupBy("host", "line").agg(F.count("*").alias("documents"))
-              .where(F.col("documents") > max_documents).select("host", "line"))
-    removed = (told_apart.select("host", "line", "t1", "t2", "words").join(common, ["host", "line"])
+    rows = stored(texts.select("host", "t1", "t2", F.inline("lines")).groupBy("host", "t1", "t2", "line")
+                  .agg(F.sum("words").alias("words")), "document-lines")
+    common = (rows.groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents)
+              .select("host", "line", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")))
+    removed = (rows.withColumn("salt", F.pmod("t1", F.lit(salts)).cast("int")).join(common, ["host", "line", "salt"])
                .groupBy("host", "t1", "t2").agg(F.sum("words").alias("removed")))
 
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from array import array
@@ -140,7 +141,7 @@ def test_boilerplate_is_counted_per_host_and_copies_are_spared(spark):
     prose = lambda k, n: " ".join(f"w{k}x{i}" for i in range(n))
     notice = prose("n", 200)
     rows = ([(i, f"{prose(i, 30)}\n{notice}", "a") for i in range(30)] + [(100, f"{prose(100, 30)}\n{notice}", "b")]
-            + [(200 + i, f"{prose(200, 90)}\n{prose(201, 90)}\n{prose(1000 + i, 5)}", "a") for i in range(30)])
+            + [(200 + i, f"{prose(200, 90)}\n{prose(201, 90)}", "a") for i in range(30)])
     got = {r["doc_id"]: r for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id int, text string, source string"),
                                                         "doc_id", "text", "source").collect()}
     assert not any(got[i]["kept"] for i in range(30)) and got[0]["boilerplate_words"] == 200
@@ -148,6 +149,37 @@ def test_boilerplate_is_counted_per_host_and_copies_are_spared(spark):
     assert sum(got[200 + i]["kept"] for i in range(30)) == 30
 
 
+def test_pages_with_short_titles_do_not_hide_their_menu(spark):
+    menu = " ".join(f"menu{i}" for i in range(400))
+    for words in (1, 5, 6):
+        rows = [(i, f"{' '.join(f't{i}x{k}' for k in range(words))}\n{menu}", "a") for i in range(40)]
+        got = quality_rules.judge(spark.createDataFrame(rows, "doc_id int, text string, source string"), "doc_id", "text", "source")
+        assert {(r["boilerplate_words"], r["kept"]) for r in got.collect()} == {(400, False)}
+
+
+def test_verdicts_equal_plain_counting_of_texts_for_each_line(spark):
+    rnd = random.Random(6)
+    lines_ = [" ".join(f"l{k}w{i}" for i in range(rnd.randint(1, 40))) for k in range(6)]
+    rows = [(i, "\n".join(rnd.choices(lines_, k=rnd.randint(0, 6)) + [f"own{i} " * rnd.randint(0, 2)] + [f"x{i}y{j}" for j in range(rnd.randint(0, 40))]),
+             rnd.choice(["a", "b", None])) for i in range(240)]
+    rows += rows[:20] + [(999, None, "a")]
+    texts = defaultdict(set)
+    for _, text, host in rows:
+        for line in {x.strip().lower() for x in (text or "").split("\n")} - {""}:
+            texts[host, line].add(text)
+    want = Counter()
+    for i, text, host in rows:
+        words = (text or "").split()
+        removed = sum(len(x.split()) for x in (text or "").split("\n") if len(texts[host, x.strip().lower()]) > 20)
+        windows = Counter(zip(words, words[1:], words[2:]))
+        repeated = {k + j for k, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for j in range(3)}
+        failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
+        want[i, removed, not failed and len(words) - removed >= 0.2 * len(words)] += 1
+    got = quality_rules.judge(spark.createDataFrame(rows, "doc_id int, text string, source string"), "doc_id", "text", "source")
+    assert Counter((r["doc_id"], r["boilerplate_words"], r["kept"]) for r in got.collect()) == want
+    assert {kept for _, _, kept in want} == {True, False} and any(removed for _, removed, _ in want)
+
+
 def test_boilerplate_of_many_lines_is_found(spark):
     line = lambda k: " ".join(f"w{k}x{i}" for i in range(8))
     menu = "\n".join(line(f"m{k}") for k in range(50))

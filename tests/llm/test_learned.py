@@ -147,3 +147,19 @@ def test_components_of_chains_and_stars(spark):
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     assert got == {i: 0 for i in range(1, 61)} | {i: 200 for i in range(201, 260)}
     assert components(spark.createDataFrame([], "a bigint, b bigint")).collect() == []
+
+
+def test_short_values_are_judged_where_they_are_assigned():
+    text = "note: this, pwd=ab12x, key: 'Zq9!' and x = y; a longish-word"
+    assert [text[a:b] for a, b in secret_scan.places(text)] == ["this", "ab12x", "longish-word"]
+
+
+def test_secret_scan_without_secrets_to_learn_from_finds_none(spark):
+    # both the finding and the document are made up
+    columns = "id int, t string, y int, row int, found string"
+    harmless = spark.createDataFrame([(1, "commit 2fd4e1c67a2d28fced84", 0, 1, "x")], columns)
+    assert secret_scan.train(harmless, "t", "y") is None and secret_scan.train(harmless.where("id = 0"), "t", "y") is None
+    assert [tuple(r) for r in secret_scan.find(harmless, "id", "t", None).collect()] == [(1, 1, [])]
+    leaked = secret_scan.train(harmless.withColumn("y", F.lit(1)), "t", "y")
+    assert secret_scan.find(harmless, "row", "t", leaked).first()["n_candidates"] == 1
+    assert secret_scan.find(harmless.where("id = 0"), "id", "t", leaked).count() == 0

@@ -24,7 +24,7 @@ from marketlens.llm.bpe import FIRST_NEWER, WORDS
 
 NEVER = np.iinfo(np.int32).max
 #: Characters of distinct pieces that a worker remembers before it starts afresh.
-REMEMBERED = 12_000_000
+REMEMBERED = 5_000_000
 #: Where a text can be cut before it is searched for words: at a single space between them.
 BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 #: Cells of a matrix, and bytes of a word from which on it is handled alone.

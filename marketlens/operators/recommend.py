@@ -90,9 +90,13 @@ def tfidf_terms(items: DataFrame, id_col: str, text: Column) -> DataFrame:
         "id", "term", (F.col("tf") * F.log((n_items + 1) / (F.col("df") + 1))).alias("weight"))
 
 
-def cosine_pairs_sparse(weights: DataFrame, threshold: float) -> DataFrame:
+def cosine_pairs_sparse(weights: DataFrame, threshold: float, best: int | None = None) -> DataFrame:
     """Ordered pairs of different ids whose sparse cosine is strictly above ``threshold``.
 
+    With ``best``, only pairs that can be among an item's ``best`` most similar others, ties by smaller id, are sure to
+    be returned. Identical items are all equally similar to any other, so the ``best + 1`` smallest ids of them are
+    enough, and a large group of copies is never paired with itself.
+
     Exact, with three reductions that never lose a qualifying pair:
 
     * zero weights are dropped, since they add nothing to a dot product;
@@ -108,7 +112,7 @@ def cosine_pairs_sparse(weights: DataFrame, threshold: float) -> DataFrame:
     """
     w = weights.where(F.col("weight") > 0)
     sig = w.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("vec"))
-    sig = sig.withColumn("sig", F.xxhash64(F.to_json("vec")))
+    sig = sig.withColumn("sig", F.struct(F.xxhash64(F.to_json("vec")), F.xxhash64(F.lit(1), F.to_json("vec"))))
     vecs = sig.groupBy("sig").agg(F.first("vec").alias("vec"))
     norm = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda acc, e: acc + e["weight"] * e["weight"]))
     unit = (vecs.select("sig", F.explode("vec").alias("e"), norm.alias("norm"))
@@ -128,6 +132,9 @@ def cosine_pairs_sparse(weights: DataFrame, threshold: float) -> DataFrame:
     members = sig.select("id", "sig")
     m1 = members.select(F.col("id").alias("id"), F.col("sig").alias("s1"))
     m2 = members.select(F.col("id").alias("other"), F.col("sig").alias("s2"))
+    if best is not None:
+        place = F.row_number().over(Window.partitionBy("s2").orderBy("other"))
+        m2 = m2.withColumn("_place", place).where(F.col("_place") <= best + 1).drop("_place")
     out = sims.join(m1, "s1").join(m2, "s2").where(F.col("id") != F.col("other"))
     return out.select("id", "other", F.least(F.col("sim"), F.lit(1.0)).alias("sim"))
 

@@ -57,7 +57,7 @@ def movie_content_similarity(spark: SparkSession, root: str, threshold: float =
 def ugc_content_similarity(spark: SparkSession, root: str, threshold: float = 0.9, n: int = 30) -> DataFrame:
     items = read_table(spark, root, "ugc_content")
     w = rec.tfidf_terms(items, "id", F.col("content"))
-    pairs = rec.cosine_pairs_sparse(w, threshold)
+    pairs = rec.cosine_pairs_sparse(w, threshold, n)
     return rec.ranked_lists(pairs, "id", "other", "sim", n).select("id", "rank", "other", "sim")
 
 

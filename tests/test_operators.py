@@ -209,3 +209,13 @@ def test_hourly_url_visitors_counts_addresses_once_an_hour(spark):
             ("2", dt.datetime(2026, 1, 1, 5, 2), "/a"), ("1", dt.datetime(2026, 1, 1, 6), "/a"), ("1", dt.datetime(2026, 1, 1, 6), "/A")]
     got = logs.hourly_url_visitors(spark.createDataFrame(rows, "ip string, ts timestamp, url string")).collect()
     assert {(r.hour_start.hour, r.url, r.visitors) for r in got} == {(5, "/a", 2), (6, "/a", 1), (6, "/A", 1)}
+
+
+def test_copies_of_an_item_are_not_all_paired_with_each_other(spark):
+    from marketlens.operators import recommend as rec
+    weights = spark.createDataFrame([(i, t, 1.0) for i in range(200) for t in ("a", "b")] + [(500, t, 1.0) for t in ("a", "b", "c")],
+                                    "id long, term string, weight double")
+    few, whole = rec.cosine_pairs_sparse(weights, 0.5, 3), rec.cosine_pairs_sparse(weights, 0.5)
+    lists = [sorted((r.id, r["rank"], r.other) for r in rec.ranked_lists(p, "id", "other", "sim", 3).collect()) for p in (few, whole)]
+    assert lists[0] == lists[1] and len(lists[0]) == 3 * 201
+    assert few.count() < 5 * 201 < whole.count()

@@ -8,13 +8,15 @@ Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.expressions import SPACES, text_key
 from marketlens.llm.storage import stored
+from marketlens.session import work_dir
+from marketlens.sources.files import read_collection, replace_collection
 
 FANOUT = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -37,36 +39,69 @@ def keyed(df: DataFrame, text_col: str) -> DataFrame:
 
 
 class LineRuns:
-    """How many documents have each line, over all batches added so far."""
+    """How many documents have each line, over all batches added so far, in a store that later sessions can open again.
 
-    def __init__(self) -> None:
-        self.levels: list[list[DataFrame]] = [[]]
+    All runs are partitions of one table, bucketed and sorted by line, so runs are merged and read without a shuffle.
+    A manifest lists the runs in use by level; a run that a lost job left behind is never read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        """Open the store in ``folder``, or start one there; by default in a new folder.
+
+        A new store has as many buckets as the session has shuffle partitions.
+        """
+        self.spark, self.folder = spark, folder or work_dir(spark, "line-runs")
+        self.table = f"line_runs_{uuid.uuid4().hex}"
+        self.levels: list[list[str]] = [[]]
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        try:
+            known = read_collection(spark, self.folder, "manifest").orderBy("level", "run").collect()
+        except FileNotFoundError:
+            known = []
+        for r in known:
+            self.levels += [[] for _ in range(r["level"] + 1 - len(self.levels))]
+            self.levels[r["level"]].append(r["run"])
+            self.buckets = r["buckets"]
+        location = f"{self.folder}/runs".replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {self.table} (line BIGINT, documents BIGINT, run STRING) USING parquet PARTITIONED BY (run) "
+                  f"CLUSTERED BY (line) SORTED BY (line) INTO {self.buckets} BUCKETS LOCATION '{location}'")
+        if known:
+            spark.catalog.recoverPartitions(self.table)
 
     def add(self, keys: DataFrame, batches: int = 1) -> None:
         """Add documents given by their ``keys``; a large table is dealt into several batches in one pass."""
         rows = keys.select(F.pmod("t1", F.lit(batches)).alias("batch"), F.explode(F.array_distinct("keys")).alias("line"))
-        counts = rows.where("line IS NOT NULL").groupBy("line", "batch").agg(F.count("*").alias("documents"))
-        runs = stored(counts.sortWithinPartitions("batch", "line"), "line-runs", ["batch"])
-        for batch in range(batches):
-            self.levels[0].append(runs.where(F.col("batch") == batch).select("line", "documents"))
+        counts = rows.where("line IS NOT NULL").groupBy("line").agg(
+            F.array(*[F.count_if(F.col("batch") == b) for b in range(batches)]).alias("counts"))
+        names = [uuid.uuid4().hex for _ in range(batches)]
+        runs = counts.select("line", F.posexplode("counts").alias("batch", "documents")).where("documents > 0")
+        self._write(runs.select("line", "documents", F.array(*map(F.lit, names))[F.col("batch")].alias("run")))
+        for name in names:
+            self.levels[0].append(name)
             self._compact()
+        listed = [(level, run, self.buckets) for level, runs in enumerate(self.levels) for run in runs]
+        manifest = self.spark.createDataFrame(listed, "level int, run string, buckets int")
+        replace_collection(manifest.coalesce(1), self.folder, "manifest")
+
+    def _write(self, runs: DataFrame) -> None:
+        runs.write.mode("append").format("parquet").partitionBy("run").bucketBy(self.buckets, "line").sortBy("line").saveAsTable(self.table)
 
     def _compact(self) -> None:
         for level, runs in enumerate(self.levels):
             if len(runs) >= FANOUT:
-                merged = stored(self._merged(runs).sortWithinPartitions("line"), f"line-runs-{level + 1}")
+                merged = uuid.uuid4().hex
+                self._write(self.counts(runs).withColumn("run", F.lit(merged)))
                 self.levels[level] = []
                 self.levels[level + 1:level + 2] = [[*(self.levels + [[]])[level + 1], merged]]
 
-    @staticmethod
-    def _merged(runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, runs).groupBy("line").agg(F.sum("documents").alias("documents"))
+    def counts(self, runs: list[str] | None = None) -> DataFrame:
+        """``(line, documents)`` over the given runs, or all."""
+        runs = [run for level in self.levels for run in level] if runs is None else runs
+        return self.spark.table(self.table).where(F.col("run").isin(runs)).groupBy("line").agg(F.sum("documents").alias("documents"))
 
     def common(self, min_documents: int) -> DataFrame:
         """Column ``line``: the keys that at least ``min_documents`` documents have."""
-        runs = [run for level in self.levels for run in level]
-        counts = runs[0] if len(runs) == 1 else self._merged(runs)
-        return counts.where(F.col("documents") >= min_documents).select("line")
+        return self.counts().where(F.col("documents") >= min_documents).select("line")
 
 
 def without_common_lines(df: DataFrame, text_col: str, keys: DataFrame, common: DataFrame) -> DataFrame:
@@ -95,6 +130,6 @@ def drop_common_lines(df: DataFrame, text_col: str, min_documents: int = 10, bat
     Columns ``n_lines`` and ``n_dropped`` are added, or replaced; all others stay as they are.
     """
     keys = keyed(df, text_col)
-    runs = LineRuns()
+    runs = LineRuns(df.sparkSession)
     runs.add(keys, batches)
     return without_common_lines(df, text_col, keys, runs.common(min_documents))

@@ -115,7 +115,7 @@ def test_common_lines_are_dropped_everywhere(docs):
 
 
 def test_runs_are_merged_by_level(spark):
-    runs = lines.LineRuns()
+    runs = lines.LineRuns(spark)
     for day in range(9):  # invented batches that share one line
         batch = spark.createDataFrame([(f"day {day}\nevery day",)], "text string")
         runs.add(lines.keyed(batch, "text"))
@@ -123,6 +123,23 @@ def test_runs_are_merged_by_level(spark):
     assert runs.common(9).count() == 1 and runs.common(1).count() == 10
 
 
+def test_another_session_reads_and_merges_stored_runs_without_a_shuffle(spark, tmp_path):
+    batch = lambda day: lines.keyed(spark.createDataFrame([(f"day {day}\nevery day",)] * 2, "text string"), "text")
+    first = lines.LineRuns(spark, f"{tmp_path}/it's a store")
+    for day in range(3):  # invented batches that share one line
+        first.add(batch(day))
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "7")
+    second = lines.LineRuns(other, first.folder)
+    assert (second.levels, second.buckets) == ([sorted(first.levels[0])], first.buckets)
+    counts = second.counts()
+    assert sorted(r.documents for r in counts.collect()) == [2, 2, 2, 6]
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    second.add(batch(3), batches=2)
+    assert [len(level) for level in second.levels] == [1, 1]
+    assert sorted(r.documents for r in second.counts().collect()) == [2, 2, 2, 2, 8]
+
+
 def test_counts_within_a_text(docs):
     got = quality_rules.judge(docs, "doc_id", "text", "source").collect()
     want = Counter()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = ["home", "chunk", "cell", "part"]
+PAIRS = 200_000  # distances held at once
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -24,19 +25,23 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _closest(k: int):
     def run(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"id": [], "other": [], "distance": []})]
         if len(queries) and len(rows):
-            a, b, ids = np.vstack(queries["v"]), np.vstack(rows["v"]), rows["id"].to_numpy()
-            rough = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * a @ b.T
+            b, ids = np.vstack(rows["v"]), rows["id"].to_numpy()
             last = min(k, len(b)) - 1
-            limit = np.partition(rough, last, axis=1)[:, last] + 1e-12 * ((a * a).sum(1) + (b * b).sum(1).max())
-            for i, query in enumerate(queries["id"]):
+            for start in range(0, len(queries), -(-PAIRS // len(b))):
+                some = queries.iloc[start:start - (-PAIRS // len(b))]
+                a, bound = np.vstack(some["v"]), some["bound"].to_numpy()
+                rough = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * a @ b.T
                 # rounding of the matrix product must not decide between equally distant rows
-                near = np.flatnonzero(rough[i] <= limit[i])
-                exact = np.sqrt(((b[near] - a[i]) ** 2).sum(1))
-                best = np.lexsort((ids[near], exact))[:k]
-                found.append(pd.DataFrame({"id": query, "other": ids[near][best], "distance": exact[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"id": [], "other": [], "distance": []})
+                limit = np.partition(rough, last, axis=1)[:, last] + 1e-12 * ((a * a).sum(1) + (b * b).sum(1).max())
+                query, row = np.nonzero(rough <= limit[:, None])
+                exact = np.sqrt(((b[row] - a[query]) ** 2).sum(1))
+                order = np.lexsort((ids[row], exact, query))
+                place = np.arange(len(order)) - np.searchsorted(query, query)  # query is sorted already
+                best = order[(place < k) & (exact[order] <= bound[query])]
+                found.append(pd.DataFrame({"id": some["id"].to_numpy()[query[best]], "other": ids[row[best]], "distance": exact[best]}))
+        return pd.concat(found[1:] or found)
     return run
 
 
@@ -47,7 +52,7 @@ class PivotIndex:
     They, and the row count and distance range of each cell, are all that leaves the cluster.
     """
 
-    def __init__(self, rows: DataFrame, block_rows: int = 1024, max_pivots: int = 1024) -> None:
+    def __init__(self, rows: DataFrame, block_rows: int = 4096, max_pivots: int = 1024) -> None:
         self.block_rows = block_rows
         count = min(max_pivots, -(-rows.count() // block_rows))
         drawn = rows.orderBy(F.xxhash64("id"), "id").limit(count).collect()
@@ -96,10 +101,10 @@ class PivotIndex:
                 least = np.fmax(np.maximum(far - high, low - far), beyond)
                 # the slack covers the rounding of distances
                 open_ = (least <= batch["bound"].to_numpy()[:, None] + 1e-6 * scale) & (own != home[:, None])
-                yield batch.drop(columns="bound").assign(cells=[own[row].tolist() for row in open_])
+                yield batch.assign(cells=[own[row].tolist() for row in open_])
         chosen = queries.select("id", "v", "home", "chunk", "bound").mapInPandas(
-            choose, "id long, v array<double>, home int, chunk int, cells array<int>")
-        return chosen.select("id", "v", "home", "chunk", F.explode("cells").alias("cell"))
+            choose, "id long, v array<double>, home int, chunk int, bound double, cells array<int>")
+        return chosen.select("id", "v", "home", "chunk", "bound", F.explode("cells").alias("cell"))
 
     def _search(self, visits: DataFrame, k: int) -> DataFrame:
         """The ``k`` nearest rows in each part of the visited cells."""
@@ -118,7 +123,7 @@ class PivotIndex:
         placed = self._placed(queries).withColumnRenamed("cell", "home").checkpoint()
         sizes = {r["home"]: r["count"] for r in placed.groupBy("home").count().collect()}
         placed = placed.select("id", "v", "home", F.pmod(F.xxhash64("id"), self._parts("home", sizes)).cast("int").alias("chunk"))
-        first = _best(self._search(placed.withColumn("cell", F.col("home")), k), k)
+        first = _best(self._search(placed.withColumn("cell", F.col("home")).withColumn("bound", F.lit(float("inf"))), k), k)
         if len(self.cells) == 1:
             return first
         first = first.checkpoint()

@@ -68,3 +68,21 @@ def posts_by_author(actions: DataFrame, authors: DataFrame, bucket_ms: int = 86_
     within = Window.partitionBy("author", "bucket").orderBy("ts", "post_seq")
     numbered = p.withColumn("at", F.row_number().over(within)).join(before, ["author", "bucket"])
     return numbered.select("author", (F.col("before") + F.col("at")).cast("int").alias("pos"), "post_seq", "ts", "content")
+
+
+def follow_suggestions(actions: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` authors that most of a user's followed authors follow, leaving out the user and those already followed.
+
+    Ties go to the author with more followers, then to the lower name. Work grows with the number of two-step paths;
+    paths through one author are counted before they are shuffled, and adaptive execution splits that author's join.
+    """
+    edges = follow_graph(actions).where(F.col("author").isNotNull())
+    followers = edges.groupBy("author").agg(F.count("follower").alias("followers"))
+    first = edges.select(F.col("follower").alias("uid"), F.col("author").alias("via"))
+    second = edges.select(F.col("follower").alias("via"), "author")
+    paths = first.join(second, "via").where(F.col("uid") != F.col("author"))
+    common = paths.groupBy("uid", "author").agg(F.count("*").alias("common"))
+    new = common.join(edges.withColumnRenamed("follower", "uid"), ["uid", "author"], "left_anti").join(followers, "author")
+    w = Window.partitionBy("uid").orderBy(F.col("common").desc(), F.col("followers").desc(), "author")
+    ranked = new.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return ranked.select("uid", "rank", "author", "common", "followers")

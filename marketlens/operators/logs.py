@@ -7,7 +7,9 @@ a companion that returns the rejected lines with their reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import jtrim, split_drop_trailing
@@ -168,6 +170,35 @@ def daily_goods_performance(events: DataFrame) -> DataFrame:
                          "page_views", "load_failures", "exits", "avg_stay", "favorites")
 
 
+def app_sessions(events: DataFrame, starts: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Visits of each device: its launches and events in time order, cut wherever more than ``gap`` passes without any.
+
+    Activity within one time slot as long as the gap never spans a cut, so it is summed by device and slot first. A busy
+    device then has at most one row for each slot, however much it does. Activity without a time or device is left out.
+    """
+    width = gap // timedelta(microseconds=1)
+    name = F.col("event_name")
+    kind = (F.when((name == "newsdetail") & (F.col("kv")["action"] == "2"), "page view").when(name == "error", "error")
+            .otherwise("event"))
+    activity = (events.select("mid", F.col("event_time").alias("at"), kind.alias("kind"))
+                .union(starts.select("mid", "client_time", F.lit("launch"))).where((F.col("mid") != "") & F.col("at").isNotNull()))
+    micros = F.unix_micros("at")
+    slots = activity.groupBy("mid", (micros - F.pmod(micros, F.lit(width))).alias("slot")).agg(
+        F.min("at").alias("start_time"), F.max("at").alias("end_time"),
+        F.count_if(F.col("kind") == "launch").alias("launches"), F.count_if(F.col("kind") != "launch").alias("events"),
+        F.count_if(F.col("kind") == "page view").alias("page_views"), F.count_if(F.col("kind") == "error").alias("errors"))
+    device = Window.partitionBy("mid").orderBy("slot")
+    pause = F.unix_micros("start_time") - F.unix_micros(F.lag("end_time").over(device))
+    number = F.count_if("begins").over(device.rowsBetween(Window.unboundedPreceding, 0)) + 1
+    numbered = slots.withColumn("begins", pause > width).withColumn("session_no", number.cast("int"))
+    counts = ("launches", "events", "page_views", "errors")
+    visits = numbered.groupBy("mid", "session_no").agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), *(F.sum(c).alias(c) for c in counts))
+    length = F.floor((F.unix_micros("end_time") - F.unix_micros("start_time")) / 1_000_000)
+    return visits.select("mid", "session_no", F.to_date("start_time").alias("dt"), "start_time", "end_time",
+                         length.alias("duration_s"), *counts)
+
+
 # ---------------------------------------------------------------- access lines
 
 _LONG_FORM = r'^([^ ]+) +([^ ]+) +([^ ]+) +([^ ]+) +([^ ]+) +(.*)$'
@@ -301,14 +332,19 @@ def game_purchases(records: DataFrame) -> DataFrame:
         ts.alias("ts"), F.to_date(ts).alias("dt"))
 
 
+def _purchase() -> tuple[Column, Column]:
+    """Whether a parsed record is a diamond-shop purchase, and its price, 0 for other records."""
+    first = F.get(F.col("r.events"), 0)
+    bought = F.coalesce(first["en"] == "diamondShop", F.lit(False))
+    return bought, F.when(bought, _lookup(first["kv"]["buyKind"], BUY_KIND_PRICES, 0)).otherwise(0)
+
+
 def daily_game_revenue(records: DataFrame) -> DataFrame:
     """Revenue, paying devices and pay rate of each game and UTC day, beside the devices active that day.
 
     Counts valid records only. Devices are summed up first, so no game is gathered in one task.
     """
-    first = F.get(F.col("r.events"), 0)
-    bought = F.coalesce(first["en"] == "diamondShop", F.lit(False))
-    price = F.when(bought, _lookup(first["kv"]["buyKind"], BUY_KIND_PRICES, 0)).otherwise(0)
+    bought, price = _purchase()
     by_device = (parse_game_records(records).where(_is_valid_record())
                  .groupBy(F.col("r.common.game_name").alias("game_name"), F.to_date(F.timestamp_millis("r.ts")).alias("dt"),
                           F.col("r.common.mid").alias("mid"))
@@ -321,6 +357,31 @@ def daily_game_revenue(records: DataFrame) -> DataFrame:
                          F.when(F.col("paying_devices") > 0, F.col("revenue") / F.col("paying_devices")).alias("revenue_per_payer"))
 
 
+def game_cohort_revenue(records: DataFrame) -> DataFrame:
+    """What the devices that a channel brought to a game on a date have spent by each later day with any of them active.
+
+    A device belongs to the channel of its earliest record in the game. Valid records are summed by device and day first,
+    so the windows see one row for each active day of a device, and of a cohort, at most.
+    """
+    record = F.struct(F.col("r.ts"), "kafka_partition", "kafka_offset", F.col("r.common.ch"))
+    active = (parse_game_records(records).where(_is_valid_record())
+              .groupBy(F.col("r.common.game_name").alias("game_name"), F.col("r.common.mid").alias("mid"),
+                       F.to_date(F.timestamp_millis("r.ts")).alias("dt"))
+              .agg(F.sum(_purchase()[1]).alias("revenue"), F.min(record).alias("record")))
+    device = Window.partitionBy("game_name", "mid")
+    joined = active.select(
+        "game_name", "dt", "revenue", F.min("dt").over(device).alias("join_date"), F.min("record").over(device)["ch"].alias("ch"),
+        F.min(F.when(F.col("revenue") > 0, F.col("dt"))).over(device).alias("first_paid"))
+    cohort = ["game_name", "join_date", "ch"]
+    days = joined.groupBy(*cohort, F.date_diff("dt", "join_date").alias("day_number")).agg(
+        F.count("*").alias("active_devices"), F.sum("revenue").alias("spent"),
+        F.count_if(F.col("dt") == F.col("first_paid")).alias("new_payers"))
+    so_far = Window.partitionBy(*cohort).orderBy("day_number").rowsBetween(Window.unboundedPreceding, 0)
+    totals = days.select(*cohort, "day_number", F.first("active_devices").over(so_far).alias("devices"), "active_devices",
+                         F.sum("new_payers").over(so_far).alias("payers"), F.sum("spent").over(so_far).alias("revenue"))
+    return totals.withColumn("revenue_per_device", F.col("revenue") / F.col("devices"))
+
+
 def game_records_in_range(records: DataFrame, game_name: str, from_dt: str, to_dt: str) -> DataFrame:
     """Device and time of one game's records within an inclusive UTC date range."""
     f = flatten_game_log(records)

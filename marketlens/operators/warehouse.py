@@ -292,6 +292,36 @@ def allocate_payment(wide: DataFrame) -> DataFrame:
             .drop("_amt", "_orig", "_final", "_prop", "_running", "_given", "_hit"))
 
 
+CUBE_DIMENSIONS = ["province_id", "tm_id", "category3_id", "user_age_group"]
+
+
+def sales_cube(allocated: DataFrame) -> DataFrame:
+    """Daily orders, buyers, quantity and paid amount for every combination of ``CUBE_DIMENSIONS``.
+
+    ``allocated`` holds wide order lines with their ``final_detail_amount``. ``level`` names the dimensions of a row;
+    the others are null there, as unknown values are. Lines are summed by order before the buyer's dimensions fan out,
+    and by buyer after, so that no distinct count has to keep its members.
+    """
+    level = [F.col(f"with_{c}") for c in CUBE_DIMENSIONS]
+    sums = [F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")]
+
+    def fan_out(df: DataFrame, dims: list[str], keys: list[str], *aggs: Column) -> DataFrame:
+        subsets = [[], dims[:1], dims[1:], dims]
+        flags = [(F.grouping(c) == 0).alias(f"with_{c}") for c in dims]
+        return df.groupingSets([[*keys, *s] for s in subsets], *keys, *dims).agg(*flags, *aggs)
+
+    lines = allocated.select("order_id", "user_id", "dt", *CUBE_DIMENSIONS, F.coalesce("sku_num", F.lit(0)).alias("quantity"),
+                             F.coalesce("final_detail_amount", F.lit(0)).cast(MONEY).alias("amount"))
+    of_line, of_order = ["tm_id", "category3_id"], ["province_id", "user_age_group"]
+    orders = fan_out(lines, of_line, ["dt", "order_id", "user_id", *of_order], *sums)
+    line_level = [*of_line, *(f"with_{c}" for c in of_line)]
+    buyers = fan_out(orders, of_order, ["dt", "user_id", *line_level], F.count("*").alias("orders"), *sums)
+    totals = buyers.groupBy("dt", *CUBE_DIMENSIONS, *level).agg(
+        F.sum("orders").alias("orders"), F.count("user_id").alias("buyers"), *sums)
+    names = F.concat_ws(",", *(F.when(flag, c) for flag, c in zip(level, CUBE_DIMENSIONS)))
+    return totals.select(names.alias("level"), "dt", *CUBE_DIMENSIONS, "orders", "buyers", "quantity", F.col("amount").cast(MONEY).alias("amount"))
+
+
 def brand_revenue(allocated: DataFrame) -> DataFrame:
     """Allocated payments summed by brand (null brand is its own row)."""
     return (allocated.groupBy("tm_id", "tm_name")

@@ -31,6 +31,10 @@ def posts_by_author(spark: SparkSession, root: str, authors: list[str] | None =
     return feed.posts_by_author(_actions(spark, root), spark.createDataFrame([(x,) for x in authors], "author string"))
 
 
+def follow_suggestions(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return feed.follow_suggestions(_actions(spark, root), n)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
 FOLLOW_GRAPH_SQL = """
@@ -57,3 +61,14 @@ POSTS_BY_AUTHOR_SQL = """
 SELECT uid AS author, CAST(row_number() OVER (PARTITION BY uid ORDER BY ts, seq) AS INTEGER) AS pos, seq AS post_seq, ts, content
 FROM feed_actions WHERE action = 'publish' AND uid IN ('u0000000001', 'u0000000002', 'u0000000021')
 """
+
+FOLLOW_SUGGESTIONS_SQL = f"""
+WITH e AS (SELECT * FROM ({FOLLOW_GRAPH_SQL}) WHERE author IS NOT NULL),
+     c AS (SELECT x.follower AS uid, y.author, count(*) AS common FROM e x JOIN e y ON y.follower = x.author
+           WHERE x.follower <> y.author GROUP BY x.follower, y.author)
+SELECT c.uid, CAST(row_number() OVER (PARTITION BY c.uid ORDER BY c.common DESC, f.followers DESC, c.author) AS INTEGER) AS rank,
+       c.author, c.common, f.followers
+FROM c JOIN (SELECT author, count(*) AS followers FROM e GROUP BY author) f USING (author)
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.follower = c.uid AND e.author = c.author)
+QUALIFY rank <= 10
+"""

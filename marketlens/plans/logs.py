@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def app_start_table(spark: SparkSession, root: str) -> DataFrame:
     return logs.app_start_table(ingest_app_logs(spark, root))
 
 
+def app_sessions(spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    tagged = ingest_app_logs(spark, root)
+    return logs.app_sessions(logs.app_event_rows(tagged), logs.app_start_table(tagged), gap)
+
+
 def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
     return logs.parse_access_log(read_table(spark, root, "access_log"))
 
@@ -56,6 +63,10 @@ def daily_game_revenue(spark: SparkSession, root: str) -> DataFrame:
     return logs.daily_game_revenue(read_table(spark, root, "game_records"))
 
 
+def game_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return logs.game_cohort_revenue(read_table(spark, root, "game_records"))
+
+
 def daily_ad_performance(spark: SparkSession, root: str) -> DataFrame:
     return logs.daily_ad_performance(app_event_rows(spark, root))
 
@@ -193,3 +204,33 @@ SELECT source, id, instant, epoch_ms(instant) AS epoch_ms, CAST(floor(epoch_ms(i
        strftime(instant, '%Y-%m-%d %H:%M:%S') AS text, CAST(hour(instant) AS INTEGER) AS hr
 FROM v
 """
+
+GAME_COHORT_REVENUE_SQL = f"""
+WITH r AS (SELECT g.*, CAST(g.ts AS DATE) AS dt, coalesce(p.price, 0) AS price
+           FROM {_GAME} g LEFT JOIN ({GAME_PURCHASES_SQL}) p USING (kafka_partition, kafka_offset)),
+     d AS (SELECT game_name, mid, ch, dt AS join_date FROM r
+           QUALIFY row_number() OVER (PARTITION BY game_name, mid ORDER BY ts, kafka_partition, kafka_offset) = 1),
+     x AS (SELECT r.game_name, r.mid, r.dt, r.price, d.ch, d.join_date FROM r JOIN d ON r.game_name = d.game_name AND r.mid = d.mid),
+     days AS (SELECT DISTINCT game_name, join_date, ch, dt FROM x)
+SELECT y.game_name, y.join_date, y.ch, CAST(y.dt - y.join_date AS INTEGER) AS day_number, count(DISTINCT x.mid) AS devices,
+       count(DISTINCT x.mid) FILTER (WHERE x.dt = y.dt) AS active_devices,
+       count(DISTINCT x.mid) FILTER (WHERE x.price > 0 AND x.dt <= y.dt) AS payers,
+       CAST(coalesce(sum(x.price) FILTER (WHERE x.dt <= y.dt), 0) AS BIGINT) AS revenue,
+       coalesce(sum(x.price) FILTER (WHERE x.dt <= y.dt), 0) / count(DISTINCT x.mid) AS revenue_per_device
+FROM days y JOIN x ON x.game_name = y.game_name AND x.join_date = y.join_date AND x.ch IS NOT DISTINCT FROM y.ch
+GROUP BY y.game_name, y.join_date, y.ch, y.dt
+"""
+
+# over the views app_events (mid, event_time, event_name, action) and app_starts (mid, client_time)
+APP_SESSIONS_SQL = """
+WITH a AS (SELECT mid, event_time AS t, event_name, action FROM app_events
+           UNION ALL SELECT mid, client_time, NULL, NULL FROM app_starts),
+     b AS (SELECT *, t - lag(t) OVER (PARTITION BY mid ORDER BY t) > INTERVAL 30 MINUTE AS begins
+           FROM a WHERE mid <> '' AND t IS NOT NULL),
+     c AS (SELECT *, 1 + count(*) FILTER (WHERE begins) OVER (PARTITION BY mid ORDER BY t) AS session_no FROM b)
+SELECT mid, CAST(session_no AS INTEGER) AS session_no, CAST(min(t) AS DATE) AS dt, min(t) AS start_time, max(t) AS end_time,
+       epoch_us(max(t) - min(t)) // 1000000 AS duration_s, count(*) FILTER (WHERE event_name IS NULL) AS launches,
+       count(event_name) AS events, count(*) FILTER (WHERE event_name = 'newsdetail' AND action = '2') AS page_views,
+       count(*) FILTER (WHERE event_name = 'error') AS errors
+FROM c GROUP BY mid, session_no
+"""

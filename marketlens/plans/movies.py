@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import recommend as rec
 from marketlens.operators import search
+from marketlens.operators import tags as tagging
+from marketlens.session import work_dir
+from marketlens.sources import files
 from marketlens.sources.tables import read_table
 
 
@@ -113,6 +116,20 @@ def highlight_movie_matches(spark: SparkSession, root: str, terms: list[str] | N
     return hits.select("mid", search.highlight(F.col("name"), terms).alias("highlighted"))
 
 
+def recommend_by_tags(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the tags and the lists made from them into collections of ``store``, a new folder by default.
+
+    ``tags``, ``rejected_tags`` (with a reason) and ``tag_recommendations`` each replace their version before.
+    """
+    store = store or work_dir(spark, "movie-tags")
+    cleaned = tagging.clean_tags(read_table(spark, root, "movie_tags"), _movies(spark, root))
+    files.replace_collection(cleaned.where("reject_reason IS NULL").drop("reject_reason"), store, "tags")
+    files.replace_collection(cleaned.where("reject_reason IS NOT NULL"), store, "rejected_tags")
+    lists = tagging.recommend_by_tags(files.read_collection(spark, store, "tags"), _ratings(spark, root))
+    files.replace_collection(lists, store, "tag_recommendations")
+    return files.read_collection(spark, store, "tag_recommendations")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
 MOVIE_RATING_COUNTS_SQL = "SELECT mid, count(*) AS count FROM (SELECT DISTINCT * FROM ratings) GROUP BY mid"
@@ -245,3 +262,18 @@ SELECT s.id, CAST(row_number() OVER (PARTITION BY s.id ORDER BY c.play DESC, s.o
        c.author, c.name, c.play, c.praise
 FROM s JOIN ugc_content c ON c.id = s.other WHERE c.ugc_type = 3
 """
+
+RECOMMEND_BY_TAGS_SQL = r"""
+WITH t AS (SELECT uid, mid, lower(regexp_replace(tag, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS tag FROM movie_tags
+           WHERE mid IN (SELECT mid FROM movies)),
+     c AS (SELECT mid, tag, count(DISTINCT uid) AS n FROM t WHERE tag <> '' GROUP BY mid, tag),
+     w AS (SELECT mid, tag, n * ln(((SELECT count(DISTINCT mid) FROM c) + 1) / (count(*) OVER (PARTITION BY tag) + 1)) AS w FROM c),
+     v AS (SELECT mid, tag, w / sqrt(sum(w * w) OVER (PARTITION BY mid)) AS w FROM w WHERE w > 0),
+     l AS (SELECT uid, mid, score FROM ratings WHERE score IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY uid, mid ORDER BY ts DESC, score DESC) = 1),
+     p AS (SELECT uid, tag, sum(w) AS w FROM l JOIN v USING (mid) WHERE score > 3 GROUP BY uid, tag),
+     s AS (SELECT p.uid, v.mid, round(sum(p.w * v.w) / any_value(norm), 6) AS score
+           FROM p JOIN v USING (tag) JOIN (SELECT uid, sqrt(sum(w * w)) AS norm FROM p GROUP BY uid) USING (uid) GROUP BY p.uid, v.mid)
+SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY score DESC, mid) AS INTEGER) AS rank, mid, score FROM s
+WHERE score > 0 AND NOT EXISTS (SELECT 1 FROM ratings r WHERE r.uid = s.uid AND r.mid = s.mid) QUALIFY rank <= 20
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import order_store
 from marketlens.operators import warehouse as wh
 from marketlens.session import checkpoint_root, work_dir
+from marketlens.sources import files
 from marketlens.sources.tables import read_table
 
 AS_OF = "2026-04-10"
@@ -114,6 +115,15 @@ def brand_revenue(spark: SparkSession, root: str) -> DataFrame:
     return wh.brand_revenue(order_payment_allocation(spark, root))
 
 
+def sales_cube(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Daily sales at every level of province, brand, category and buyer age group, kept by day under ``store``.
+
+    The days loaded replace those stored before. Without ``store`` the cube goes to a new folder.
+    """
+    cube = wh.sales_cube(wh.allocate_payment(order_wide(spark, root)))
+    return files.replace_days(cube, store or f"{work_dir(spark, 'sales-cube')}/table").select(cube.columns)
+
+
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     routed = _routed(spark, root, ["order_detail"], SKU_DIMENSIONS)
     skus = wh.sku_dimension(_current(routed))
@@ -269,6 +279,19 @@ BRAND_REVENUE_SQL = f"""
 SELECT tm_id, tm_name, CAST(sum(final_detail_amount) AS DECIMAL(18, 2)) AS amount FROM ({ORDER_PAYMENT_ALLOCATION_SQL}) GROUP BY tm_id, tm_name
 """
 
+SALES_CUBE_SQL = f"""
+WITH l AS (SELECT o.create_date AS dt, o.province_id, d.tm_id, d.category3_id, o.user_age_group, o.order_id, o.user_id, d.sku_num,
+                  a.final_detail_amount
+           FROM ({ORDER_PAYMENT_ALLOCATION_SQL}) a JOIN ({ORDER_DETAIL_ENRICHED_SQL}) d USING (detail_id)
+           JOIN ({ORDER_INFO_ENRICHED_SQL}) o ON o.order_id = d.order_id)
+SELECT concat_ws(',', CASE WHEN grouping(province_id) = 0 THEN 'province_id' END, CASE WHEN grouping(tm_id) = 0 THEN 'tm_id' END,
+                 CASE WHEN grouping(category3_id) = 0 THEN 'category3_id' END,
+                 CASE WHEN grouping(user_age_group) = 0 THEN 'user_age_group' END) AS level,
+       dt, province_id, tm_id, category3_id, user_age_group, count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS buyers,
+       CAST(coalesce(sum(sku_num), 0) AS BIGINT) AS quantity, CAST(coalesce(sum(final_detail_amount), 0) AS DECIMAL(18, 2)) AS amount
+FROM l GROUP BY dt, CUBE (province_id, tm_id, category3_id, user_age_group)
+"""
+
 CATEGORY_REVENUE_SQL = f"""
 SELECT category3_name, CAST(sum(order_price * sku_num) AS DECIMAL(18, 2)) AS amount FROM ({ORDER_DETAIL_ENRICHED_SQL})
 WHERE sku_id IN (SELECT sku_id FROM ({SKU_DIMENSION_SQL})) GROUP BY category3_name

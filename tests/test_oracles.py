@@ -29,6 +29,10 @@ CASES = [
     (metrics.weekly_active_trend, metrics.WEEKLY_ACTIVE_TREND_SQL),
     (metrics.monthly_active_trend, metrics.MONTHLY_ACTIVE_TREND_SQL),
     (metrics.hourly_first_visits, metrics.HOURLY_FIRST_VISITS_SQL),
+    (feed.follow_suggestions, feed.FOLLOW_SUGGESTIONS_SQL),
+    (logs.game_cohort_revenue, logs.GAME_COHORT_REVENUE_SQL),
+    (warehouse.sales_cube, warehouse.SALES_CUBE_SQL),
+    (movies.recommend_by_tags, movies.RECOMMEND_BY_TAGS_SQL),
     (feed.follow_graph, feed.FOLLOW_GRAPH_SQL),
     (feed.build_inboxes, feed.BUILD_INBOXES_SQL),
     (feed.read_feed, feed.READ_FEED_SQL),
@@ -120,6 +124,14 @@ def test_derived_queries_match_reference_sql(spark, tables):
     assert_same(sets, con, warehouse.SKU_PAIRS_SQL)
 
 
+def test_app_sessions_match_reference_sql(spark, tables):
+    root, con = tables
+    events = logs.app_event_rows(spark, root).selectExpr("mid", "event_time", "event_name", "kv['action'] AS action")
+    con.register("app_events", events.toPandas())
+    con.register("app_starts", logs.app_start_table(spark, root).select("mid", "client_time").toPandas())
+    assert_same(logs.app_sessions(spark, root), con, logs.APP_SESSIONS_SQL)
+
+
 def test_wide_rows_and_candidates_match_reference_sql(spark, tables):
     from marketlens.plans import models
     root, con = tables

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import order_store
+from marketlens.operators import order_repair, order_store
 from marketlens.operators import warehouse as wh
 from marketlens.session import checkpoint_root, work_dir
 from marketlens.sources import files
@@ -103,6 +103,28 @@ def daily_order_load(spark: SparkSession, root: str, known_buyers: DataFrame | N
     return order_store.daily_buyers(spark, store, known_buyers)
 
 
+def order_warehouse_repair(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Add the order lines that the stored wide table lacks, and report each day's gaps between orders and lines.
+
+    The streamed warehouse fills ``wide`` under ``store``; without it, all lines go to a new folder. Orders that get lines
+    here have their payment shares stored anew in ``payment_shares``, where the latest version of a line counts. The
+    figures go to the collection ``daily_gaps``. A second run adds nothing and reports the same.
+    """
+    store = store or work_dir(spark, "order-repair")
+    routed = _routed(spark, root, wh.FACT_TABLES, wh.DIMENSION_TABLES)
+    current, orders, details = _current(routed), wh.order_rows(routed), wh.detail_rows(routed)
+    wide = wh.order_wide(wh.enrich_orders(orders, current, wh.user_dimension(current, AS_OF)),
+                         wh.enrich_order_details(details, wh.sku_dimension(current)))
+    added = files.append_new(wide, f"{store}/wide", ["detail_id"], ["dt"]).select("order_id").distinct()
+    concerned = order_repair.lost_lines(orders, details).select("order_id").union(added).distinct()
+    lines = spark.read.schema(wide.schema).parquet(f"{store}/wide").join(concerned, "order_id", "left_semi")
+    shares = wh.allocate_payment(lines).select("detail_id", "order_id", "dt", "amount", "final_detail_amount").checkpoint()
+    anew = shares.join(added, "order_id", "left_semi").withColumn("stored_at", F.current_timestamp())
+    files.index_by_day(anew, f"{store}/payment_shares", "detail_id", "dt", "stored_at")
+    files.replace_collection(order_repair.daily_gaps(orders, details, shares), store, "daily_gaps")
+    return files.read_collection(spark, store, "daily_gaps")
+
+
 def order_payment_allocation(spark: SparkSession, root: str) -> DataFrame:
     routed = _routed(spark, root, wh.FACT_TABLES, SKU_DIMENSIONS)
     lines = wh.payable_lines(wh.order_rows(routed), wh.detail_rows(routed), wh.sku_dimension(_current(routed)))

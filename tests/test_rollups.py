@@ -4,8 +4,9 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from marketlens.operators import feed, logs, tags, warehouse
+from marketlens.operators import feed, logs, order_repair, tags, warehouse
 from marketlens.plans import movies
+from marketlens.plans import warehouse as orders_plans
 from marketlens.sources import files
 
 DAY = dt.datetime(2026, 1, 1, 23, 0)
@@ -83,3 +84,34 @@ def test_unusable_tags_are_set_aside_with_a_reason(spark, small, tmp_path):
     kept, rejected = (files.read_collection(spark, str(tmp_path), c) for c in ("tags", "rejected_tags"))
     assert kept.count() + rejected.count() == spark.read.parquet(f"{small}/movie_tags.parquet").count()
     assert {r.reject_reason for r in rejected.collect()} <= {"no tag", "unknown movie"}
+
+
+def test_gaps_are_counted_on_the_date_of_their_order_or_line(spark):
+    late, unknown = minutes(0) + dt.timedelta(seconds=21), None
+    orders = spark.createDataFrame(
+        [(1, minutes(0), minutes(0), Decimal("10.00")), (2, minutes(0), minutes(120), Decimal("5.00")), (3, minutes(0), unknown, None)],
+        "order_id bigint, change_time timestamp, create_time timestamp, original_total_amount decimal(18,2)")
+    details = spark.createDataFrame(
+        [(11, 1, minutes(0) + dt.timedelta(seconds=20), minutes(0), Decimal("2.00"), 2), (12, 1, late, minutes(120), Decimal("6.00"), 1),
+         (13, 2, unknown, minutes(0), Decimal("4.00"), 1), (14, 9, minutes(0), minutes(0), None, None), (15, None, minutes(0), unknown, None, 1)],
+        "detail_id bigint, order_id bigint, change_time timestamp, create_time timestamp, order_price decimal(18,2), sku_num bigint")
+    shares = spark.createDataFrame([(11, Decimal("3.00")), (12, Decimal("5.00")), (13, None)], "detail_id bigint, final_detail_amount decimal(18,2)")
+    assert {r.detail_id for r in order_repair.lost_lines(orders, details).collect()} == {12, 13}
+    got = {r[0]: tuple(r)[1:] for r in order_repair.daily_gaps(orders, details, shares).collect()}
+    assert got == {dt.date(2026, 1, 1): (1, 3, 1, 1, Decimal("0.00"), 0), dt.date(2026, 1, 2): (1, 1, 0, 1, Decimal("5.00"), 1),
+                   None: (1, 1, 1, 0, Decimal("0.00"), 0)}
+
+
+def test_a_repair_completes_the_wide_table_once(spark, small, tmp_path):
+    wide = orders_plans.order_wide(spark, small)
+    ids = sorted(r.detail_id for r in wide.select("detail_id").collect())
+    wide.where("detail_id % 3 > 0").write.partitionBy("dt").parquet(f"{tmp_path}/wide")
+    reports = []
+    for _ in range(2):
+        reports.append(sorted(map(str, orders_plans.order_warehouse_repair(spark, small, str(tmp_path)).collect())))
+        assert sorted(r.detail_id for r in spark.read.parquet(f"{tmp_path}/wide").select("detail_id").collect()) == ids
+    assert reports[0] == reports[1]
+    shares = files.read_day_index(spark, f"{tmp_path}/payment_shares", "detail_id", "dt", "stored_at")
+    stored = {r.detail_id: r.final_detail_amount for r in shares.collect()}
+    expected = {r.detail_id: r.final_detail_amount for r in orders_plans.order_payment_allocation(spark, small).collect()}
+    assert stored and all(expected[i] == amount for i, amount in stored.items())

@@ -148,3 +148,20 @@ def test_streamed_brand_switches_equal_the_batch_ones(spark, tmp_path):
         "uid", F.timestamp_millis("event_time").alias("ts"), "brand", "delta")
     want = brand_jobs.brand_switch_deltas(spark.createDataFrame(views, schema).drop("file_pos")).select("uid", "ts", "brand", "delta")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_brand_counts_take_one_state_entry_for_many_users(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(brands, "BUCKETS", 4)
+    schema = "uid string, use_type int, brand string, product_id bigint, event_time bigint, file_pos bigint"
+    parts = [[(f"u{i}", 0, "A", 1, i, i) for i in range(40)], [(f"u{i}", 0, "B", k, i, 100 + 2 * i + k) for i in range(40) for k in (0, 1)]]
+    base, calls = str(tmp_path), []
+
+    def run(stream):
+        brands.start_view_numbers(stream, f"{base}/numbers", f"{base}/cp1")
+        numbered = sinks.read_topic(spark, f"{base}/numbers", brands.NUMBERED)
+        calls.append(brands.start_brand_deltas(numbered, f"{base}/deltas", f"{base}/cp2").lastProgress["stateOperators"][0])
+
+    feed(spark, f"{base}/source", parts, schema, run)
+    assert max(c["numRowsTotal"] for c in calls) <= 4
+    got = spark.read.schema(brands.DELTA_OUT).parquet(f"{base}/deltas").groupBy("brand", "delta").count().collect()
+    assert {tuple(r) for r in got} == {("A", 1, 40), ("A", -1, 40), ("B", 1, 40)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import brands as brand_jobs
 from marketlens.operators import logs
-from marketlens.streaming import brands, enrich, sinks, windows
+from marketlens.streaming import brands, enrich, orders, sinks, windows
 
 
 def feed(spark, path, parts, schema, run):
@@ -165,3 +165,20 @@ def test_brand_counts_take_one_state_entry_for_many_users(spark, tmp_path, monke
     assert max(c["numRowsTotal"] for c in calls) <= 4
     got = spark.read.schema(brands.DELTA_OUT).parquet(f"{base}/deltas").groupBy("brand", "delta").count().collect()
     assert {tuple(r) for r in got} == {("A", 1, 40), ("A", -1, 40), ("B", 1, 40)}
+
+
+def test_order_lines_are_joined_in_one_micro_batch_for_each_delivery(spark, tmp_path):
+    def change(seq, table, minute, **data):
+        return seq, f"ods_{table}", "insert", dt.datetime(2026, 1, 1, 0, minute), json.dumps(data)
+
+    parts = [[change(2 * m, "order_info", m, id=m), change(2 * m + 1, "order_detail", m, id=10 + m, order_id=m)]
+             for m in (1, 9, 20)]
+    base = str(tmp_path)
+
+    def run(stream):
+        orders.start_order_line_join(stream, sinks.read_topic(spark, f"{base}/source", orders.ODS_SCHEMA), f"{base}/wide", f"{base}/cp")
+
+    feed(spark, f"{base}/source", parts, orders.ODS_SCHEMA, run)
+    pairs = spark.read.schema(orders.JOINED_SCHEMA).parquet(f"{base}/wide").select("order_id", "detail_id").collect()
+    assert {tuple(r) for r in pairs} == {(1, 11), (9, 19), (20, 30)}
+    assert len([f for f in os.listdir(f"{base}/cp/commits") if f.isdigit()]) == len(parts)

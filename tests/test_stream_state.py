@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -182,3 +183,30 @@ def test_order_lines_are_joined_in_one_micro_batch_for_each_delivery(spark, tmp_
     pairs = spark.read.schema(orders.JOINED_SCHEMA).parquet(f"{base}/wide").select("order_id", "detail_id").collect()
     assert {tuple(r) for r in pairs} == {(1, 11), (9, 19), (20, 30)}
     assert len([f for f in os.listdir(f"{base}/cp/commits") if f.isdigit()]) == len(parts)
+
+
+def test_allocation_keeps_the_sums_of_many_orders_in_few_entries_until_each_expires(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(orders, "ALLOC_BUCKETS", 2)
+
+    def line(order, detail, minute, price):
+        at = dt.datetime(2026, 1, 1) + dt.timedelta(minutes=minute)
+        return order, detail, at, at, 1, Decimal(price), 1, Decimal(30), Decimal(25)
+
+    parts = [[line(o, 10 * o, 0, 10) for o in range(20)],
+             [line(o, 10 * o + 1, 5, 20) for o in range(10)],  # the rest of ten orders
+             [line(50, 500, 60, 10)],
+             [line(51, 510, 61, 10)],
+             [line(50, 501, 62, 20), line(12, 121, 62, 10), line(12, 122, 62, 10)]]  # order 12 is forgotten by now
+    base, entries = str(tmp_path), []
+    skus = spark.createDataFrame([(1, 7, "t")], "sku_id bigint, tm_id bigint, tm_name string")
+
+    def run(stream):
+        query = orders.start_allocation(stream, skus, f"{base}/lines", f"{base}/totals", f"{base}/cp")
+        entries.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+
+    feed(spark, f"{base}/source", parts, orders.JOINED_SCHEMA, run)
+    got = {r.detail_id: r.final_detail_amount for r in sinks.read_batches(spark, f"{base}/lines").collect()}
+    assert max(entries) <= 2
+    assert len(got) == 35 and {got[10 * o] for o in range(20)} == {Decimal("8.33")}
+    assert {got[10 * o + 1] for o in range(10)} | {got[501]} == {Decimal("16.67")}
+    assert got[121] == got[122] == Decimal("8.33")  # not the remainder of 8.34

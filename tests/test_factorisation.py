@@ -2,9 +2,8 @@
 
 import numpy as np
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import functions as F
 
-from marketlens.operators import factorisation, models
+from marketlens.operators import factorisation, models, recommend
 
 
 def _factors(df):
@@ -29,3 +28,11 @@ def test_best_movies_equal_those_of_all_products(spark):
     got = {(r.uid, r["rank"]): r.mid for r in factorisation.best_movies(*tables, 5, block_rows=16).collect()}
     order = np.argsort(-(users @ movies.T), axis=1)[:, :5]
     assert got == {(u, k + 1): order[u, k] for u in range(30) for k in range(5)}
+
+
+def test_users_who_rated_all_near_neighbours_get_those_after_them(spark):
+    sims = spark.createDataFrame([(0, m, 1 - m / 100) for m in range(1, 30)], "mid long, other long, sim double")
+    ratings = spark.createDataFrame([(1, m) for m in range(11)] + [(2, 0)], "uid long, mid long")
+    triggers = spark.createDataFrame([(1, 0), (2, 0)], "uid long, mid long")
+    found = recommend.unseen_candidates(triggers, sims, ratings, 3, run=2)
+    assert {(r.uid, r["rank"]): r.mid for r in found.collect()} == {(1, 1): 11, (1, 2): 12, (1, 3): 13, (2, 1): 1, (2, 2): 2, (2, 3): 3}

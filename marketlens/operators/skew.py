@@ -29,6 +29,11 @@ def partition_load(df: DataFrame, key: Column, counts: list[int] = (12, 17, 5))
                     F.col("keys").cast("bigint").alias("keys")))
 
 
+def tasks_for(df: DataFrame, rows_per_task: int = 1 << 19) -> int:
+    """How many shuffle tasks hold about ``rows_per_task`` rows of ``df`` each; at least as many as the session sets."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // rows_per_task))
+
+
 def salt_of(id_col: Column, salts: int) -> Column:
     return F.pmod(F.xxhash64(id_col), F.lit(salts)).cast("int")
 
@@ -74,10 +79,17 @@ def hot_key_join(left: DataFrame, right: DataFrame, on: str, id_col: str, hot: D
     return l_hot.join(r_hot, [on, "_salt"]).drop("_salt").unionByName(l_cold.join(r_cold, on))
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: str, id_col: str, salts: int = 10) -> DataFrame:
-    """Inner join with every left row given a salt and the right side copied once per salt."""
+def salted_join(left: DataFrame, right: DataFrame, on: str, id_col: str, salts: int = 10,
+                tasks: int | None = None) -> DataFrame:
+    """Inner join with every left row given a salt and the right side copied once per salt.
+
+    The copies are shuffled, never broadcast: they can be far larger than Spark expects of the right side, and a broadcast
+    puts all of them into every task. With ``tasks`` the rows are joined in that many tasks.
+    """
     l2 = left.withColumn("_salt", salt_of(F.col(id_col), salts))
-    r2 = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if tasks is not None:
+        l2 = l2.repartition(tasks, on, "_salt")
+    r2 = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("merge")
     return l2.join(r2, [on, "_salt"]).drop("_salt")
 
 

@@ -10,7 +10,9 @@ from marketlens.sources.tables import read_table
 
 
 def _searches(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "search_log").dropDuplicates(["id"])
+    """The search log without copies, in tasks whose size does not grow with the log."""
+    log = read_table(spark, root, "search_log")
+    return log.repartition(skew.tasks_for(log), "id").dropDuplicates(["id"])
 
 
 def _names(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +44,8 @@ def hot_key_search_join(spark: SparkSession, root: str, hot_n: int = 10, copies:
 
 def salted_search_join(spark: SparkSession, root: str, salts: int = 10) -> DataFrame:
     s = _searches(spark, root).select("id", "uid", "key_word")
-    return skew.salted_join(s, _names(spark, root), "uid", "id", salts).select("id", "uid", "key_word", "name")
+    tasks = skew.tasks_for(read_table(spark, root, "search_log"))
+    return skew.salted_join(s, _names(spark, root), "uid", "id", salts, tasks).select("id", "uid", "key_word", "name")
 
 
 def search_with_names(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import split_drop_trailing, wildcard_to_like
-from marketlens.operators import brands, feed, logs, recommend, search
+from marketlens.operators import brands, feed, logs, recommend, search, skew
 from marketlens.streaming.windows import bitmap_slot
 
 
@@ -219,3 +219,12 @@ def test_copies_of_an_item_are_not_all_paired_with_each_other(spark):
     lists = [sorted((r.id, r["rank"], r.other) for r in rec.ranked_lists(p, "id", "other", "sim", 3).collect()) for p in (few, whole)]
     assert lists[0] == lists[1] and len(lists[0]) == 3 * 201
     assert few.count() < 5 * 201 < whole.count()
+
+
+def test_names_copied_for_each_salt_are_not_broadcast(spark):
+    searches = spark.createDataFrame([(i, f"u{i % 3}") for i in range(20)], "id long, uid string")
+    names = spark.createDataFrame([("u0", "a"), ("u1", "b")], "uid string, name string")
+    joined = skew.salted_join(searches, names, "uid", "id", 4, tasks=6)
+    assert {(r.id, r.name) for r in joined.collect()} == {(i, "ab"[i % 3]) for i in range(20) if i % 3 < 2}
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert skew.tasks_for(searches, rows_per_task=2) == 10

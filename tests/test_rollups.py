@@ -75,6 +75,7 @@ def test_block_size_does_not_change_recommendations(spark, small):
     usable, ratings = cleaned.where("reject_reason IS NULL"), spark.read.parquet(f"{small}/ratings.parquet")
     whole = sorted(map(tuple, tags.recommend_by_tags(usable, ratings).collect()))
     assert whole and whole == sorted(map(tuple, tags.recommend_by_tags(usable, ratings, block_rows=20).collect()))
+    assert whole == sorted(map(tuple, tags.recommend_by_tags(usable, ratings, block_rows=20, movie_rows=20).collect()))
 
 
 def test_unusable_tags_are_set_aside_with_a_reason(spark, small, tmp_path):

@@ -53,3 +53,14 @@ def test_sparse_pairs_equal_those_of_all_products(spark):
         assert {(r.id, r["rank"]): r.other for r in lists.collect()} == {
             (i, k + 1): j for i in range(60)
             for k, j in enumerate(sorted((j for a, j in want if a == i), key=lambda j: (-round(sims[i, j], 9), j))[:3])}
+
+
+def test_sparse_pairs_are_found_once_however_a_term_is_dealt(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.integers(1, 4, size=(40, 5)) * (rng.random((40, 5)) < 0.7)
+    rows = [(i, f"t{t}", float(v)) for i, row in enumerate(vectors) for t, v in enumerate(row) if v]
+    weights = spark.createDataFrame(rows, "id long, term string, weight double")
+    unit = vectors / np.maximum(np.sqrt((vectors ** 2).sum(1)), 1e-12)[:, None]
+    sims = unit @ unit.T
+    want = sorted((i, j) for i in range(40) for j in range(40) if i != j and sims[i, j] > 0.71)
+    assert sorted((r.id, r.other) for r in recommend.cosine_pairs_sparse(weights, 0.71, block_rows=4).collect()) == want

@@ -21,6 +21,20 @@ def test_high_rank_gives_the_factors_of_mllib(spark):
         assert got.keys() == want.keys() and all(np.allclose(got[i], want[i], atol=1e-4) for i in want)
 
 
+def test_models_that_share_their_start_equal_those_fitted_alone(spark):
+    rows = [(u, m, float((u * m) % 5)) for u in range(12) for m in range(u % 3, 30, 1 + u % 4)]
+    ratings = spark.createDataFrame(rows, "uid int, mid int, score float")
+    regularisations = [0.05, 1.0]
+    for reg, model in zip(regularisations, models.fit_als_each(ratings, models.HIGH_RANK, 2, regularisations)):
+        users, movies = _factors(model.userFactors), _factors(model.itemFactors)
+        alone = _factors(models.fit_als(ratings, models.HIGH_RANK, 2, reg).userFactors)
+        assert all(np.allclose(users[u], alone[u], atol=1e-5) for u in alone)
+        unknown = spark.createDataFrame([(0, 99, 5.0), (99, 0, 5.0)], "uid int, mid int, score float")  # no factors, so no error
+        got = models.training_error(model, ratings.union(unknown)).first()
+        assert got["ratings"] == len(rows)
+        assert np.isclose(got["mse"], np.mean([(users[u] @ movies[m] - s) ** 2 for u, m, s in rows]), rtol=1e-4, atol=1e-6)
+
+
 def test_best_movies_equal_those_of_all_products(spark):
     rng = np.random.default_rng(3)
     users, movies = rng.normal(size=(30, 4)), rng.normal(size=(50, 4))

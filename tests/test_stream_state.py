@@ -210,3 +210,18 @@ def test_allocation_keeps_the_sums_of_many_orders_in_few_entries_until_each_expi
     assert len(got) == 35 and {got[10 * o] for o in range(20)} == {Decimal("8.33")}
     assert {got[10 * o + 1] for o in range(10)} | {got[501]} == {Decimal("16.67")}
     assert got[121] == got[122] == Decimal("8.33")  # not the remainder of 8.34
+
+
+def test_a_stream_deals_its_state_into_one_part_for_each_core_at_most(spark, tmp_path):
+    source, checkpoint = str(tmp_path / "source"), tmp_path / "checkpoint"
+    spark.range(20).write.parquet(source)
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        sinks.publish_stream(sinks.read_topic(spark, source, "id long").dropDuplicates(), str(tmp_path / "topic"), str(checkpoint))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    stores = [p for p in (checkpoint / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(str(tmp_path / "topic")).count() == 20
